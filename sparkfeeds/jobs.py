@@ -9,9 +9,15 @@ catalog (``dev`` unless the job takes another environment).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from sparkfeeds import feeds
-from sparkfeeds.plans import loads, orders
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sparkfeeds import feeds, schemas
+from sparkfeeds.functions import cleaning
+from sparkfeeds.operators import columns as ops
+from sparkfeeds.operators.tables import create_table, overwrite_table
+from sparkfeeds.plans import forecast, loads, master, orders, quality, remap
+from sparkfeeds.sources import csv_feed
 from sparkfeeds.sources import feed_tables as ft
 
 DEFAULT_ENV = "dev"
@@ -166,3 +172,304 @@ def orphan_order_skus(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ship_month_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.ship_month_validation(_feed(spark, source_dir, ft.OPEN_ORDERS))
+
+
+def refresh_latest_export(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV, loaded_at=None) -> DataFrame:
+    """Refresh the open-order and master tables from the newest export file of each feed only."""
+    from sparkfeeds.plans.records import latest_export
+
+    database = loads.database_for(env)
+    written = []
+    for spec in (feeds.OPEN_ORDERS, feeds.SKU_MASTER):
+        newest = latest_export(_feed(spark, source_dir, spec.name)).dropDuplicates(["source_file", "line_no"])
+        newest = newest.cache()
+        used = newest.select(F.max("source_file")).first()[0]
+        result = loads.load_feed(newest, spec, database, loaded_at)
+        newest.unpersist()
+        written.append((spec.table, used, result.rows))
+    return spark.createDataFrame(written, "table_name string, source_file string, rows_written bigint")
+
+
+# Column operators on one feed ---------------------------------------------------------------
+
+
+def nullify_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open-order rows with missing-value words turned into NULL (no trimming)."""
+    df = _feed(spark, source_dir, ft.OPEN_ORDERS)
+    return csv_feed.nullify_tokens(df, columns=ft.business_columns(df))
+
+
+def trim_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location rows with outer spaces stripped from the ml_ columns."""
+    df = _feed(spark, source_dir, ft.LOCATION)
+    return ops.trim_columns(df, ft.business_columns(df))
+
+
+def drop_unnamed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit feed rows without the columns whose header starts with 'Unnamed'."""
+    return ops.drop_unnamed(_feed(spark, source_dir, ft.UOM))
+
+
+ORDER_MAPPING = (
+    ("line_schedule_ship_date", "duedate"),
+    ("product_number", "partnumber"),
+    ("ship_to_location_country", "country"),
+    ("product_name", "product"),
+    ("ordered_quantity_sales_uom", "quantity_text"),
+    ("sales_uom_code", "sales_uom_code"),
+    ("standard_uom_code", "standard_uom_code"),
+    ("customer_name", "customer_name"),
+)
+
+
+def map_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open-order columns selected by header and renamed to the staging names, values unchanged."""
+    return ops.map_columns(_feed(spark, source_dir, ft.OPEN_ORDERS), ORDER_MAPPING, keep=ft.FILE_COLUMNS)
+
+
+def cast_bigint(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Each distinct quantity text with its BIGINT value and row count."""
+    raw = _feed(spark, source_dir, ft.OPEN_ORDERS)
+    counts = raw.groupBy(F.col("ordered_quantity_sales_uom").alias("raw_value")).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select("raw_value", cleaning.to_bigint("raw_value", strict).alias("quantity"), "rows")
+
+
+def cast_decimal(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Each distinct conversion-factor text with its DECIMAL(15,4) value and row count."""
+    raw = _feed(spark, source_dir, ft.UOM)
+    counts = raw.groupBy(F.col("mu_conv_factor").alias("raw_value")).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select("raw_value", cleaning.to_decimal("raw_value", strict=strict).alias("conv_factor"), "rows")
+
+
+def tag_source(spark: SparkSession, source_dir: str, value: str = feeds.SOURCE_TAG) -> DataFrame:
+    """Location rows tagged with the source system."""
+    return ops.tag_source(_feed(spark, source_dir, ft.LOCATION).select(*ft.FILE_COLUMNS), value)
+
+
+def add_placeholders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Master rows with the typed NULL columns the master load adds."""
+    fields = [("f_mp_id", T.LongType())]
+    fields += [(f"custom_field_{i}", T.StringType()) for i in range(1, 16)]
+    fields += [("created_by", T.StringType())]
+    return ops.add_placeholders(_feed(spark, source_dir, ft.SKU_MASTER).select(*ft.FILE_COLUMNS), fields)
+
+
+def stamp_load_time(spark: SparkSession, source_dir: str, loaded_at=None) -> DataFrame:
+    """Open-order rows stamped with one load time."""
+    return ops.stamp_load_time(_feed(spark, source_dir, ft.OPEN_ORDERS).select(*ft.FILE_COLUMNS), loaded_at)
+
+
+ROW_ID_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+    ]
+)
+
+
+def assign_row_ids(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Master feed lines written with unique row ids above every id the table used before."""
+    name = f"{loads.database_for(env)}.feed_row_ids"
+    rows = _feed(spark, source_dir, ft.SKU_MASTER).select(*ft.FILE_COLUMNS)
+    overwrite_table(rows, name, ROW_ID_SCHEMA, allow_empty=True)
+    return spark.table(name).select("source_file", "line_no", "row_id")
+
+
+# Forecast analytics ---------------------------------------------------------------------------
+
+
+def _forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _feed(spark, source_dir, ft.FORECAST)
+
+
+CURRENT_FORECAST_TABLE = "forecast_current"
+FORECAST_QUARANTINE_TABLE = "forecast_quarantine"
+
+
+def current_forecast_schema() -> T.StructType:
+    types = {f.name: f.dataType for f in schemas.TABLE_SCHEMAS[schemas.FORECAST].fields}
+    types.update(source_file=T.StringType(), line_no=T.LongType())
+    return T.StructType([T.StructField(c, types[c]) for c in forecast.CURRENT_COLUMNS])
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("level1", T.StringType()),
+        T.StructField("level3", T.StringType()),
+        T.StructField("raw_sdate", T.StringType()),
+    ]
+)
+
+
+def forecast_batch_upsert(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Merge all forecast batches into the persistent current forecast; quarantine rows without sdate.
+
+    The merge keeps the latest update per key, so merging the batches together gives the
+    same table as merging them one by one in file order.
+    """
+    database = loads.database_for(env)
+    current_name = f"{database}.{CURRENT_FORECAST_TABLE}"
+    quarantine_name = f"{database}.{FORECAST_QUARANTINE_TABLE}"
+    create_table(spark, current_name, current_forecast_schema())
+    create_table(spark, quarantine_name, QUARANTINE_SCHEMA)
+    feed = _forecast(spark, source_dir)
+    merged = forecast.merge_forecast(spark.table(current_name), forecast.forecast_rows(feed))
+    overwrite_table(merged, current_name, current_forecast_schema(), allow_empty=True)
+    held = spark.table(quarantine_name).unionByName(forecast.quarantine_rows(feed))
+    overwrite_table(held.dropDuplicates(["source_file", "line_no"]), quarantine_name, QUARANTINE_SCHEMA, True)
+    return spark.table(current_name)
+
+
+def forecast_totals_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_totals_rollup(_forecast(spark, source_dir))
+
+
+def forecast_measures_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_measures_long(_forecast(spark, source_dir))
+
+
+def forecast_cumulative_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_cumulative_by_item(_forecast(spark, source_dir))
+
+
+def forecast_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_revision_history(_forecast(spark, source_dir))
+
+
+def forecast_error_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_error_rows(_forecast(spark, source_dir))
+
+
+def forecast_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_key_duplicates(_forecast(spark, source_dir))
+
+
+def late_forecast_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.late_forecast_updates(_forecast(spark, source_dir))
+
+
+def forecast_vs_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_vs_open_orders(
+        _forecast(spark, source_dir), _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.LOCATION)
+    )
+
+
+# SKU master -----------------------------------------------------------------------------------
+
+CURRENT_MASTER_TABLE = "sku_master_current"
+
+CURRENT_MASTER_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in (*master.MASTER_KEY, *master.MASTER_VALUES, "source_file")]
+    + [T.StructField("line_no", T.LongType())]
+)
+
+
+def sku_master_upsert(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Merge the master exports into the persistent current master and return it."""
+    name = f"{loads.database_for(env)}.{CURRENT_MASTER_TABLE}"
+    create_table(spark, name, CURRENT_MASTER_SCHEMA)
+    merged = master.merge_master(spark.table(name), _feed(spark, source_dir, ft.SKU_MASTER))
+    overwrite_table(merged, name, CURRENT_MASTER_SCHEMA, allow_empty=True)
+    return spark.table(name)
+
+
+def sku_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return master.sku_status_summary(_feed(spark, source_dir, ft.SKU_MASTER))
+
+
+def sku_master_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return master.sku_master_history(_feed(spark, source_dir, ft.SKU_MASTER))
+
+
+def master_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return master.master_key_conflicts(_feed(spark, source_dir, ft.SKU_MASTER))
+
+
+def master_concat_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return master.master_concat_key_check(_feed(spark, source_dir, ft.SKU_MASTER))
+
+
+def products_missing_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return master.products_missing_detail(
+        _feed(spark, source_dir, ft.SKU_MASTER), _feed(spark, source_dir, ft.PRODUCT_DETAIL)
+    )
+
+
+# Remapping rules --------------------------------------------------------------------------------
+
+
+def orders_remapped(spark: SparkSession, source_dir: str) -> DataFrame:
+    return remap.orders_remapped(
+        _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.REMAP), _feed(spark, source_dir, ft.LOCATION)
+    )
+
+
+def remap_rule_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return remap.remap_rule_conflicts(_feed(spark, source_dir, ft.REMAP))
+
+
+def remap_chain_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return remap.remap_chain_resolution(_feed(spark, source_dir, ft.REMAP))
+
+
+def remap_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    return remap.remap_families(_feed(spark, source_dir, ft.REMAP))
+
+
+def remap_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return remap.remap_key_check(_feed(spark, source_dir, ft.REMAP))
+
+
+# Data quality -----------------------------------------------------------------------------------
+
+
+def all_feeds(spark: SparkSession, source_dir: str, names=ft.FEED_TABLES) -> dict[str, DataFrame]:
+    return {name: _feed(spark, source_dir, name) for name in names}
+
+
+def feed_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.feed_profile(all_feeds(spark, source_dir))
+
+
+LOAD_REJECTS_TABLE = "load_rejects"
+
+REJECTS_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("raw_value", T.StringType()),
+    ]
+)
+
+
+def cast_reject_quarantine(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Write the unconvertible numeric and time cells to the quarantine table and return it.
+
+    The loads themselves keep these records, with NULL in the unconvertible columns.
+    """
+    name = f"{loads.database_for(env)}.{LOAD_REJECTS_TABLE}"
+    rejects = quality.cast_reject_quarantine(all_feeds(spark, source_dir, (ft.UOM, ft.OPEN_ORDERS, ft.FORECAST)))
+    overwrite_table(rejects, name, REJECTS_SCHEMA, allow_empty=True)
+    return spark.table(name)
+
+
+def feed_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.feed_schema_check(spark, all_feeds(spark, source_dir))
+
+
+def duplicate_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_records(all_feeds(spark, source_dir))
+
+
+def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.redelivered_files(all_feeds(spark, source_dir))
+
+
+def copy_column_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.copy_column_drift(all_feeds(spark, source_dir, (ft.LOCATION, ft.PRODUCT_DETAIL)))

@@ -173,17 +173,21 @@ def overwrite_table(
 ) -> WriteResult:
     """Replace all rows of ``name`` in one step, keeping its declared schema.
 
-    ``df`` holds the business columns; ``row_id`` is assigned here above every id the
-    table used before. The table is created if absent. If the write fails, or produces
+    ``df`` holds the business columns; when the schema declares ``row_id`` it is
+    assigned here above every id the table used before. The table is created if absent. If the write fails, or produces
     no rows while ``allow_empty`` is false, the published rows stay as they were.
     """
     spark = df.sparkSession
     create_table(spark, name, schema)
+    has_identity = "row_id" in schema.fieldNames()
     after = max_row_id(spark, name)
     body = T.StructType([f for f in schema.fields if f.name != "row_id"])
-    rows = assign_row_ids(conform_to_table(df, body), after)
+    rows = conform_to_table(df, body)
+    if has_identity:
+        rows = assign_row_ids(rows, after)
+    top_id = F.max("row_id") if has_identity else F.lit(None).cast("bigint")
     stats = Observation("refresh")
-    observed = rows.observe(stats, F.count(F.lit(1)).alias("rows"), F.max("row_id").alias("max_row_id"))
+    observed = rows.observe(stats, F.count(F.lit(1)).alias("rows"), top_id.alias("max_row_id"))
     snapshot = _new_snapshot_name(name)
     observed.write.format("parquet").saveAsTable(snapshot)
     _WRITTEN_HERE.add(snapshot)
