@@ -473,3 +473,13 @@ def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def copy_column_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.copy_column_drift(all_feeds(spark, source_dir, (ft.LOCATION, ft.PRODUCT_DETAIL)))
+
+
+def refresh_remap_rules_twice(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Refresh the remap-rule table twice in a row; the second refresh replaces the first.
+
+    Shows the refresh semantics: each feed row appears once, with row ids above all ids of
+    the first refresh, and the declared schema is kept.
+    """
+    load_remap_rules(spark, source_dir, env)
+    return load_remap_rules(spark, source_dir, env)

@@ -47,7 +47,8 @@ def current_forecast(rows: DataFrame) -> DataFrame:
 def merge_forecast(current: DataFrame, incoming_rows: DataFrame) -> DataFrame:
     """Merge typed incoming rows into a current forecast table (idempotent)."""
     valid, _ = split_valid_dates(incoming_rows)
-    return upsert_latest(current, valid.select(*CURRENT_COLUMNS), KEY, CURRENT_ORDER, CURRENT_VALUES)
+    merged = upsert_latest(current, valid.select(*CURRENT_COLUMNS), KEY, CURRENT_ORDER, CURRENT_VALUES)
+    return merged.select(*CURRENT_COLUMNS)
 
 
 QUARANTINE_COLUMNS = ("source_file", "line_no", "reason", "level1", "level3", "raw_sdate")
