@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfeeds.functions import sql_text
 from sparkfeeds.functions.cleaning import clean, to_decimal
 from sparkfeeds.operators.latest import null_safe_join_condition
 from sparkfeeds.plans.records import (
@@ -473,3 +474,256 @@ def ship_month_validation(orders: DataFrame) -> DataFrame:
             F.max("source_file").alias("last_file"),
         )
     )
+
+
+# Reference SQL (DuckDB, feed tables as views) restating each deterministic result above.
+
+OPEN_ORDERS_BY_MONTH_COUNTRY_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE}
+SELECT source_file, ship_month, country, sum(quantity)::BIGINT AS total_quantity, count(*) AS lines
+FROM records GROUP BY ALL
+"""
+
+HEAVY_HITTER_SKUS_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE},
+counts AS (SELECT partnumber, count(*) AS n FROM records WHERE partnumber IS NOT NULL GROUP BY ALL)
+SELECT partnumber, n AS estimated_records FROM counts
+WHERE n >= 0.01 * (SELECT sum(n) FROM counts)
+"""
+
+CUSTOMER_CONCENTRATION_SQL = f"""
+WITH {sql_text.LATEST_RECORDS_CTE},
+per_customer AS (
+  SELECT partnumber, customer_name, sum(coalesce(quantity, 0))::BIGINT AS units
+  FROM latest WHERE partnumber IS NOT NULL GROUP BY ALL
+)
+SELECT partnumber,
+       count(customer_name) AS customers,
+       sum(units)::BIGINT AS total_quantity,
+       max(units) FILTER (WHERE customer_name IS NOT NULL)::BIGINT AS top_customer_quantity,
+       CASE WHEN sum(units) > 0
+            THEN max(units) FILTER (WHERE customer_name IS NOT NULL) / sum(units)::DOUBLE END AS top_customer_share
+FROM per_customer GROUP BY partnumber
+"""
+
+ORDER_QUANTITY_OUTLIERS_SQL = f"""
+WITH {sql_text.LATEST_RECORDS_CTE},
+medians AS (
+  SELECT partnumber, median(quantity)::DOUBLE AS sku_median
+  FROM latest WHERE partnumber IS NOT NULL AND quantity IS NOT NULL GROUP BY partnumber
+)
+SELECT l.source_file, l.line_no, l.partnumber, l.quantity, m.sku_median
+FROM latest l JOIN medians m USING (partnumber)
+WHERE m.sku_median > 0 AND l.quantity > 10 * m.sku_median
+"""
+
+TOP_CUSTOMERS_PER_COUNTRY_SQL = f"""
+WITH {sql_text.LATEST_RECORDS_CTE},
+totals AS (
+  SELECT country, customer_name, sum(coalesce(quantity, 0))::BIGINT AS total_quantity
+  FROM latest WHERE customer_name IS NOT NULL AND country IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT *, (rank() OVER (PARTITION BY country ORDER BY total_quantity DESC))::INT AS rank FROM totals
+) WHERE rank <= 5
+"""
+
+PRODUCT_RANK_BY_MONTH_SQL = f"""
+WITH {sql_text.LATEST_RECORDS_CTE},
+totals AS (
+  SELECT ship_month, partnumber, sum(coalesce(quantity, 0))::BIGINT AS total_quantity
+  FROM latest WHERE ship_month IS NOT NULL AND partnumber IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT *, (rank() OVER (PARTITION BY ship_month ORDER BY total_quantity DESC))::INT AS rank FROM totals
+) WHERE rank <= 10
+"""
+
+OVERDUE_OPEN_ORDERS_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE},
+flagged AS (
+  SELECT *,
+    coalesce(regexp_full_match(ship_month, '[0-9]{{4}}-(0[1-9]|1[0-2])'), false) AS valid,
+    substr(regexp_extract(source_file, '([0-9]{{8}})', 1), 1, 4) || '-'
+      || substr(regexp_extract(source_file, '([0-9]{{8}})', 1), 5, 2) AS export_month
+  FROM records
+)
+SELECT source_file,
+       count(*) FILTER (WHERE valid AND ship_month < export_month) AS overdue_lines,
+       sum(quantity) FILTER (WHERE valid AND ship_month < export_month)::BIGINT AS overdue_quantity,
+       count(*) FILTER (WHERE NOT valid) AS invalid_dates
+FROM flagged GROUP BY source_file
+"""
+
+ORDER_BOOK_CHANGES_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE},
+book AS (
+  SELECT source_file, partnumber, country, customer_name, ship_month, sum(quantity)::BIGINT AS quantity
+  FROM records GROUP BY ALL
+),
+files AS (
+  SELECT source_file, lag(source_file) OVER (ORDER BY source_file) AS previous_file
+  FROM (SELECT DISTINCT source_file FROM book)
+),
+cur AS (SELECT b.* FROM book b JOIN files f USING (source_file) WHERE f.previous_file IS NOT NULL),
+prev AS (
+  SELECT f.source_file, b.partnumber, b.country, b.customer_name, b.ship_month, b.quantity
+  FROM book b JOIN files f ON b.source_file = f.previous_file
+),
+joined AS (
+  SELECT coalesce(c.source_file, p.source_file) AS source_file,
+         CASE WHEN c.source_file IS NOT NULL THEN c.partnumber ELSE p.partnumber END AS partnumber,
+         CASE WHEN c.source_file IS NOT NULL THEN c.country ELSE p.country END AS country,
+         CASE WHEN c.source_file IS NOT NULL THEN c.customer_name ELSE p.customer_name END AS customer_name,
+         CASE WHEN c.source_file IS NOT NULL THEN c.ship_month ELSE p.ship_month END AS ship_month,
+         p.quantity AS previous_quantity,
+         c.quantity AS current_quantity,
+         CASE WHEN p.source_file IS NULL THEN 'added'
+              WHEN c.source_file IS NULL THEN 'removed'
+              WHEN c.quantity IS DISTINCT FROM p.quantity THEN 'changed' END AS change
+  FROM cur c FULL OUTER JOIN prev p
+    ON c.source_file = p.source_file
+   AND c.partnumber IS NOT DISTINCT FROM p.partnumber
+   AND c.country IS NOT DISTINCT FROM p.country
+   AND c.customer_name IS NOT DISTINCT FROM p.customer_name
+   AND c.ship_month IS NOT DISTINCT FROM p.ship_month
+)
+SELECT * FROM joined WHERE change IS NOT NULL
+"""
+
+OPEN_ORDERS_STANDARD_UNITS_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE},
+factors AS (
+  SELECT product_key, uom_src, uom_target, factor FROM (
+    SELECT upper({sql_text.clean('mu_product_name')}) AS product_key,
+           lower({sql_text.clean('mu_uom_src')}) AS uom_src,
+           lower({sql_text.clean('mu_uom_target')}) AS uom_target,
+           {sql_text.decimal('mu_conv_factor')} AS factor,
+           row_number() OVER (PARTITION BY upper({sql_text.clean('mu_product_name')}),
+             lower({sql_text.clean('mu_uom_src')}), lower({sql_text.clean('mu_uom_target')})
+             ORDER BY line_no DESC) AS rn
+    FROM uom_feed
+  ) WHERE rn = 1
+),
+joined AS (
+  SELECT r.source_file, r.line_no, r.partnumber, r.quantity,
+         CASE WHEN lower(r.sales_uom_code) = lower(r.standard_uom_code) THEN 1::DECIMAL(15,4)
+              ELSE f.factor END AS factor
+  FROM records r LEFT JOIN factors f
+    ON upper(r.product) = f.product_key AND lower(r.sales_uom_code) = f.uom_src
+   AND lower(r.standard_uom_code) = f.uom_target
+)
+SELECT *, (quantity::DECIMAL(20,0) * factor)::DECIMAL(38,4) AS standard_quantity FROM joined
+"""
+
+ORDERS_ENRICHED_SQL = f"""
+WITH {sql_text.LATEST_RECORDS_CTE}, {sql_text.NEWEST_MASTER_CTE}
+SELECT l.source_file, l.line_no, l.partnumber, l.country, l.quantity,
+       m.product_name, m.sku_status, m.exclude_flag, m.region, m.cluster
+FROM latest l LEFT JOIN master_newest m ON l.partnumber = m.sku AND l.country = m.country_code
+"""
+
+ORDERS_EXCLUDING_FLAGGED_SKUS_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE}, {sql_text.NEWEST_MASTER_CTE},
+flagged AS (
+  SELECT r.source_file, r.ship_month, r.quantity, coalesce(lower(m.exclude_flag) = 'yes', false) AS excluded
+  FROM records r LEFT JOIN master_newest m ON r.partnumber = m.sku AND r.country = m.country_code
+)
+SELECT source_file, ship_month,
+       sum(quantity) FILTER (WHERE NOT excluded)::BIGINT AS kept_quantity,
+       sum(quantity) FILTER (WHERE excluded)::BIGINT AS excluded_quantity,
+       count(*) FILTER (WHERE NOT excluded) AS kept_lines,
+       count(*) FILTER (WHERE excluded) AS excluded_lines
+FROM flagged GROUP BY ALL
+"""
+
+ORDERS_BY_REGION_ROLLUP_SQL = f"""
+WITH {sql_text.LATEST_RECORDS_CTE}, {sql_text.LOCATION_CTE},
+located AS (
+  SELECT g.region, g.sub_region, g.cluster, l.country AS country_code, l.quantity
+  FROM latest l LEFT JOIN location g ON l.country = g.code
+)
+SELECT (4 - bit_count(grouping(region, sub_region, cluster, country_code)::INT))::INT AS level,
+       region, sub_region, cluster, country_code,
+       sum(quantity)::BIGINT AS total_quantity, count(*) AS lines
+FROM located GROUP BY ROLLUP (region, sub_region, cluster, country_code)
+"""
+
+ORDERS_BY_THERAPEUTIC_AREA_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE},
+areas AS (
+  SELECT product_key, therapeutic_area FROM (
+    SELECT upper({sql_text.clean('mpd_product_name')}) AS product_key,
+           {sql_text.clean('mpd_therapeutic_area')} AS therapeutic_area,
+           row_number() OVER (PARTITION BY upper({sql_text.clean('mpd_product_name')}) ORDER BY line_no) AS rn
+    FROM product_detail_feed WHERE {sql_text.clean('mpd_product_name')} IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT r.source_file, a.therapeutic_area, sum(r.quantity)::BIGINT AS total_quantity, count(*) AS lines,
+       count(DISTINCT upper(r.product)) AS products
+FROM records r LEFT JOIN areas a ON upper(r.product) = a.product_key
+GROUP BY ALL
+"""
+
+UNKNOWN_ORDER_COUNTRIES_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE}
+SELECT country, count(*) AS records FROM records
+WHERE country IS NULL OR country NOT IN (
+  SELECT upper({sql_text.clean('ml_country_code')}) FROM location_feed
+  WHERE {sql_text.clean('ml_country_code')} IS NOT NULL
+)
+GROUP BY country
+"""
+
+UOM_CONVERSION_GAPS_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE},
+available AS (
+  SELECT DISTINCT upper({sql_text.clean('mu_product_name')}) AS product_key,
+         lower({sql_text.clean('mu_uom_src')}) AS uom_src,
+         lower({sql_text.clean('mu_uom_target')}) AS uom_target
+  FROM uom_feed WHERE {sql_text.decimal('mu_conv_factor')} IS NOT NULL
+),
+needed AS (
+  SELECT upper(product) AS product, lower(sales_uom_code) AS sales_uom, lower(standard_uom_code) AS standard_uom
+  FROM records
+  WHERE sales_uom_code IS NOT NULL AND standard_uom_code IS NOT NULL
+    AND lower(sales_uom_code) <> lower(standard_uom_code)
+)
+SELECT n.product, n.sales_uom, n.standard_uom, count(*) AS records
+FROM needed n
+WHERE NOT EXISTS (
+  SELECT 1 FROM available a
+  WHERE a.product_key = n.product AND a.uom_src = n.sales_uom AND a.uom_target = n.standard_uom
+)
+GROUP BY ALL
+"""
+
+ORPHAN_ORDER_SKUS_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE},
+pairs AS (
+  SELECT partnumber, country, count(*) AS records, min(source_file) AS first_file, max(source_file) AS last_file
+  FROM records WHERE partnumber IS NOT NULL AND country IS NOT NULL GROUP BY ALL
+),
+master AS (
+  SELECT DISTINCT {sql_text.clean('mp_sku')} AS sku, upper({sql_text.clean('mp_country_code')}) AS country_code
+  FROM sku_master_feed
+  WHERE {sql_text.clean('mp_sku')} IS NOT NULL AND {sql_text.clean('mp_country_code')} IS NOT NULL
+)
+SELECT p.*, p.partnumber IN (SELECT sku FROM master) AS sku_known
+FROM pairs p
+WHERE NOT EXISTS (SELECT 1 FROM master m WHERE m.sku = p.partnumber AND m.country_code = p.country)
+"""
+
+SHIP_MONTH_VALIDATION_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE}
+SELECT ship_month AS ship_date_text, count(*) AS records, min(source_file) AS first_file,
+       max(source_file) AS last_file
+FROM records
+WHERE NOT coalesce(regexp_full_match(ship_month, '[0-9]{{4}}-(0[1-9]|1[0-2])'), false)
+GROUP BY ship_month
+"""
+
+DISTINCT_CUSTOMERS_EXACT_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE}
+SELECT source_file, country, count(DISTINCT customer_name) AS distinct_customers FROM records GROUP BY ALL
+"""
