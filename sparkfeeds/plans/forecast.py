@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfeeds import feeds, schemas
+from sparkfeeds.functions import sql_text
 from sparkfeeds.functions.cleaning import utc_text
 from sparkfeeds.operators.latest import latest_per_key, null_safe_join_condition, upsert_latest
 from sparkfeeds.plans.loads import project_feed
@@ -224,3 +225,122 @@ def forecast_vs_open_orders(forecast: DataFrame, orders: DataFrame, location: Da
             F.col("open_quantity") / F.col("forecast_quantity"),
         ).alias("coverage"),
     )
+
+
+# Reference SQL (DuckDB, feed tables as views) restating each result above.
+
+
+def _typed_forecast_sql() -> str:
+    columns = ["source_file", "line_no"]
+    for rule in feeds.FORECAST.rules:
+        convert = {"timestamp": sql_text.timestamp, "double": sql_text.double, "text": sql_text.clean}[rule.kind]
+        columns.append(f"{convert(rule.source)} AS {rule.target}")
+    return "frows AS (SELECT " + ",\n  ".join(columns) + " FROM forecast_feed)"
+
+
+_KEY_SQL = ", ".join(KEY)
+FORECAST_ROWS_CTE = _typed_forecast_sql()
+CURRENT_FORECAST_CTE = (
+    FORECAST_ROWS_CTE
+    + f""",
+current AS (
+  SELECT * FROM frows WHERE sdate IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY {_KEY_SQL} ORDER BY last_update_date DESC NULLS LAST, source_file DESC, line_no DESC) = 1
+)"""
+)
+
+FORECAST_BATCH_UPSERT_SQL = f"""
+WITH {CURRENT_FORECAST_CTE}
+SELECT {", ".join(CURRENT_COLUMNS)} FROM current
+"""
+
+FORECAST_TOTALS_ROLLUP_SQL = f"""
+WITH {CURRENT_FORECAST_CTE}
+SELECT sdate, (3 - bit_count(grouping(level4, level3, level1)::INT))::INT AS level,
+       level4 AS region, level3 AS country, level1 AS sku,
+       sum(gil_total_dem_fcst) AS total_demand, count(*) AS rows
+FROM current
+GROUP BY GROUPING SETS ((sdate, level4, level3, level1), (sdate, level4, level3), (sdate, level4), (sdate))
+"""
+
+FORECAST_MEASURES_LONG_SQL = f"""
+WITH {FORECAST_ROWS_CTE}
+SELECT source_file, line_no, measure, value FROM (
+  UNPIVOT (SELECT source_file, line_no, {", ".join(schemas.FORECAST_MEASURES)} FROM frows)
+  ON {", ".join(schemas.FORECAST_MEASURES)} INTO NAME measure VALUE value
+) WHERE value IS NOT NULL
+"""
+
+FORECAST_CUMULATIVE_BY_ITEM_SQL = f"""
+WITH {CURRENT_FORECAST_CTE},
+monthly AS (
+  SELECT level1, level3, sdate, sum(coalesce(gil_total_dem_fcst, 0)) AS month_total FROM current GROUP BY ALL
+)
+SELECT *, sum(month_total) OVER (PARTITION BY level1, level3 ORDER BY sdate ROWS UNBOUNDED PRECEDING)
+  AS cumulative_total
+FROM monthly
+"""
+
+FORECAST_REVISION_HISTORY_SQL = f"""
+WITH {FORECAST_ROWS_CTE},
+per_file AS (
+  SELECT {_KEY_SQL}, source_file, gil_total_dem_fcst AS value FROM frows WHERE sdate IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY {_KEY_SQL}, source_file ORDER BY last_update_date DESC NULLS LAST, line_no DESC) = 1
+),
+paired AS (
+  SELECT {_KEY_SQL}, source_file,
+         lag(source_file) OVER (PARTITION BY {_KEY_SQL} ORDER BY source_file) AS previous_file,
+         lag(value) OVER (PARTITION BY {_KEY_SQL} ORDER BY source_file) AS previous_value,
+         value
+  FROM per_file
+)
+SELECT *, value - previous_value AS delta FROM paired WHERE previous_file IS NOT NULL
+"""
+
+FORECAST_ERROR_ROWS_SQL = f"""
+WITH {FORECAST_ROWS_CTE}
+SELECT source_file, line_no, sdate, level1, level3, err_message FROM frows WHERE process_flag = 'E'
+"""
+
+FORECAST_KEY_DUPLICATES_SQL = f"""
+WITH {FORECAST_ROWS_CTE}
+SELECT source_file, {_KEY_SQL}, count(*) AS rows, count(DISTINCT batch_id) AS distinct_batch_ids
+FROM frows GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATE_FORECAST_UPDATES_SQL = f"""
+WITH {FORECAST_ROWS_CTE},
+dated AS (SELECT * FROM frows WHERE sdate IS NOT NULL AND last_update_date IS NOT NULL)
+SELECT * FROM (
+  SELECT d.source_file, d.line_no, d.level1, d.level3, d.sdate, d.last_update_date,
+    (SELECT max(e.last_update_date) FROM dated e
+      WHERE e.source_file < d.source_file
+        AND {" AND ".join(f"e.{k} IS NOT DISTINCT FROM d.{k}" for k in KEY)}) AS previous_max
+  FROM dated d
+) WHERE previous_max IS NOT NULL AND last_update_date < previous_max
+"""
+
+FORECAST_VS_OPEN_ORDERS_SQL = f"""
+WITH {CURRENT_FORECAST_CTE}, {sql_text.LATEST_RECORDS_CTE}, {sql_text.LOCATION_CTE},
+f AS (
+  SELECT strftime(sdate, '%Y-%m') AS month, level1 AS sku, level3 AS country_name,
+         sum(gil_total_dem_fcst) AS forecast_quantity
+  FROM current GROUP BY ALL
+),
+o AS (
+  SELECT l.ship_month AS month, l.partnumber AS sku, g.country_name, sum(l.quantity)::BIGINT AS open_quantity
+  FROM latest l LEFT JOIN location g ON l.country = g.code GROUP BY ALL
+)
+SELECT CASE WHEN f.month IS NOT NULL OR f.sku IS NOT NULL OR f.country_name IS NOT NULL
+            OR f.forecast_quantity IS NOT NULL THEN f.month ELSE o.month END AS month,
+       CASE WHEN f.month IS NOT NULL OR f.sku IS NOT NULL OR f.country_name IS NOT NULL
+            OR f.forecast_quantity IS NOT NULL THEN f.sku ELSE o.sku END AS sku,
+       CASE WHEN f.month IS NOT NULL OR f.sku IS NOT NULL OR f.country_name IS NOT NULL
+            OR f.forecast_quantity IS NOT NULL THEN f.country_name ELSE o.country_name END AS country_name,
+       f.forecast_quantity, o.open_quantity,
+       CASE WHEN f.forecast_quantity IS NOT NULL AND o.open_quantity IS NOT NULL AND f.forecast_quantity > 0
+            THEN o.open_quantity / f.forecast_quantity END AS coverage
+FROM f FULL OUTER JOIN o ON f.month = o.month AND f.sku = o.sku AND f.country_name = o.country_name
+"""
