@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfeeds import feeds, schemas
-from sparkfeeds.functions import cleaning
+from sparkfeeds.functions import cleaning, sql_text
 from sparkfeeds.operators import columns as ops
 from sparkfeeds.operators.tables import create_table, overwrite_table
 from sparkfeeds.plans import forecast, loads, master, orders, quality, remap
@@ -276,6 +276,43 @@ def assign_row_ids(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV)
     return spark.table(name).select("source_file", "line_no", "row_id")
 
 
+# Reference SQL (DuckDB, feed tables as views) restating the column operator jobs above.
+
+NULLIFY_TOKENS_SQL = "SELECT source_file, line_no, " + ", ".join(
+    f"{sql_text.nullified(c)} AS {c}" for c in ft.FEED_COLUMNS[ft.OPEN_ORDERS]
+) + " FROM open_order_feed"
+
+TRIM_COLUMNS_SQL = "SELECT source_file, line_no, " + ", ".join(
+    f"trim({c}, ' ') AS {c}" for c in ft.FEED_COLUMNS[ft.LOCATION]
+) + " FROM location_feed"
+
+DROP_UNNAMED_SQL = (
+    "SELECT source_file, line_no, mu_product_name, mu_uom_src, mu_uom_target, mu_conv_factor, mu_note FROM uom_feed"
+)
+
+MAP_COLUMNS_SQL = "SELECT source_file, line_no, " + ", ".join(f"{s} AS {t}" for s, t in ORDER_MAPPING) + (
+    " FROM open_order_feed"
+)
+
+CAST_BIGINT_SQL = f"""
+SELECT raw_value, {sql_text.bigint('raw_value')} AS quantity, count(*) AS rows
+FROM (SELECT ordered_quantity_sales_uom AS raw_value FROM open_order_feed) GROUP BY raw_value
+"""
+
+CAST_DECIMAL_SQL = f"""
+SELECT raw_value, {sql_text.decimal('raw_value')} AS conv_factor, count(*) AS rows
+FROM (SELECT mu_conv_factor AS raw_value FROM uom_feed) GROUP BY raw_value
+"""
+
+TAG_SOURCE_SQL = "SELECT source_file, line_no, 'DEMAND PLANNING' AS source_system FROM location_feed"
+
+ADD_PLACEHOLDERS_SQL = (
+    "SELECT source_file, line_no, NULL::BIGINT AS f_mp_id, "
+    + ", ".join(f"NULL::VARCHAR AS custom_field_{i}" for i in range(1, 16))
+    + ", NULL::VARCHAR AS created_by FROM sku_master_feed"
+)
+
+
 # Forecast analytics ---------------------------------------------------------------------------
 
 

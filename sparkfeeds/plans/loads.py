@@ -186,3 +186,41 @@ def feeds_from_config(spark: SparkSession, config: Mapping[str, str], env: str)
         path = f"{root}/{directory}/{config[spec.file_key]}"
         resolved[spec.name] = (lambda p=path, s=spec: read_feed(spark, p, sep=s.separator))
     return resolved
+
+
+# Reference SQL (DuckDB, feed tables as views) restating each load's rows. row_id and the
+# load time cannot be restated; they come out NULL here and are checked separately.
+
+
+def _load_sql(spec: FeedSpec) -> str:
+    from sparkfeeds.functions import sql_text
+
+    types = {f.name: f.dataType for f in schemas.TABLE_SCHEMAS[spec.table].fields}
+    by_target = {r.target: r for r in spec.rules}
+    convert = {
+        "text": sql_text.clean,
+        "decimal": sql_text.decimal,
+        "bigint": sql_text.bigint,
+        "double": sql_text.double,
+        "timestamp": sql_text.timestamp,
+    }
+    duck_type = {"bigint": "BIGINT", "string": "VARCHAR", "timestamp": "TIMESTAMP", "double": "DOUBLE"}
+    exprs = []
+    for name, dtype in types.items():
+        rule = by_target.get(name)
+        if rule is not None and rule.kind == "tag":
+            exprs.append(f"'{spec.source_tag}' AS {name}")
+        elif rule is not None and rule.kind in convert:
+            exprs.append(f'{convert[rule.kind](chr(34) + rule.source + chr(34))} AS {name}')
+        else:
+            exprs.append(f"NULL::{duck_type.get(dtype.simpleString(), 'VARCHAR')} AS {name}")
+    return f"SELECT {', '.join(exprs)} FROM {spec.name}"
+
+
+LOAD_UOM_CONVERSION_SQL = _load_sql(feeds.UOM)
+LOAD_PRODUCTS_SQL = _load_sql(feeds.PRODUCT_DETAIL)
+LOAD_COUNTRY_SQL = _load_sql(feeds.LOCATION)
+LOAD_REMAP_RULES_SQL = _load_sql(feeds.REMAP)
+LOAD_MASTER_PRODUCT_SQL = _load_sql(feeds.SKU_MASTER)
+LOAD_FUTURE_ACTUALS_SQL = _load_sql(feeds.OPEN_ORDERS)
+LOAD_FORECAST_SQL = _load_sql(feeds.FORECAST)

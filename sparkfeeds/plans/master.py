@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfeeds.functions import sql_text
 from sparkfeeds.functions.cleaning import clean
 from sparkfeeds.operators.latest import latest_per_key, upsert_latest
-from sparkfeeds.sources.feed_tables import business_columns
+from sparkfeeds.sources.feed_tables import FEED_COLUMNS, business_columns
+from sparkfeeds.sources.feed_tables import SKU_MASTER as SKU_MASTER_TABLE
 
 MASTER_KEY = ("sku", "country_code")
 MASTER_VALUES = ("product_name", "sku_status", "exclude_flag")
@@ -183,3 +185,96 @@ def products_missing_detail(master: DataFrame, detail: DataFrame) -> DataFrame:
     )
     known = detail.select(F.upper(clean("mpd_product_name")).alias("known")).where(F.col("known").isNotNull())
     return names.join(known, names.product_name == known.known, "left_anti")
+
+
+# Reference SQL (DuckDB, feed tables as views) restating each result above.
+
+_C = sql_text.clean
+_PAIRS_CTE = f"""pairs AS (
+  SELECT {_C('mp_sku')} AS sku, upper({_C('mp_country_code')}) AS country_code,
+         {_C('mp_product_name')} AS product_name, {_C('mp_sku_status')} AS sku_status,
+         {_C('mp_exclude_flag')} AS exclude_flag, source_file, line_no
+  FROM sku_master_feed
+  WHERE {_C('mp_sku')} IS NOT NULL AND {_C('mp_country_code')} IS NOT NULL
+)"""
+
+SKU_STATUS_SUMMARY_SQL = f"""
+SELECT source_file, {_C('mp_region')} AS region, {_C('mp_sku_status')} AS sku_status, count(*) AS rows,
+       count(DISTINCT row({_C('mp_sku')}, upper({_C('mp_country_code')})))
+         FILTER (WHERE {_C('mp_sku')} IS NOT NULL AND {_C('mp_country_code')} IS NOT NULL) AS pairs
+FROM sku_master_feed GROUP BY ALL
+"""
+
+SKU_MASTER_UPSERT_SQL = f"""
+WITH {_PAIRS_CTE}
+SELECT sku, country_code, product_name, sku_status, exclude_flag, source_file, line_no FROM pairs
+QUALIFY row_number() OVER (PARTITION BY sku, country_code ORDER BY source_file DESC, line_no DESC) = 1
+"""
+
+SKU_MASTER_HISTORY_SQL = f"""
+WITH {_PAIRS_CTE},
+per_export AS (
+  SELECT * FROM pairs
+  QUALIFY row_number() OVER (PARTITION BY sku, country_code, source_file ORDER BY line_no DESC) = 1
+),
+exports AS (
+  SELECT source_file, dense_rank() OVER (ORDER BY source_file) AS idx,
+         strptime(regexp_extract(source_file, '([0-9]{{6}})', 1) || '01', '%Y%m%d') AS export_date
+  FROM (SELECT DISTINCT source_file FROM sku_master_feed)
+),
+seen AS (SELECT p.*, e.idx, e.export_date FROM per_export p JOIN exports e USING (source_file)),
+marked AS (
+  SELECT *, CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1
+                   OR product_name IS DISTINCT FROM lag(product_name) OVER w
+                   OR sku_status IS DISTINCT FROM lag(sku_status) OVER w
+                   OR exclude_flag IS DISTINCT FROM lag(exclude_flag) OVER w THEN 1 ELSE 0 END AS starts
+  FROM seen WINDOW w AS (PARTITION BY sku, country_code ORDER BY idx)
+),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY sku, country_code ORDER BY idx ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked
+),
+versions AS (
+  SELECT sku, country_code, run, any_value(product_name) AS product_name, any_value(sku_status) AS sku_status,
+         any_value(exclude_flag) AS exclude_flag, min(export_date) AS valid_from, max(idx) AS last_idx
+  FROM runs GROUP BY sku, country_code, run
+)
+SELECT v.sku, v.country_code, v.product_name, v.sku_status, v.exclude_flag, v.valid_from,
+       e.export_date AS valid_to, CASE WHEN e.export_date IS NULL THEN 'Y' ELSE 'N' END AS is_valid
+FROM versions v LEFT JOIN exports e ON e.idx = v.last_idx + 1
+"""
+
+_MASTER_COLUMNS = sorted(FEED_COLUMNS[SKU_MASTER_TABLE])
+MASTER_KEY_CONFLICTS_SQL = f"""
+SELECT source_file, sku, country_code, rows,
+       list_sort(list_filter([{", ".join(f"d_{c}" for c in _MASTER_COLUMNS)}], lambda x: x IS NOT NULL))
+         AS differing_columns
+FROM (
+  SELECT source_file, {_C('mp_sku')} AS sku, upper({_C('mp_country_code')}) AS country_code, count(*) AS rows,
+  {", ".join(
+      f"CASE WHEN count(DISTINCT {_C(c)}) > 1 OR (count({_C(c)}) > 0 AND count({_C(c)}) < count(*)) "
+      f"THEN '{c}' END AS d_{c}"
+      for c in _MASTER_COLUMNS
+  )}
+  FROM sku_master_feed
+  WHERE {_C('mp_sku')} IS NOT NULL AND {_C('mp_country_code')} IS NOT NULL
+  GROUP BY source_file, {_C('mp_sku')}, upper({_C('mp_country_code')})
+  HAVING count(*) >= 2
+)
+"""
+
+MASTER_CONCAT_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT source_file, line_no, '{name}' AS check_name, {_C(column)} AS actual, "
+    f"{' || '.join(_C(p) for p in parts)} AS expected FROM sku_master_feed) "
+    "WHERE actual IS DISTINCT FROM expected"
+    for name, column, parts in _CONCAT_CHECKS
+)
+
+PRODUCTS_MISSING_DETAIL_SQL = f"""
+SELECT upper({_C('mp_product_name')}) AS product_name, count(*) AS master_rows
+FROM sku_master_feed
+WHERE {_C('mp_product_name')} IS NOT NULL
+  AND upper({_C('mp_product_name')}) NOT IN (
+    SELECT upper({_C('mpd_product_name')}) FROM product_detail_feed WHERE {_C('mpd_product_name')} IS NOT NULL)
+GROUP BY ALL
+"""

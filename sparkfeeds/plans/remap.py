@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkfeeds.functions import sql_text
 from sparkfeeds.functions.cleaning import clean
 from sparkfeeds.operators.graph import connected_components, materialize, resolve_chains
 from sparkfeeds.operators.latest import latest_per_key, null_safe_join_condition
@@ -131,3 +132,46 @@ def remap_families(remap: DataFrame) -> DataFrame:
     return components.select(
         F.col("node").alias("sku"), F.col("component").alias("family"), F.col("component_size").alias("family_size")
     )
+
+
+# Reference SQL (DuckDB, feed tables as views) restating each result above.
+
+_C = sql_text.clean
+_RULES_CTE = "rules AS (SELECT source_file, line_no, " + ", ".join(
+    f"{_C('mprep_' + c)} AS {c}" for c in (*SOURCE, *TARGET, "key")
+) + " FROM remap_feed)"
+
+REMAP_RULE_CONFLICTS_SQL = f"""
+WITH {_RULES_CTE}
+SELECT country_src, product_name_src, sku_src,
+       list_sort(list(DISTINCT coalesce(country_target, '') || ' | ' || coalesce(product_name_target, '')
+                      || ' | ' || coalesce(sku_target, ''))) AS targets
+FROM rules GROUP BY country_src, product_name_src, sku_src
+HAVING count(DISTINCT row(country_target, product_name_target, sku_target)) >= 2
+"""
+
+REMAP_KEY_CHECK_SQL = f"""
+WITH {_RULES_CTE}
+SELECT source_file, line_no, key AS mprep_key,
+       country_src || ' | ' || product_name_src || ' | ' || sku_src AS expected
+FROM rules WHERE key IS DISTINCT FROM (country_src || ' | ' || product_name_src || ' | ' || sku_src)
+"""
+
+ORDERS_REMAPPED_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE}, {sql_text.LOCATION_CTE}, {_RULES_CTE},
+active AS (
+  SELECT * FROM rules
+  QUALIFY row_number() OVER (PARTITION BY country_src, product_name_src, sku_src ORDER BY line_no DESC) = 1
+),
+located AS (
+  SELECT r.source_file, r.line_no, g.country_name, r.product, r.partnumber
+  FROM records r LEFT JOIN location g ON r.country = g.code
+)
+SELECT l.source_file, l.line_no,
+       CASE WHEN a.sku_src IS NOT NULL THEN a.country_target ELSE l.country_name END AS country_name,
+       CASE WHEN a.sku_src IS NOT NULL THEN a.product_name_target ELSE l.product END AS product,
+       CASE WHEN a.sku_src IS NOT NULL THEN a.sku_target ELSE l.partnumber END AS partnumber,
+       a.sku_src IS NOT NULL AS remapped
+FROM located l LEFT JOIN active a
+  ON l.country_name = a.country_src AND l.product = a.product_name_src AND l.partnumber = a.sku_src
+"""
