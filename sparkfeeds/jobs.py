@@ -190,6 +190,18 @@ def refresh_latest_export(spark: SparkSession, source_dir: str, env: str = DEFAU
     return spark.createDataFrame(written, "table_name string, source_file string, rows_written bigint")
 
 
+REFRESH_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{spec.table}' AS table_name, count(*) AS rows_written FROM {spec.name}" for spec in feeds.REFRESH_ORDER
+)
+
+REFRESH_LATEST_EXPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{spec.table}' AS table_name, max(source_file) AS source_file, "
+    f"count(DISTINCT row(source_file, line_no)) AS rows_written FROM {spec.name} "
+    f"WHERE source_file = (SELECT max(source_file) FROM {spec.name})"
+    for spec in (feeds.OPEN_ORDERS, feeds.SKU_MASTER)
+)
+
+
 # Column operators on one feed ---------------------------------------------------------------
 
 

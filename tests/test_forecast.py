@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import DATA_DIRS, assert_matches_sql, rows_of
+from support import DATA_DIRS, assert_matches_sql, rows_of
 
 from sparkfeeds import jobs
 from sparkfeeds.plans import forecast
@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, name, sql, data_dir):
 
 
 def test_merge_is_idempotent_and_order_free(spark, scratch):
-    from conftest import SF_MAIN
+    from support import SF_MAIN
 
     from sparkfeeds.sources.feed_tables import read_feed_table
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import DATA_DIRS, assert_matches_sql, duck
+from support import DATA_DIRS, assert_matches_sql, duck
 
 from sparkfeeds import jobs
 from sparkfeeds.plans import master, quality, remap
@@ -113,7 +113,7 @@ def test_remap_families_against_union_find(spark, data_dir):
 
 
 def test_feed_schema_check_reports_unmapped_and_unnamed_headers(spark):
-    from conftest import SF_MAIN
+    from support import SF_MAIN
 
     rows = {(r.table_name, r.column_name): r.status for r in jobs.feed_schema_check(spark, SF_MAIN).collect()}
     assert rows[("uom_feed", "Unnamed_6")] == "unnamed"

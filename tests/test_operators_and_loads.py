@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import DATA_DIRS, SF_MAIN, assert_matches_sql
+from support import DATA_DIRS, SF_MAIN, assert_matches_sql
 
 from sparkfeeds import jobs
 from sparkfeeds.plans import loads

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import DATA_DIRS, assert_matches_sql, duck
+from support import DATA_DIRS, assert_matches_sql, duck
 
 from sparkfeeds import jobs
 from sparkfeeds.plans import orders
