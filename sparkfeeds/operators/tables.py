@@ -102,6 +102,9 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
 
 def reset_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     """Drop the table and all its snapshots, then create it empty with ``schema``."""
+    database, _ = _split(name)
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"DROP VIEW IF EXISTS {name}")
     for snapshot in _snapshots(spark, name):
         spark.sql(f"DROP TABLE IF EXISTS {snapshot}")
