@@ -44,12 +44,17 @@ MISSING_WORDS: tuple[str, ...] = (
 # Surrounding white space that numeric conversions ignore: control characters and
 # the ordinary space (U+0000 to U+0020), as Spark's own string casts do.
 _EDGE_WS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_WS = r"[\x00-\x20]*"
 
 # A signed decimal number, optionally with an exponent: '5', '+5', '5.', '.5', '1.2E3'.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_PADDED_NUMBER = f"^{_WS}{_NUMBER}{_WS}$"
 
-# A signed decimal number without exponent; group 1 is the sign, group 2 the integer part.
-_DECIMAL_NUMBER = r"^([+-]?)([0-9]*)(\.[0-9]*)?$"
+# A signed decimal number without exponent, split into sign, integer digits (without
+# leading zeros) and fraction. Replacing it by "$10$2" (sign, a zero, the digits) leaves
+# the integer part truncated toward zero: '-5.7' -> '-05', '.5' -> '0', '+5.' -> '+05'.
+# The lookahead requires a digit, so '+', '.' and spaces alone do not match.
+_INTEGER_PART = f"^{_WS}(?=[+-]?\\.?[0-9])([+-]?)0*([0-9]*)(\\.[0-9]*)?{_WS}$"
 
 # Timestamp text accepted by the forecast feed.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -87,16 +92,14 @@ def to_bigint(c: Column | str, strict: bool = False, words: tuple[str, ...] = MI
     decimal number ('+5', '5.', '-5.7', '.5') gives its integer part, truncated toward
     zero. Anything else ('1e3', '1,200', beyond 64 bits) is NULL. With ``strict`` a
     fraction, or any present text that would give NULL, fails the job.
+
+    One regular-expression replacement and one cast per cell: text that does not match
+    is cast as it is, and the cast refuses it.
     """
-    text = strip_edge_whitespace(nullify(c, words))
-    has_digit = text.rlike(r"[0-9]")
-    is_number = text.rlike(_DECIMAL_NUMBER) & has_digit
-    sign = F.regexp_extract(text, _DECIMAL_NUMBER, 1)
-    digits = F.regexp_extract(text, _DECIMAL_NUMBER, 2)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    value = F.when(is_number, whole.try_cast("bigint"))
+    present = nullify(c, words)
+    value = F.regexp_replace(present, _INTEGER_PART, "$10$2").try_cast("bigint")
     if strict:
-        bad = nullify(c, words).isNotNull() & (value.isNull() | text.contains("."))
+        bad = present.isNotNull() & (value.isNull() | present.contains("."))
         value = F.when(bad, F.raise_error(F.concat(F.lit("not a whole number: "), _col(c)))).otherwise(value)
     return value.cast("bigint")
 
@@ -114,20 +117,20 @@ def to_decimal(
     ('1e3' gives 1000.0000). Text that is not a number, or overflows after rounding,
     is NULL, or fails the job when ``strict`` is set.
     """
-    text = strip_edge_whitespace(nullify(c, words))
-    value = F.when(text.rlike(_NUMBER), text.try_cast(f"decimal({precision},{scale})"))
+    present = nullify(c, words)
+    value = F.when(present.rlike(_PADDED_NUMBER), present.try_cast(f"decimal({precision},{scale})"))
     if strict:
-        bad = nullify(c, words).isNotNull() & value.isNull()
+        bad = present.isNotNull() & value.isNull()
         value = F.when(bad, F.raise_error(F.concat(F.lit("not a decimal number: "), _col(c)))).otherwise(value)
     return value.cast(f"decimal({precision},{scale})")
 
 
 def to_double(c: Column | str, strict: bool = False, words: tuple[str, ...] = MISSING_WORDS) -> Column:
     """Cleaned text to DOUBLE: a decimal or exponent number, else NULL ('', '12,5', 'n/a')."""
-    text = strip_edge_whitespace(clean(c, words))
-    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    text = clean(c, words)
+    value = F.when(text.rlike(_PADDED_NUMBER), text.try_cast("double"))
     if strict:
-        bad = clean(c, words).isNotNull() & value.isNull()
+        bad = text.isNotNull() & value.isNull()
         value = F.when(bad, F.raise_error(F.concat(F.lit("not a number: "), _col(c)))).otherwise(value)
     return value.cast("double")
 

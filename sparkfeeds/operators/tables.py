@@ -181,7 +181,10 @@ def overwrite_table(
     no rows while ``allow_empty`` is false, the published rows stay as they were.
     """
     spark = df.sparkSession
-    create_table(spark, name, schema)
+    database, _ = _split(name)
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    existed = table_exists(spark, name)
     has_identity = "row_id" in schema.fieldNames()
     after = max_row_id(spark, name)
     body = T.StructType([f for f in schema.fields if f.name != "row_id"])
@@ -200,6 +203,11 @@ def overwrite_table(
         spark.sql(f"DROP TABLE IF EXISTS {snapshot}")
         raise EmptySnapshotError(f"refusing to replace {name} with an empty snapshot")
     new_max = max(after, int(metrics.get("max_row_id") or after))
+    if not existed:
+        # A new table: its first snapshot is published directly, with its high-water mark.
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {_select_list(schema)} FROM {snapshot}")
+        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('{MAX_ROW_ID_PROPERTY}' = '{new_max}')")
+        return WriteResult(name, snapshot, written, new_max)
     # Record the id high-water mark before publishing: a crash in between only leaves a gap.
     spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('{MAX_ROW_ID_PROPERTY}' = '{new_max}')")
     spark.sql(f"ALTER VIEW {name} AS SELECT {_select_list(schema)} FROM {snapshot}")

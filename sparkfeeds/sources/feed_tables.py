@@ -29,8 +29,23 @@ def feed_path(source_dir: str, table: str) -> str:
 
 
 def read_feed_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one landed feed table from ``source_dir``."""
-    return spark.read.parquet(feed_path(source_dir, table))
+    """Read one landed feed table from ``source_dir``, spread over the cluster's cores."""
+    return spread_small_scan(spark.read.parquet(feed_path(source_dir, table)))
+
+
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition a scan by file line when it yields fewer splits than there are cores.
+
+    A small export written as one Parquet row group is read by a single task, which would
+    then run all the cleaning alone. Spreading it by (source_file, line_no) puts the work
+    on every core, and the per-line deduplication that most jobs do next reuses this
+    partitioning instead of shuffling again. Scans of large tables are already split
+    into many tasks and are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *FILE_COLUMNS)
 
 
 def business_columns(df: DataFrame) -> list[str]:
