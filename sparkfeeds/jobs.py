@@ -532,3 +532,36 @@ def refresh_remap_rules_twice(spark: SparkSession, source_dir: str, env: str = D
     """
     load_remap_rules(spark, source_dir, env)
     return load_remap_rules(spark, source_dir, env)
+
+
+# Statistical jobs -----------------------------------------------------------------------------
+
+
+def customer_fuzzy_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    from sparkfeeds.plans import models
+
+    return models.customer_fuzzy_matching(_feed(spark, source_dir, ft.OPEN_ORDERS))
+
+
+def forecast_error_by_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    from sparkfeeds.plans import models
+
+    return models.forecast_error_by_lag(
+        _forecast(spark, source_dir), _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.LOCATION)
+    )
+
+
+def demand_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from sparkfeeds.plans import models
+
+    return models.demand_forecast_model(
+        _forecast(spark, source_dir), _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.LOCATION)
+    )
+
+
+def sku_demand_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from sparkfeeds.plans import models
+
+    return models.sku_demand_segmentation(
+        _forecast(spark, source_dir), _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.LOCATION)
+    )

@@ -11,15 +11,12 @@ sort-merge join (with adaptive skew splitting).
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkfeeds.functions import sql_text
 from sparkfeeds.functions.cleaning import clean, to_decimal
+from sparkfeeds.functions.names import normalize_name, normalized_name
 from sparkfeeds.operators.latest import null_safe_join_condition
 from sparkfeeds.plans.records import (
     location_by_code,
@@ -92,22 +89,6 @@ def heavy_hitter_skus(orders: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("estimated_records") >= F.lit(share) * total)
 
 
-def normalize_name(name: str | None) -> str | None:
-    """Compatibility-decomposed, accent-free, lower-case name of letters and digits."""
-    if name is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", name)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
-    spaced = "".join(ch if (ch.isalpha() or ch.isdecimal()) else " " for ch in bare)
-    result = " ".join(spaced.split())
-    return result or None
-
-
-@F.pandas_udf(T.StringType())
-def normalized_name(names: pd.Series) -> pd.Series:
-    return names.map(normalize_name)
-
-
 def customer_name_groups(orders: DataFrame) -> DataFrame:
     """Group spelling variants of customer names under one normalised name.
 

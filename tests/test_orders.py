@@ -6,6 +6,7 @@ import pytest
 from support import DATA_DIRS, assert_matches_sql, duck
 
 from sparkfeeds import jobs
+from sparkfeeds.functions import names
 from sparkfeeds.plans import orders
 
 CASES = [
@@ -68,7 +69,7 @@ def test_quantiles_are_values_with_the_right_ranks(spark, data_dir):
 
 
 def test_normalize_name_folds_case_accents_and_punctuation():
-    assert orders.normalize_name("  Hôpital  Ñuia - Central\tStores ") == "hopital nuia central stores"
-    assert orders.normalize_name("????????") is None
-    assert orders.normalize_name("") is None
-    assert orders.normalize_name("ACME Ltd.") == "acme ltd"
+    assert names.normalize_name("  Hôpital  Ñuia - Central\tStores ") == "hopital nuia central stores"
+    assert names.normalize_name("????????") is None
+    assert names.normalize_name("") is None
+    assert names.normalize_name("ACME Ltd.") == "acme ltd"
