@@ -20,7 +20,7 @@ These questions have no single right answer; the jobs state their method here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfeeds.functions.cleaning import utc_text
@@ -75,13 +75,16 @@ def customer_fuzzy_matching(orders: DataFrame) -> DataFrame:
         .where(F.col("words").isNotNull())
         .withColumn("entity_key", _entity_key(F.col("words")))
     )
-    entities = keyed.groupBy("entity_key").agg(
-        F.max_by("customer_name", F.struct("records", "customer_name")).alias("entity_name"),
-        F.count(F.lit(1)).alias("variants"),
-        F.sum("records").alias("entity_records"),
-    )
-    return keyed.join(entities, "entity_key").select(
-        "customer_name", "entity_key", "entity_name", "variants", "records", "entity_records"
+    # One row per distinct spelling: a window per entity is small and needs no self-join.
+    entity = Window.partitionBy("entity_key")
+    main_name = F.max(F.struct("records", "customer_name")).over(entity)["customer_name"]
+    return keyed.select(
+        "customer_name",
+        "entity_key",
+        main_name.alias("entity_name"),
+        F.count(F.lit(1)).over(entity).alias("variants"),
+        "records",
+        F.sum("records").over(entity).alias("entity_records"),
     )
 
 

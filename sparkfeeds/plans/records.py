@@ -62,11 +62,15 @@ def order_fields(feed: DataFrame) -> DataFrame:
 def order_records(feed: DataFrame, latest_only: bool = False) -> DataFrame:
     """Open-order records: one per (source_file, line_no), cleaned.
 
-    With ``latest_only`` the newest export is selected before deduplication, so the
-    filter reaches the scan and only that export is shuffled.
+    Rows sharing a file and line are exact copies (a re-delivered file), so a
+    ``distinct`` over the cleaned fields keeps one of each. Unlike a keyed
+    ``dropDuplicates``, which keeps ``first()`` of every string column and so needs a
+    sort-based aggregate, ``distinct`` is a hash aggregate on the row itself, combined
+    partially before the shuffle. With ``latest_only`` the newest export is selected
+    first, so the filter reaches the scan and only that export is shuffled.
     """
     rows = latest_export(feed) if latest_only else feed
-    return order_fields(rows).dropDuplicates(["source_file", "line_no"])
+    return order_fields(rows).distinct()
 
 
 def location_by_code(location: DataFrame) -> DataFrame:
