@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from sparkfeeds.functions import sql_text
 from sparkfeeds.functions.cleaning import clean, to_decimal
 from sparkfeeds.functions.names import normalize_name, normalized_name
-from sparkfeeds.operators.latest import null_safe_join_condition
 from sparkfeeds.plans.records import (
     location_by_code,
     master_in_newest_export,
@@ -200,52 +199,52 @@ BOOK_KEY = ("partnumber", "country", "customer_name", "ship_month")
 def order_book_changes(orders: DataFrame) -> DataFrame:
     """Added, removed and changed order-book positions between consecutive exports.
 
-    The book is aggregated per export and key first; each export is then matched with
-    the one before it through a small file-to-next-file table, in one null-safe full
-    outer join of the two aggregated books.
+    The book is aggregated per export and key. Each export's book is then set beside the
+    previous export's book, shifted onto the later file through a small file-to-next-file
+    table, and the two are combined with one ``groupBy`` rather than a full outer join:
+    grouping already treats NULL keys as equal, and the aggregate combines partially.
     """
     book = (
         order_records(orders)
         .groupBy("source_file", *BOOK_KEY)
         .agg(F.sum("quantity").alias("quantity"))
     )
-    exports = book.select("source_file").distinct()
     ordered = Window.orderBy("source_file")
-    files = exports.select(
-        "source_file",
-        F.lag("source_file").over(ordered).alias("previous_file"),
-        F.lead("source_file").over(ordered).alias("next_file"),
-    )
-    current = (
-        book.join(files.where(F.col("previous_file").isNotNull()).select("source_file"), "source_file")
-        .withColumnRenamed("quantity", "current_quantity")
-        .alias("cur")
-    )
-    previous = (
-        book.join(files.where(F.col("next_file").isNotNull()).select("source_file", "next_file"), "source_file")
-        .select(F.col("next_file").alias("source_file"), *BOOK_KEY, F.col("quantity").alias("previous_quantity"))
-        .alias("prev")
+    files = (
+        book.select("source_file")
+        .distinct()
+        .select("source_file", F.lead("source_file").over(ordered).alias("next_file"))
     )
-    condition = (F.col("cur.source_file") == F.col("prev.source_file")) & null_safe_join_condition(
-        current, previous, [(k, k) for k in BOOK_KEY]
+    first_file = files.select(F.min("source_file")).scalar()
+    current = book.where(F.col("source_file") != first_file).select(
+        "source_file",
+        *BOOK_KEY,
+        F.col("quantity").alias("current_quantity"),
+        F.lit(None).cast("bigint").alias("previous_quantity"),
+        F.lit(1).alias("in_current"),
+        F.lit(0).alias("in_previous"),
+    )
+    previous = book.join(files.where(F.col("next_file").isNotNull()), "source_file").select(
+        F.col("next_file").alias("source_file"),
+        *BOOK_KEY,
+        F.lit(None).cast("bigint").alias("current_quantity"),
+        F.col("quantity").alias("previous_quantity"),
+        F.lit(0).alias("in_current"),
+        F.lit(1).alias("in_previous"),
+    )
+    combined = current.unionByName(previous).groupBy("source_file", *BOOK_KEY).agg(
+        F.max("previous_quantity").alias("previous_quantity"),
+        F.max("current_quantity").alias("current_quantity"),
+        F.max("in_current").alias("in_current"),
+        F.max("in_previous").alias("in_previous"),
     )
-    joined = current.join(previous, condition, "full_outer")
-    in_current = F.col("cur.source_file").isNotNull()
-    in_previous = F.col("prev.source_file").isNotNull()
     change = (
-        F.when(~in_previous, "added")
-        .when(~in_current, "removed")
+        F.when(F.col("in_previous") == 0, "added")
+        .when(F.col("in_current") == 0, "removed")
         .when(~F.col("current_quantity").eqNullSafe(F.col("previous_quantity")), "changed")
     )
-    return joined.select(
-        F.coalesce(F.col("cur.source_file"), F.col("prev.source_file")).alias("source_file"),
-        *(
-            F.when(in_current, F.col(f"cur.{k}")).otherwise(F.col(f"prev.{k}")).alias(k)
-            for k in BOOK_KEY
-        ),
-        F.col("previous_quantity"),
-        F.col("current_quantity"),
-        change.alias("change"),
+    return combined.select(
+        "source_file", *BOOK_KEY, "previous_quantity", "current_quantity", change.alias("change")
     ).where(F.col("change").isNotNull())
 
 
