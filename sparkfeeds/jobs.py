@@ -565,3 +565,46 @@ def sku_demand_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.sku_demand_segmentation(
         _forecast(spark, source_dir), _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.LOCATION)
     )
+
+
+# Table lifecycle ------------------------------------------------------------------------------
+
+CATALOG_LISTING_SCHEMA = "table_name string, position int, column_name string, data_type string, rows bigint"
+
+
+def _catalog_listing(spark: SparkSession, database: str) -> DataFrame:
+    listing = []
+    for spec in feeds.ALL_FEEDS:
+        table = spark.table(f"{database}.{spec.table}")
+        rows = table.count()
+        for position, field in enumerate(table.schema.fields):
+            listing.append((spec.table, position, field.name, field.dataType.simpleString(), rows))
+    return spark.createDataFrame(listing, CATALOG_LISTING_SCHEMA)
+
+
+def create_table(spark: SparkSession, source_dir: str, env: str = "created") -> DataFrame:
+    """Create the seven target tables from their declared schemas, then load each from its feed.
+
+    Returns the catalog's view of every table: column names and types in declared order,
+    and the row count after the load.
+    """
+    from sparkfeeds.operators import tables
+
+    database = loads.database_for(env)
+    for spec in feeds.ALL_FEEDS:
+        tables.reset_table(spark, f"{database}.{spec.table}", schemas.TABLE_SCHEMAS[spec.table])
+    for spec in feeds.ALL_FEEDS:
+        loads.load_feed(_feed(spark, source_dir, spec.name), spec, database, allow_empty=True)
+    return _catalog_listing(spark, database)
+
+
+def reset_table(spark: SparkSession, source_dir: str, env: str = "reset") -> DataFrame:
+    """Load the seven tables from their feeds, then reset them: same schemas, no rows."""
+    from sparkfeeds.operators import tables
+
+    database = loads.database_for(env)
+    for spec in feeds.ALL_FEEDS:
+        loads.load_feed(_feed(spark, source_dir, spec.name), spec, database, allow_empty=True)
+    for spec in feeds.ALL_FEEDS:
+        tables.reset_table(spark, f"{database}.{spec.table}", schemas.TABLE_SCHEMAS[spec.table])
+    return _catalog_listing(spark, database)

@@ -5,8 +5,9 @@ These questions have no single right answer; the jobs state their method here.
 * ``customer_fuzzy_matching`` gives every customer spelling an entity: names are repaired
   (text that is UTF-8 read as Latin-1 is decoded again), decomposed and stripped of
   accents and punctuation, abbreviations are expanded, and the entity key is the sorted
-  set of token codes (Soundex for words, digits as written). Equal keys are one entity,
-  so matching is a grouping, not a comparison of pairs.
+  set of the resulting words. Equal keys are one entity, so matching is a grouping, not
+  a comparison of pairs. Names one letter apart are not merged: customer names in these
+  exports often differ from another customer's by a single syllable.
 * ``monthly_demand`` is the demand a month carried: per (ship month, SKU, country name)
   the largest open quantity any weekly export showed for it (the peak order book).
 * ``forecast_error_by_lag`` compares each batch's forecast for a month with that demand,
@@ -58,8 +59,7 @@ ABBREVIATIONS = {
 def _entity_key(words: Column) -> Column:
     abbreviations = F.create_map(*(F.lit(x) for kv in ABBREVIATIONS.items() for x in kv))
     tokens = F.transform(F.split(words, " "), lambda t: F.coalesce(abbreviations[t], t))
-    coded = F.transform(tokens, lambda t: F.when(t.rlike("^[0-9]+$"), t).otherwise(F.soundex(t)))
-    return F.array_join(F.array_sort(F.array_distinct(coded)), " ")
+    return F.array_join(F.array_sort(F.array_distinct(tokens)), " ")
 
 
 def customer_fuzzy_matching(orders: DataFrame) -> DataFrame:

@@ -42,8 +42,13 @@ def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataF
     partitioning instead of shuffling again. Scans of large tables are already split
     into many tasks and are returned unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits >= target:
         return df
     return df.repartition(target, *FILE_COLUMNS)
 

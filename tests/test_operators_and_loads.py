@@ -72,3 +72,24 @@ def test_overwrite_keeps_each_row_once_with_new_ids(spark):
     assert len(rows) == 10 or len(rows) == len(first_ids)
     assert min(r.row_id for r in rows) > max(first_ids)
     assert [f.name for f in second.schema.fields][0] == "row_id"
+
+
+def test_create_and_reset_tables_keep_declared_schemas(spark):
+    from sparkfeeds import feeds, schemas
+    from sparkfeeds.sources import feed_tables as ft
+
+    created = jobs.create_table(spark, SF_MAIN, env="ct").collect()
+    reset = jobs.reset_table(spark, SF_MAIN, env="rt").collect()
+    for listing, loaded in ((created, True), (reset, False)):
+        by_table = {}
+        for r in listing:
+            by_table.setdefault(r.table_name, []).append(r)
+        assert set(by_table) == set(schemas.TABLE_SCHEMAS)
+        for spec in feeds.ALL_FEEDS:
+            columns = sorted(by_table[spec.table], key=lambda r: r.position)
+            declared = schemas.TABLE_SCHEMAS[spec.table].fields
+            assert [(c.column_name, c.data_type) for c in columns] == [
+                (f.name, f.dataType.simpleString()) for f in declared
+            ]
+            expected = ft.read_feed_table(spark, SF_MAIN, spec.name).count() if loaded else 0
+            assert {c.rows for c in columns} == {expected}
