@@ -608,3 +608,14 @@ def reset_table(spark: SparkSession, source_dir: str, env: str = "reset") -> Dat
     for spec in feeds.ALL_FEEDS:
         tables.reset_table(spark, f"{database}.{spec.table}", schemas.TABLE_SCHEMAS[spec.table])
     return _catalog_listing(spark, database)
+
+
+# Added order and forecast views -----------------------------------------------------------------
+
+
+def forecast_remapped(spark: SparkSession, source_dir: str) -> DataFrame:
+    return remap.forecast_remapped(_forecast(spark, source_dir), _feed(spark, source_dir, ft.REMAP))
+
+
+def open_order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.open_order_lifecycle(_feed(spark, source_dir, ft.OPEN_ORDERS))

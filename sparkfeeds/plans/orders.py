@@ -707,3 +707,52 @@ DISTINCT_CUSTOMERS_EXACT_SQL = f"""
 WITH {sql_text.ORDER_RECORDS_CTE}
 SELECT source_file, country, count(DISTINCT customer_name) AS distinct_customers FROM records GROUP BY ALL
 """
+
+
+def open_order_lifecycle(orders: DataFrame) -> DataFrame:
+    """Per order-book position: when it was first and last on the book, and how it moved.
+
+    A position is (SKU, country, customer, ship month), NULL equal to NULL. A window per
+    position orders its exports (at most one row per export), marking revisions where the
+    quantity differs from the position's previous appearance.
+    """
+    book = order_records(orders).groupBy("source_file", *BOOK_KEY).agg(F.sum("quantity").alias("quantity"))
+    newest = order_records(orders).select(F.max("source_file")).scalar()
+    by_position = Window.partitionBy(*BOOK_KEY).orderBy("source_file")
+    marked = book.withColumn(
+        "revised",
+        (
+            F.lag("source_file").over(by_position).isNotNull()
+            & ~F.col("quantity").eqNullSafe(F.lag("quantity").over(by_position))
+        ).cast("int"),
+    )
+    return marked.groupBy(*BOOK_KEY).agg(
+        F.min("source_file").alias("first_file"),
+        F.max("source_file").alias("last_file"),
+        F.count(F.lit(1)).alias("exports"),
+        F.min_by("quantity", "source_file").alias("first_quantity"),
+        F.max_by("quantity", "source_file").alias("last_quantity"),
+        F.max("quantity").alias("peak_quantity"),
+        F.sum("revised").cast("bigint").alias("revisions"),
+        (F.max("source_file") == newest).alias("still_open"),
+    )
+
+
+OPEN_ORDER_LIFECYCLE_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE},
+book AS (
+  SELECT source_file, partnumber, country, customer_name, ship_month, sum(quantity)::BIGINT AS quantity
+  FROM records GROUP BY ALL
+),
+marked AS (
+  SELECT *, CASE WHEN lag(source_file) OVER w IS NOT NULL
+                  AND quantity IS DISTINCT FROM lag(quantity) OVER w THEN 1 ELSE 0 END AS revised
+  FROM book WINDOW w AS (PARTITION BY partnumber, country, customer_name, ship_month ORDER BY source_file)
+)
+SELECT partnumber, country, customer_name, ship_month,
+       min(source_file) AS first_file, max(source_file) AS last_file, count(*) AS exports,
+       arg_min_null(quantity, source_file) AS first_quantity, arg_max_null(quantity, source_file) AS last_quantity,
+       max(quantity) AS peak_quantity, sum(revised)::BIGINT AS revisions,
+       max(source_file) = (SELECT max(source_file) FROM open_order_feed) AS still_open
+FROM marked GROUP BY partnumber, country, customer_name, ship_month
+"""

@@ -175,3 +175,56 @@ SELECT l.source_file, l.line_no,
 FROM located l LEFT JOIN active a
   ON l.country_name = a.country_src AND l.product = a.product_name_src AND l.partnumber = a.sku_src
 """
+
+
+def forecast_remapped(forecast: DataFrame, remap: DataFrame) -> DataFrame:
+    """The current forecast with the remapping rules applied to (country, product, SKU).
+
+    A forecast row's triple is (level3, level7, level1); it matches a rule whose source
+    triple is equal (case-sensitive, NULL never matching); the rule with the greatest
+    line_no applies, one step only, as for open orders.
+    """
+    from sparkfeeds.plans.forecast import KEY, current_forecast, forecast_rows
+
+    current = current_forecast(forecast_rows(forecast)).select(*KEY, "gil_total_dem_fcst")
+    active = effective_rules(remap)
+    matched = current.join(
+        active,
+        (current.level3 == active.country_src)
+        & (current.level7 == active.product_name_src)
+        & (current.level1 == active.sku_src),
+        "left",
+    )
+    hit = F.col("sku_src").isNotNull()
+    return matched.select(
+        *KEY,
+        F.when(hit, F.col("country_target")).otherwise(F.col("level3")).alias("country_name"),
+        F.when(hit, F.col("product_name_target")).otherwise(F.col("level7")).alias("product"),
+        F.when(hit, F.col("sku_target")).otherwise(F.col("level1")).alias("sku"),
+        hit.alias("remapped"),
+        "gil_total_dem_fcst",
+    )
+
+
+def _forecast_remapped_sql() -> str:
+    from sparkfeeds.plans.forecast import CURRENT_FORECAST_CTE, KEY
+
+    keys = ", ".join(f"c.{k}" for k in KEY)
+    return f"""
+WITH {CURRENT_FORECAST_CTE}, {_RULES_CTE},
+active AS (
+  SELECT * FROM rules
+  QUALIFY row_number() OVER (PARTITION BY country_src, product_name_src, sku_src ORDER BY line_no DESC) = 1
+)
+SELECT {keys},
+       CASE WHEN a.sku_src IS NOT NULL THEN a.country_target ELSE c.level3 END AS country_name,
+       CASE WHEN a.sku_src IS NOT NULL THEN a.product_name_target ELSE c.level7 END AS product,
+       CASE WHEN a.sku_src IS NOT NULL THEN a.sku_target ELSE c.level1 END AS sku,
+       a.sku_src IS NOT NULL AS remapped,
+       c.gil_total_dem_fcst
+FROM current c LEFT JOIN active a
+  ON c.level3 = a.country_src AND c.level7 = a.product_name_src AND c.level1 = a.sku_src
+"""
+
+
+FORECAST_REMAPPED_SQL = _forecast_remapped_sql()

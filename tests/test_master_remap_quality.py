@@ -17,6 +17,7 @@ CASES = [
     ("remap_rule_conflicts", remap.REMAP_RULE_CONFLICTS_SQL),
     ("remap_key_check", remap.REMAP_KEY_CHECK_SQL),
     ("orders_remapped", remap.ORDERS_REMAPPED_SQL),
+    ("forecast_remapped", remap.FORECAST_REMAPPED_SQL),
     ("feed_profile", quality.FEED_PROFILE_SQL),
     ("duplicate_records", quality.DUPLICATE_RECORDS_SQL),
     ("redelivered_files", quality.REDELIVERED_FILES_SQL),

@@ -27,6 +27,7 @@ CASES = [
     ("uom_conversion_gaps", orders.UOM_CONVERSION_GAPS_SQL),
     ("orphan_order_skus", orders.ORPHAN_ORDER_SKUS_SQL),
     ("ship_month_validation", orders.SHIP_MONTH_VALIDATION_SQL),
+    ("open_order_lifecycle", orders.OPEN_ORDER_LIFECYCLE_SQL),
 ]
 
 
