@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from sparkfeeds import feeds, schemas
 from sparkfeeds.functions import cleaning, sql_text
 from sparkfeeds.operators import columns as ops
-from sparkfeeds.operators.tables import create_table, overwrite_table
+from sparkfeeds.operators import tables as table_ops
 from sparkfeeds.plans import forecast, loads, master, orders, quality, remap
 from sparkfeeds.sources import csv_feed
 from sparkfeeds.sources import feed_tables as ft
@@ -284,7 +284,7 @@ def assign_row_ids(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV)
     """Master feed lines written with unique row ids above every id the table used before."""
     name = f"{loads.database_for(env)}.feed_row_ids"
     rows = _feed(spark, source_dir, ft.SKU_MASTER).select(*ft.FILE_COLUMNS)
-    overwrite_table(rows, name, ROW_ID_SCHEMA, allow_empty=True)
+    table_ops.overwrite_table(rows, name, ROW_ID_SCHEMA, allow_empty=True)
     return spark.table(name).select("source_file", "line_no", "row_id")
 
 
@@ -363,13 +363,13 @@ def forecast_batch_upsert(spark: SparkSession, source_dir: str, env: str = DEFAU
     database = loads.database_for(env)
     current_name = f"{database}.{CURRENT_FORECAST_TABLE}"
     quarantine_name = f"{database}.{FORECAST_QUARANTINE_TABLE}"
-    create_table(spark, current_name, current_forecast_schema())
-    create_table(spark, quarantine_name, QUARANTINE_SCHEMA)
+    table_ops.create_table(spark, current_name, current_forecast_schema())
+    table_ops.create_table(spark, quarantine_name, QUARANTINE_SCHEMA)
     feed = _forecast(spark, source_dir)
     merged = forecast.merge_forecast(spark.table(current_name), forecast.forecast_rows(feed))
-    overwrite_table(merged, current_name, current_forecast_schema(), allow_empty=True)
+    table_ops.overwrite_table(merged, current_name, current_forecast_schema(), allow_empty=True)
     held = spark.table(quarantine_name).unionByName(forecast.quarantine_rows(feed))
-    overwrite_table(held.dropDuplicates(["source_file", "line_no"]), quarantine_name, QUARANTINE_SCHEMA, True)
+    table_ops.overwrite_table(held.dropDuplicates(["source_file", "line_no"]), quarantine_name, QUARANTINE_SCHEMA, True)
     return spark.table(current_name)
 
 
@@ -420,9 +420,9 @@ CURRENT_MASTER_SCHEMA = T.StructType(
 def sku_master_upsert(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
     """Merge the master exports into the persistent current master and return it."""
     name = f"{loads.database_for(env)}.{CURRENT_MASTER_TABLE}"
-    create_table(spark, name, CURRENT_MASTER_SCHEMA)
+    table_ops.create_table(spark, name, CURRENT_MASTER_SCHEMA)
     merged = master.merge_master(spark.table(name), _feed(spark, source_dir, ft.SKU_MASTER))
-    overwrite_table(merged, name, CURRENT_MASTER_SCHEMA, allow_empty=True)
+    table_ops.overwrite_table(merged, name, CURRENT_MASTER_SCHEMA, allow_empty=True)
     return spark.table(name)
 
 
@@ -504,7 +504,7 @@ def cast_reject_quarantine(spark: SparkSession, source_dir: str, env: str = DEFA
     """
     name = f"{loads.database_for(env)}.{LOAD_REJECTS_TABLE}"
     rejects = quality.cast_reject_quarantine(all_feeds(spark, source_dir, (ft.UOM, ft.OPEN_ORDERS, ft.FORECAST)))
-    overwrite_table(rejects, name, REJECTS_SCHEMA, allow_empty=True)
+    table_ops.overwrite_table(rejects, name, REJECTS_SCHEMA, allow_empty=True)
     return spark.table(name)
 
 
@@ -588,11 +588,9 @@ def create_table(spark: SparkSession, source_dir: str, env: str = "created") ->
     Returns the catalog's view of every table: column names and types in declared order,
     and the row count after the load.
     """
-    from sparkfeeds.operators import tables
-
     database = loads.database_for(env)
     for spec in feeds.ALL_FEEDS:
-        tables.reset_table(spark, f"{database}.{spec.table}", schemas.TABLE_SCHEMAS[spec.table])
+        table_ops.reset_table(spark, f"{database}.{spec.table}", schemas.TABLE_SCHEMAS[spec.table])
     for spec in feeds.ALL_FEEDS:
         loads.load_feed(_feed(spark, source_dir, spec.name), spec, database, allow_empty=True)
     return _catalog_listing(spark, database)
@@ -600,13 +598,11 @@ def create_table(spark: SparkSession, source_dir: str, env: str = "created") ->
 
 def reset_table(spark: SparkSession, source_dir: str, env: str = "reset") -> DataFrame:
     """Load the seven tables from their feeds, then reset them: same schemas, no rows."""
-    from sparkfeeds.operators import tables
-
     database = loads.database_for(env)
     for spec in feeds.ALL_FEEDS:
         loads.load_feed(_feed(spark, source_dir, spec.name), spec, database, allow_empty=True)
     for spec in feeds.ALL_FEEDS:
-        tables.reset_table(spark, f"{database}.{spec.table}", schemas.TABLE_SCHEMAS[spec.table])
+        table_ops.reset_table(spark, f"{database}.{spec.table}", schemas.TABLE_SCHEMAS[spec.table])
     return _catalog_listing(spark, database)
 
 
