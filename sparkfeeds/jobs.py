@@ -181,7 +181,8 @@ def refresh_latest_export(spark: SparkSession, source_dir: str, env: str = DEFAU
     database = loads.database_for(env)
     written = []
     for spec in (feeds.OPEN_ORDERS, feeds.SKU_MASTER):
-        newest = latest_export(_feed(spark, source_dir, spec.name)).dropDuplicates(["source_file", "line_no"])
+        # Lines repeated by a re-delivery are exact copies: keep each once.
+        newest = latest_export(_feed(spark, source_dir, spec.name)).distinct()
         newest = newest.cache()
         used = newest.select(F.max("source_file")).first()[0]
         result = loads.load_feed(newest, spec, database, loaded_at)
@@ -369,7 +370,7 @@ def forecast_batch_upsert(spark: SparkSession, source_dir: str, env: str = DEFAU
     merged = forecast.merge_forecast(spark.table(current_name), forecast.forecast_rows(feed))
     table_ops.overwrite_table(merged, current_name, current_forecast_schema(), allow_empty=True)
     held = spark.table(quarantine_name).unionByName(forecast.quarantine_rows(feed))
-    table_ops.overwrite_table(held.dropDuplicates(["source_file", "line_no"]), quarantine_name, QUARANTINE_SCHEMA, True)
+    table_ops.overwrite_table(held.distinct(), quarantine_name, QUARANTINE_SCHEMA, allow_empty=True)
     return spark.table(current_name)
 
 

@@ -35,7 +35,8 @@ HISTORY_COLUMNS = (
 def order_history_rows(orders: DataFrame) -> DataFrame:
     """Open-order lines cleaned as the staging load cleans them, one per file line."""
     cleaned = project_feed(orders, feeds.OPEN_ORDERS, keep=("source_file", "line_no"))
-    return cleaned.dropDuplicates(["source_file", "line_no"]).select(*HISTORY_COLUMNS)
+    # Lines repeated by a re-delivery are exact copies, so their cleaned rows are equal.
+    return cleaned.select(*HISTORY_COLUMNS).distinct()
 
 
 def start_order_book_totals(
