@@ -21,6 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from sparkfeeds import schemas
+from sparkfeeds.functions.cleaning import MISSING_WORDS
 
 SOURCE_TAG = "DEMAND PLANNING"
 
@@ -44,6 +45,10 @@ class FeedSpec:
     separator: str = ","
     source_tag: str = SOURCE_TAG
     options: dict = field(default_factory=dict)
+    # Cells equal to one of these words are missing; a feed may keep some, e.g. 'NA'.
+    missing_words: tuple[str, ...] = MISSING_WORDS
+    # Fail the load on text that does not convert, instead of storing NULL.
+    strict: bool = False
 
     @property
     def mapped_headers(self) -> tuple[str, ...]:
@@ -66,22 +71,31 @@ def _null(*targets: str) -> tuple[ColumnRule, ...]:
 _TAG = ColumnRule("source_system", "tag")
 _LOADED = ColumnRule("date_created", "loaded_at")
 
-UOM = FeedSpec(
-    name="uom_feed",
-    table=schemas.UOM_CONVERSION,
-    file_key="uom_file",
-    default_file="uom_csv.csv",
-    rules=(
-        _text("product_name", "mu_product_name"),
-        # Both unit columns read the target unit, as the original load does.
-        _text("uom_src", "mu_uom_target"),
-        _text("uom_target", "mu_uom_target"),
-        ColumnRule("conv_factor", "decimal", "mu_conv_factor"),
-        _text("note", "mu_note"),
-        _TAG,
-        _LOADED,
-    ),
-)
+
+def uom_conversion_spec(source_unit_header: str = "mu_uom_target") -> FeedSpec:
+    """The unit-conversion feed; ``uom_src`` is read from ``source_unit_header``.
+
+    By default both unit columns read the target unit, as the original load does; pass
+    'mu_uom_src' to load the sales unit into ``uom_src`` instead.
+    """
+    return FeedSpec(
+        name="uom_feed",
+        table=schemas.UOM_CONVERSION,
+        file_key="uom_file",
+        default_file="uom_csv.csv",
+        rules=(
+            _text("product_name", "mu_product_name"),
+            _text("uom_src", source_unit_header),
+            _text("uom_target", "mu_uom_target"),
+            ColumnRule("conv_factor", "decimal", "mu_conv_factor"),
+            _text("note", "mu_note"),
+            _TAG,
+            _LOADED,
+        ),
+    )
+
+
+UOM = uom_conversion_spec()
 
 _COPIES_PRODUCT = tuple(
     _text(f"mpd_{c}_copy")

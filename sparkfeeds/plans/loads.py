@@ -13,7 +13,6 @@ rows, later ones keep their old rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,16 +45,17 @@ def _rule_expr(
     if rule.kind == "loaded_at":
         return loaded_at
     source = quoted(headers[rule.source])
+    words, strict = spec.missing_words, spec.strict
     if rule.kind == "text":
-        return cleaning.clean(source)
+        return cleaning.clean(source, words)
     if rule.kind == "decimal":
-        return cleaning.to_decimal(source, dtype.precision, dtype.scale)
+        return cleaning.to_decimal(source, dtype.precision, dtype.scale, strict, words)
     if rule.kind == "bigint":
-        return cleaning.to_bigint(source)
+        return cleaning.to_bigint(source, strict, words)
     if rule.kind == "double":
-        return cleaning.to_double(source)
+        return cleaning.to_double(source, strict, words)
     if rule.kind == "timestamp":
-        return cleaning.to_timestamp_utc(source)
+        return cleaning.to_timestamp_utc(source, strict, words)
     raise ValueError(f"unknown column rule {rule.kind!r}")
 
 
@@ -132,12 +132,6 @@ def load_forecast(raw: DataFrame, database: str, loaded_at=None) -> WriteResult:
     return load_feed(raw, feeds.FORECAST, database, loaded_at)
 
 
-@dataclass(frozen=True)
-class RefreshStep:
-    spec: FeedSpec
-    result: WriteResult
-
-
 def refresh_all(
     spark: SparkSession,
     feed_frames: Mapping[str, DataFrame | Callable[[], DataFrame]],

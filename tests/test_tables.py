@@ -75,3 +75,47 @@ def test_map_columns_matches_headers_ignoring_case(spark):
 def test_drop_unnamed_is_case_sensitive(spark):
     df = spark.createDataFrame([(1, 2, 3)], "`Unnamed: 1` int, unnamed int, a int")
     assert ops.drop_unnamed(df).columns == ["unnamed", "a"]
+
+
+def test_feed_options_keep_words_use_strict_casts_and_name_the_unit_column(spark):
+    import dataclasses
+
+    from sparkfeeds import feeds
+    from sparkfeeds.functions.cleaning import MISSING_WORDS
+    from sparkfeeds.plans import loads
+
+    # Made-up location and unit rows for the test.
+    location = spark.createDataFrame(
+        [("NA", "Namibia", "S", "EMEA", "C", "NA", "Namibia", "S", "EMEA", "C")],
+        "ml_country_code string, ml_country string, ml_sub_region string, ml_region string, ml_cluster string, "
+        "ml_country_code_copy string, ml_country_copy string, ml_sub_region_copy string, ml_region_copy string, "
+        "ml_cluster_copy string",
+    )
+    keep_na = dataclasses.replace(feeds.LOCATION, missing_words=tuple(w for w in MISSING_WORDS if w != "NA"))
+    assert loads.project_feed(location, feeds.LOCATION).first().ml_country_code_copy is None
+    assert loads.project_feed(location, keep_na).first().ml_country_code_copy == "NA"
+
+    uom = spark.createDataFrame([("A", "pk", "ea", "abc", None)], "mu_product_name string, mu_uom_src string, "
+                                "mu_uom_target string, mu_conv_factor string, mu_note string")
+    assert loads.project_feed(uom, feeds.UOM).first().uom_src == "ea"
+    assert loads.project_feed(uom, feeds.uom_conversion_spec("mu_uom_src")).first().uom_src == "pk"
+    with pytest.raises(Exception):
+        loads.project_feed(uom, dataclasses.replace(feeds.UOM, strict=True)).collect()
+
+
+def test_header_only_export_is_refused(spark, scratch):
+    import os
+
+    from sparkfeeds import feeds
+    from sparkfeeds.plans import loads
+    from sparkfeeds.sources import csv_feed
+
+    path = os.path.join(scratch, "preprocess_csv.csv")
+    with open(path, "wb") as handle:
+        handle.write(b"mprep_country_src,mprep_product_name_src,mprep_sku_src,mprep_country_target,"
+                     b"mprep_product_name_target,mprep_sku_target,mprep_key,mprep_note\n")
+    raw = csv_feed.read_feed(spark, path)
+    assert raw.count() == 0
+    with pytest.raises(tables.EmptySnapshotError):
+        loads.load_feed(raw, feeds.REMAP, "empty_refusal")
+    assert not spark.catalog.tableExists("empty_refusal.scv_stage_dp_preprocess")
