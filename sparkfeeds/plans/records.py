@@ -18,31 +18,12 @@ from pyspark.sql import functions as F
 from sparkfeeds.functions.cleaning import clean, to_bigint, to_decimal
 from sparkfeeds.operators.latest import earliest_per_key, latest_per_key
 
-ORDER_COLUMNS = (
-    "source_file",
-    "line_no",
-    "ship_month",
-    "partnumber",
-    "country",
-    "product",
-    "sales_uom_code",
-    "standard_uom_code",
-    "customer_name",
-    "quantity",
-)
-
-
 def latest_export(feed: DataFrame) -> DataFrame:
     """Rows of the feed's newest export (greatest source_file)."""
     newest = feed.select(F.max("source_file")).scalar()
     return feed.where(F.col("source_file") == newest)
 
 
-def newest_file(feed: DataFrame):
-    """The newest export file name of a feed, as a scalar-subquery column."""
-    return feed.select(F.max("source_file")).scalar()
-
-
 def order_fields(feed: DataFrame) -> DataFrame:
     """Cleaned open-order fields for every feed row, repeats kept."""
     return feed.select(
