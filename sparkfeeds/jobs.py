@@ -616,3 +616,9 @@ def forecast_remapped(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def open_order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.open_order_lifecycle(_feed(spark, source_dir, ft.OPEN_ORDERS))
+
+
+def master_coverage_by_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return master.master_coverage_by_export(
+        _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.SKU_MASTER)
+    )

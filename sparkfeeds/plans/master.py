@@ -278,3 +278,110 @@ WHERE {_C('mp_product_name')} IS NOT NULL
     SELECT upper({_C('mpd_product_name')}) FROM product_detail_feed WHERE {_C('mpd_product_name')} IS NOT NULL)
 GROUP BY ALL
 """
+
+
+def _export_day(source_file) -> F.Column:
+    """'yyyyMMdd' of a file name carrying yyyyMMdd, or the first day of a yyyyMM month."""
+    day = F.regexp_extract(source_file, r"([0-9]{8})", 1)
+    month = F.regexp_extract(source_file, r"([0-9]{6})", 1)
+    return F.when(day != "", day).when(month != "", F.concat(month, F.lit("01")))
+
+
+def master_coverage_by_export(orders: DataFrame, master: DataFrame) -> DataFrame:
+    """Share of each order export's records and units whose SKU-country pair the master knows.
+
+    The master in force for an order export is the newest master export dated on or before
+    it (the first master export for earlier orders). Export files are matched as of their
+    dates with a window over the list of files (one row per file, so the window's single
+    partition holds only file names); order lines are first aggregated per file and pair.
+    """
+    from sparkfeeds.plans.records import order_records
+
+    pairs = (
+        order_records(orders)
+        .where(F.col("partnumber").isNotNull() & F.col("country").isNotNull())
+        .groupBy("source_file", "partnumber", "country")
+        .agg(F.count(F.lit(1)).alias("records"), F.sum(F.coalesce("quantity", F.lit(0))).alias("units"))
+    )
+    # As-of match of export files: list both kinds of file by day (a master export sorts
+    # before an order export of the same day) and carry the latest master file forward.
+    files = (
+        pairs.select("source_file", F.lit(None).cast("string").alias("master_file"), F.lit(1).alias("kind"))
+        .distinct()
+        .unionByName(
+            master.select(
+                F.lit(None).cast("string").alias("source_file"),
+                F.col("source_file").alias("master_file"),
+                F.lit(0).alias("kind"),
+            ).distinct()
+        )
+        .withColumn("day", _export_day(F.coalesce("source_file", "master_file")))
+    )
+    first_master = master.select(F.min("source_file")).scalar()
+    so_far = Window.orderBy("day", "kind", "master_file").rowsBetween(Window.unboundedPreceding, 0)
+    in_force = (
+        files.withColumn("in_force", F.last("master_file", ignorenulls=True).over(so_far))
+        .where(F.col("kind") == 1)
+        .select("source_file", F.coalesce("in_force", first_master).alias("master_file"))
+    )
+    known = (
+        master_pairs(master)
+        .select(F.col("source_file").alias("known_file"), "sku", "country_code")
+        .distinct()
+    )
+    matched = pairs.join(in_force, "source_file").join(
+        known,
+        (F.col("master_file") == known.known_file)
+        & (F.col("partnumber") == known.sku)
+        & (F.col("country") == known.country_code),
+        "left",
+    )
+    is_known = known.sku.isNotNull()
+    summary = matched.groupBy("source_file", "master_file").agg(
+        F.sum("records").alias("records"),
+        F.sum(F.when(is_known, F.col("records")).otherwise(0)).alias("known_records"),
+        F.sum("units").alias("units"),
+        F.sum(F.when(is_known, F.col("units")).otherwise(0)).alias("known_units"),
+    )
+    return summary.select(
+        "source_file",
+        "master_file",
+        "records",
+        "known_records",
+        (F.col("known_records") / F.col("records")).alias("record_coverage"),
+        "units",
+        "known_units",
+        F.when(F.col("units") != 0, F.col("known_units") / F.col("units")).alias("unit_coverage"),
+    )
+
+
+MASTER_COVERAGE_BY_EXPORT_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE}, {_PAIRS_CTE},
+order_pairs AS (
+  SELECT source_file, partnumber, country, count(*) AS records, sum(coalesce(quantity, 0)) AS units
+  FROM records WHERE partnumber IS NOT NULL AND country IS NOT NULL GROUP BY ALL
+),
+day_of AS (
+  SELECT f, coalesce(nullif(regexp_extract(f, '([0-9]{{8}})', 1), ''),
+                     regexp_extract(f, '([0-9]{{6}})', 1) || '01') AS d
+  FROM (SELECT DISTINCT source_file AS f FROM order_pairs UNION SELECT DISTINCT source_file FROM sku_master_feed)
+),
+in_force AS (
+  SELECT o.f AS source_file,
+         coalesce(max(m.f) FILTER (WHERE m.d <= o.d), (SELECT min(source_file) FROM sku_master_feed)) AS master_file
+  FROM day_of o, day_of m
+  WHERE o.f IN (SELECT source_file FROM order_pairs) AND m.f IN (SELECT source_file FROM sku_master_feed)
+  GROUP BY o.f
+),
+known AS (SELECT DISTINCT source_file AS known_file, sku, country_code FROM pairs)
+SELECT p.source_file, i.master_file, sum(p.records) AS records,
+       sum(CASE WHEN k.sku IS NOT NULL THEN p.records ELSE 0 END) AS known_records,
+       sum(CASE WHEN k.sku IS NOT NULL THEN p.records ELSE 0 END) / sum(p.records) AS record_coverage,
+       sum(p.units)::BIGINT AS units,
+       sum(CASE WHEN k.sku IS NOT NULL THEN p.units ELSE 0 END)::BIGINT AS known_units,
+       CASE WHEN sum(p.units) <> 0
+            THEN sum(CASE WHEN k.sku IS NOT NULL THEN p.units ELSE 0 END) / sum(p.units) END AS unit_coverage
+FROM order_pairs p JOIN in_force i USING (source_file)
+LEFT JOIN known k ON k.known_file = i.master_file AND k.sku = p.partnumber AND k.country_code = p.country
+GROUP BY p.source_file, i.master_file
+"""

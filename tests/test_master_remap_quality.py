@@ -14,6 +14,7 @@ CASES = [
     ("master_key_conflicts", master.MASTER_KEY_CONFLICTS_SQL),
     ("master_concat_key_check", master.MASTER_CONCAT_KEY_CHECK_SQL),
     ("products_missing_detail", master.PRODUCTS_MISSING_DETAIL_SQL),
+    ("master_coverage_by_export", master.MASTER_COVERAGE_BY_EXPORT_SQL),
     ("remap_rule_conflicts", remap.REMAP_RULE_CONFLICTS_SQL),
     ("remap_key_check", remap.REMAP_KEY_CHECK_SQL),
     ("orders_remapped", remap.ORDERS_REMAPPED_SQL),
