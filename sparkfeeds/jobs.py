@@ -367,12 +367,11 @@ def forecast_batch_upsert(spark: SparkSession, source_dir: str, env: str = DEFAU
     database = loads.database_for(env)
     current_name = f"{database}.{CURRENT_FORECAST_TABLE}"
     quarantine_name = f"{database}.{FORECAST_QUARANTINE_TABLE}"
-    table_ops.create_table(spark, current_name, current_forecast_schema())
-    table_ops.create_table(spark, quarantine_name, QUARANTINE_SCHEMA)
     feed = _forecast(spark, source_dir)
-    merged = forecast.merge_forecast(spark.table(current_name), forecast.forecast_rows(feed))
+    current = table_ops.read_table(spark, current_name, current_forecast_schema())
+    merged = forecast.merge_forecast(current, forecast.forecast_rows(feed))
     table_ops.overwrite_table(merged, current_name, current_forecast_schema(), allow_empty=True)
-    held = spark.table(quarantine_name).unionByName(forecast.quarantine_rows(feed))
+    held = table_ops.read_table(spark, quarantine_name, QUARANTINE_SCHEMA).unionByName(forecast.quarantine_rows(feed))
     table_ops.overwrite_table(held.distinct(), quarantine_name, QUARANTINE_SCHEMA, allow_empty=True)
     return spark.table(current_name)
 
@@ -424,8 +423,8 @@ CURRENT_MASTER_SCHEMA = T.StructType(
 def sku_master_upsert(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
     """Merge the master exports into the persistent current master and return it."""
     name = f"{loads.database_for(env)}.{CURRENT_MASTER_TABLE}"
-    table_ops.create_table(spark, name, CURRENT_MASTER_SCHEMA)
-    merged = master.merge_master(spark.table(name), _feed(spark, source_dir, ft.SKU_MASTER))
+    current = table_ops.read_table(spark, name, CURRENT_MASTER_SCHEMA)
+    merged = master.merge_master(current, _feed(spark, source_dir, ft.SKU_MASTER))
     table_ops.overwrite_table(merged, name, CURRENT_MASTER_SCHEMA, allow_empty=True)
     return spark.table(name)
 

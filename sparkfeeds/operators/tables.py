@@ -86,6 +86,13 @@ def max_row_id(spark: SparkSession, name: str) -> int:
     return 0
 
 
+def read_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    """The published rows of ``name``, or no rows with ``schema`` when it does not exist yet."""
+    if table_exists(spark, name):
+        return spark.table(name)
+    return spark.createDataFrame([], schema)
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     """Create an empty typed table (an empty first snapshot and its view) if absent."""
     database, _ = _split(name)
