@@ -209,13 +209,14 @@ def order_book_changes(orders: DataFrame) -> DataFrame:
         .groupBy("source_file", *BOOK_KEY)
         .agg(F.sum("quantity").alias("quantity"))
     )
+    # The list of exports comes from one column of the feed, not from the aggregated book.
     ordered = Window.orderBy("source_file")
     files = (
-        book.select("source_file")
+        orders.select("source_file")
         .distinct()
         .select("source_file", F.lead("source_file").over(ordered).alias("next_file"))
     )
-    first_file = files.select(F.min("source_file")).scalar()
+    first_file = orders.select(F.min("source_file")).scalar()
     current = book.where(F.col("source_file") != first_file).select(
         "source_file",
         *BOOK_KEY,
@@ -717,7 +718,7 @@ def open_order_lifecycle(orders: DataFrame) -> DataFrame:
     quantity differs from the position's previous appearance.
     """
     book = order_records(orders).groupBy("source_file", *BOOK_KEY).agg(F.sum("quantity").alias("quantity"))
-    newest = order_records(orders).select(F.max("source_file")).scalar()
+    newest = orders.select(F.max("source_file")).scalar()
     by_position = Window.partitionBy(*BOOK_KEY).orderBy("source_file")
     marked = book.withColumn(
         "revised",
