@@ -199,10 +199,10 @@ BOOK_KEY = ("partnumber", "country", "customer_name", "ship_month")
 def order_book_changes(orders: DataFrame) -> DataFrame:
     """Added, removed and changed order-book positions between consecutive exports.
 
-    The book is aggregated per export and key. Each export's book is then set beside the
-    previous export's book, shifted onto the later file through a small file-to-next-file
-    table, and the two are combined with one ``groupBy`` rather than a full outer join:
-    grouping already treats NULL keys as equal, and the aggregate combines partially.
+    The book is aggregated per export and key. Each book row is emitted twice, once for its
+    own export and once shifted onto the next export (through a small file-to-next-file
+    table), and one ``groupBy`` sets every export beside the one before it, with no full
+    outer join: grouping already treats NULL keys as equal, and it combines partially.
     """
     book = (
         order_records(orders)
@@ -217,27 +217,34 @@ def order_book_changes(orders: DataFrame) -> DataFrame:
         .select("source_file", F.lead("source_file").over(ordered).alias("next_file"))
     )
     first_file = orders.select(F.min("source_file")).scalar()
-    current = book.where(F.col("source_file") != first_file).select(
-        "source_file",
-        *BOOK_KEY,
-        F.col("quantity").alias("current_quantity"),
-        F.lit(None).cast("bigint").alias("previous_quantity"),
-        F.lit(1).alias("in_current"),
-        F.lit(0).alias("in_previous"),
-    )
-    previous = book.join(files.where(F.col("next_file").isNotNull()), "source_file").select(
-        F.col("next_file").alias("source_file"),
+    # Each book row stands for its own export (current side) and, shifted onto the next
+    # export, for the previous side there; one pass over the book emits both.
+    sides = book.join(files, "source_file").select(
         *BOOK_KEY,
-        F.lit(None).cast("bigint").alias("current_quantity"),
-        F.col("quantity").alias("previous_quantity"),
-        F.lit(0).alias("in_current"),
-        F.lit(1).alias("in_previous"),
-    )
-    combined = current.unionByName(previous).groupBy("source_file", *BOOK_KEY).agg(
-        F.max("previous_quantity").alias("previous_quantity"),
-        F.max("current_quantity").alias("current_quantity"),
-        F.max("in_current").alias("in_current"),
-        F.max("in_previous").alias("in_previous"),
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("source_file").alias("file"),
+                    F.col("quantity").alias("current_quantity"),
+                    F.lit(None).cast("bigint").alias("previous_quantity"),
+                    F.lit(1).alias("in_current"),
+                    F.lit(0).alias("in_previous"),
+                ),
+                F.struct(
+                    F.col("next_file").alias("file"),
+                    F.lit(None).cast("bigint").alias("current_quantity"),
+                    F.col("quantity").alias("previous_quantity"),
+                    F.lit(0).alias("in_current"),
+                    F.lit(1).alias("in_previous"),
+                ),
+            )
+        ).alias("side"),
+    ).where(F.col("side.file").isNotNull())
+    combined = sides.groupBy(F.col("side.file").alias("source_file"), *BOOK_KEY).agg(
+        F.max("side.previous_quantity").alias("previous_quantity"),
+        F.max("side.current_quantity").alias("current_quantity"),
+        F.max("side.in_current").alias("in_current"),
+        F.max("side.in_previous").alias("in_previous"),
     )
     change = (
         F.when(F.col("in_previous") == 0, "added")
@@ -246,7 +253,7 @@ def order_book_changes(orders: DataFrame) -> DataFrame:
     )
     return combined.select(
         "source_file", *BOOK_KEY, "previous_quantity", "current_quantity", change.alias("change")
-    ).where(F.col("change").isNotNull())
+    ).where(F.col("change").isNotNull() & (F.col("source_file") != first_file))
 
 
 def open_orders_standard_units(orders: DataFrame, uom: DataFrame) -> DataFrame:
