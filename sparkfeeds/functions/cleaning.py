@@ -49,6 +49,8 @@ _WS = r"[\x00-\x20]*"
 # A signed decimal number, optionally with an exponent: '5', '+5', '5.', '.5', '1.2E3'.
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _PADDED_NUMBER = f"^{_WS}{_NUMBER}{_WS}$"
+# Zero written with any exponent ('0E100'), which a decimal cast refuses as too large.
+_PADDED_ZERO = f"^{_WS}[+-]?(0+\\.?0*|\\.0+)([eE][+-]?[0-9]+)?{_WS}$"
 
 # A signed decimal number without exponent, split into sign, integer digits (without
 # leading zeros) and fraction. Replacing it by "$10$2" (sign, a zero, the digits) leaves
@@ -118,7 +120,9 @@ def to_decimal(
     is NULL, or fails the job when ``strict`` is set.
     """
     present = nullify(c, words)
-    value = F.when(present.rlike(_PADDED_NUMBER), present.try_cast(f"decimal({precision},{scale})"))
+    dtype = f"decimal({precision},{scale})"
+    cast = F.coalesce(present.try_cast(dtype), F.when(present.rlike(_PADDED_ZERO), F.lit(0).cast(dtype)))
+    value = F.when(present.rlike(_PADDED_NUMBER), cast)
     if strict:
         bad = present.isNotNull() & value.isNull()
         value = F.when(bad, F.raise_error(F.concat(F.lit("not a decimal number: "), _col(c)))).otherwise(value)
