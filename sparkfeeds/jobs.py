@@ -90,90 +90,110 @@ def refresh_all(
 
 
 def open_orders_by_month_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units on open order per export, ship month and ship-to country."""
     return orders.open_orders_by_month_country(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per export and ship-to country (HyperLogLog++)."""
     return orders.approx_distinct_customers(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def approx_quantity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of ordered quantity per export."""
     return orders.approx_quantity_quantiles(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def heavy_hitter_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SKUs carrying at least ``share`` of all open-order records, with their counts."""
     return orders.heavy_hitter_skus(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def customer_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group spelling variants of customer names under one normalised name."""
     return orders.customer_name_groups(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def customer_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each SKU's open units held by its largest customer, latest export."""
     return orders.customer_concentration(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def order_quantity_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-export lines whose quantity exceeds ``factor`` times the SKU's median."""
     return orders.order_quantity_outliers(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def top_customers_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The largest customers by open units in each ship-to country, latest export; ties kept."""
     return orders.top_customers_per_country(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def product_rank_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SKUs with most open units per ship month, latest export; ties kept."""
     return orders.product_rank_by_month(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def overdue_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export: lines still open after their ship month, and lines with unusable ship dates."""
     return orders.overdue_open_orders(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def order_book_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Added, removed and changed order-book positions between consecutive exports."""
     return orders.order_book_changes(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def open_orders_standard_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordered quantities converted from sales units to standard units."""
     return orders.open_orders_standard_units(_feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.UOM))
 
 
 def orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-export order lines with the newest master attributes of their SKU and country."""
     return orders.orders_enriched(_feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.SKU_MASTER))
 
 
 def orders_excluding_flagged_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open units per export and ship month, split by the master's exclusion flag."""
     return orders.orders_excluding_flagged_skus(
         _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.SKU_MASTER)
     )
 
 
 def orders_by_region_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-export open units rolled up region > sub-region > cluster > country code."""
     return orders.orders_by_region_rollup(
         _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.LOCATION)
     )
 
 
 def orders_by_therapeutic_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open units per export and therapeutic area, through the product detail dimension."""
     return orders.orders_by_therapeutic_area(
         _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.PRODUCT_DETAIL)
     )
 
 
 def unknown_order_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ship-to country codes on open orders that the location dimension lacks (NULL included)."""
     return orders.unknown_order_countries(
         _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.LOCATION)
     )
 
 
 def uom_conversion_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(product, sales unit, standard unit) combinations on orders with no usable conversion factor."""
     return orders.uom_conversion_gaps(_feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.UOM))
 
 
 def orphan_order_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SKU-country pairs on open orders that the SKU master does not know."""
     return orders.orphan_order_skus(_feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.SKU_MASTER))
 
 
 def ship_month_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ship-date texts that are not a valid yyyy-MM month, NULL included."""
     return orders.ship_month_validation(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
@@ -377,34 +397,42 @@ def forecast_batch_upsert(spark: SparkSession, source_dir: str, env: str = DEFAU
 
 
 def forecast_totals_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current demand per month rolled up region > country > SKU, with subtotals."""
     return forecast.forecast_totals_rollup(_forecast(spark, source_dir))
 
 
 def forecast_measures_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per staging row and non-NULL measure: (source_file, line_no, measure, value)."""
     return forecast.forecast_measures_long(_forecast(spark, source_dir))
 
 
 def forecast_cumulative_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total of current demand over months per SKU and country."""
     return forecast.forecast_cumulative_by_item(_forecast(spark, source_dir))
 
 
 def forecast_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each key's demand from one batch file to the next file carrying it."""
     return forecast.forecast_revision_history(_forecast(spark, source_dir))
 
 
 def forecast_error_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging rows the planning interface rejected (process_flag 'E'), with the message."""
     return forecast.forecast_error_rows(_forecast(spark, source_dir))
 
 
 def forecast_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast keys occurring on two or more rows of one batch file."""
     return forecast.forecast_key_duplicates(_forecast(spark, source_dir))
 
 
 def late_forecast_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose update time is older than one already received for the key in an earlier file."""
     return forecast.late_forecast_updates(_forecast(spark, source_dir))
 
 
 def forecast_vs_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current forecast against units already on open order (latest export), per month, SKU and country."""
     return forecast.forecast_vs_open_orders(
         _forecast(spark, source_dir), _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.LOCATION)
     )
@@ -430,22 +458,27 @@ def sku_master_upsert(spark: SparkSession, source_dir: str, env: str = DEFAULT_E
 
 
 def sku_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and distinct SKU-country pairs per export, region and status."""
     return master.sku_status_summary(_feed(spark, source_dir, ft.SKU_MASTER))
 
 
 def sku_master_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity history (valid_from, valid_to, is_valid) of each pair's attributes across exports."""
     return master.sku_master_history(_feed(spark, source_dir, ft.SKU_MASTER))
 
 
 def master_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs appearing more than once in one export, with the columns whose values disagree."""
     return master.master_key_conflicts(_feed(spark, source_dir, ft.SKU_MASTER))
 
 
 def master_concat_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose ready-made concatenated keys differ from the concatenation of their parts."""
     return master.master_concat_key_check(_feed(spark, source_dir, ft.SKU_MASTER))
 
 
 def products_missing_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Master product names (upper case) with no row in the product detail dimension."""
     return master.products_missing_detail(
         _feed(spark, source_dir, ft.SKU_MASTER), _feed(spark, source_dir, ft.PRODUCT_DETAIL)
     )
@@ -455,24 +488,29 @@ def products_missing_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_remapped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open-order lines with their (country name, product, SKU) moved by the matching rule."""
     return remap.orders_remapped(
         _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.REMAP), _feed(spark, source_dir, ft.LOCATION)
     )
 
 
 def remap_rule_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sources mapped to two or more distinct targets, with the sorted targets."""
     return remap.remap_rule_conflicts(_feed(spark, source_dir, ft.REMAP))
 
 
 def remap_chain_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow every source through chained rules to its final triple, flagging cycles."""
     return remap.remap_chain_resolution(_feed(spark, source_dir, ft.REMAP))
 
 
 def remap_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SKUs linked directly or through chains of rules, grouped into families."""
     return remap.remap_families(_feed(spark, source_dir, ft.REMAP))
 
 
 def remap_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rules whose key differs from their three source fields joined by ' | '."""
     return remap.remap_key_check(_feed(spark, source_dir, ft.REMAP))
 
 
@@ -484,6 +522,7 @@ def all_feeds(spark: SparkSession, source_dir: str, names=ft.FEED_TABLES) -> dic
 
 
 def feed_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed column: rows, NULLs, missing words, padded cells, distinct values, longest cell."""
     return quality.feed_profile(all_feeds(spark, source_dir))
 
 
@@ -512,18 +551,22 @@ def cast_reject_quarantine(spark: SparkSession, source_dir: str, env: str = DEFA
 
 
 def feed_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headers needing attention per feed: 'missing' (mapped, absent), 'unnamed' (dropped), 'extra'."""
     return quality.feed_schema_check(spark, all_feeds(spark, source_dir))
 
 
 def duplicate_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of equal records on two or more distinct lines of one export file."""
     return quality.duplicate_records(all_feeds(spark, source_dir))
 
 
 def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export files delivered more than once (a line number repeated within the file)."""
     return quality.redelivered_files(all_feeds(spark, source_dir))
 
 
 def copy_column_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each _copy twin column differs from its original, with and without case."""
     return quality.copy_column_drift(all_feeds(spark, source_dir, (ft.LOCATION, ft.PRODUCT_DETAIL)))
 
 
@@ -541,12 +584,14 @@ def refresh_remap_rules_twice(spark: SparkSession, source_dir: str, env: str = D
 
 
 def customer_fuzzy_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per customer spelling: its entity key, the entity's main name and sizes."""
     from sparkfeeds.plans import models
 
     return models.customer_fuzzy_matching(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def forecast_error_by_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy of each batch's forecast by lag (months from batch to forecast month)."""
     from sparkfeeds.plans import models
 
     return models.forecast_error_by_lag(
@@ -555,6 +600,7 @@ def forecast_error_by_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demand_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A trend model of monthly demand per SKU and country beside the planners' forecast."""
     from sparkfeeds.plans import models
 
     return models.demand_forecast_model(
@@ -563,6 +609,7 @@ def demand_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sku_demand_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """K-means demand segments of SKU-country pairs on standardised profile features."""
     from sparkfeeds.plans import models
 
     return models.sku_demand_segmentation(
@@ -613,14 +660,17 @@ def reset_table(spark: SparkSession, source_dir: str, env: str = "reset") -> Dat
 
 
 def forecast_remapped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current forecast with the remapping rules applied to (country, product, SKU)."""
     return remap.forecast_remapped(_forecast(spark, source_dir), _feed(spark, source_dir, ft.REMAP))
 
 
 def open_order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order-book position: when it was first and last on the book, and how it moved."""
     return orders.open_order_lifecycle(_feed(spark, source_dir, ft.OPEN_ORDERS))
 
 
 def master_coverage_by_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each order export's records and units whose SKU-country pair the master knows."""
     return master.master_coverage_by_export(
         _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.SKU_MASTER)
     )
