@@ -33,53 +33,36 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` holds undirected links between non-NULL node values. Returns (node,
-    component, component_size). Labels spread by min-label propagation with one hop of
-    label shortcutting per round, so the number of rounds grows with the component
-    diameter, not with the number of nodes.
+    component, component_size). Each round every node takes the smallest label among its
+    own and its neighbours', then the label its label had before, so long chains shorten
+    fast. Rounds go on until no label changes, whatever their number.
     """
     links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    both_ways = materialize(
-        links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-    labels = materialize(nodes.withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        from_neighbours = (
-            both_ways.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("neighbour_label"))
-            .withColumnRenamed("a", "node")
+    both_ways = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = materialize(both_ways.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")))
+    while True:
+        heard = both_ways.join(labels, both_ways["b"] == labels["node"]).select(
+            F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("own")
         )
-        proposed = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least("label", F.coalesce("neighbour_label", "label")).alias("label")
+        lowest = (
+            heard.unionByName(labels.select("node", "label", F.col("label").alias("own")))
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("own").alias("own"))
         )
-        # Shortcut: adopt the label of your label, which halves long chains each round.
-        shortcut = (
-            proposed.alias("p")
-            .join(proposed.alias("q"), F.col("p.label") == F.col("q.node"), "left")
-            .select(
-                F.col("p.node").alias("node"),
-                F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label"),
+        before = labels.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
+        updated = materialize(
+            lowest.join(before, lowest["label"] == before["hop"], "left").select(
+                "node", F.least("label", "hop_label").alias("label"), "own"
             )
         )
-        updated = materialize(shortcut)
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        labels = updated.select("node", "label")
+        if updated.where("label != own").isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
@@ -117,8 +100,8 @@ def resolve_chains(steps: DataFrame, nodes: DataFrame) -> DataFrame:
             jump.join(nxt, jump["to"] == nxt["mid"], "left").select(
                 "node",
                 F.coalesce("to2", "to").alias("to"),
-                # Walks in a cycle keep doubling; cap the count instead of overflowing.
-                F.least(F.col("hops") + F.coalesce("hops2", F.lit(0)), F.lit(1 << 40)).alias("hops"),
+                # Only walks in a cycle go further than there are nodes; their hops end as NULL.
+                F.when(F.col("hops") <= total, F.col("hops") + F.coalesce("hops2", F.lit(0))).alias("hops"),
             )
         )
     stuck = jump.join(movers, jump["to"] == movers["mover"], "left_semi").select("node").withColumn("stuck", F.lit(True))
