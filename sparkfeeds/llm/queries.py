@@ -7,10 +7,23 @@ operators themselves return them in full.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfeeds.llm import compression_toxicity, quality_ranking, quality_rules, simhash_groups
+from sparkfeeds.llm import (
+    chat_windows,
+    compression_toxicity,
+    piece_encoding,
+    quality_ranking,
+    quality_rules,
+    secret_scan,
+    simhash_groups,
+)
+
+#: The SentencePiece model in the folder that TOKENIZER_DIR names.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -58,3 +71,23 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def conversation_windows(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted into training windows, read back: counts and digests."""
+    return chat_windows.read_back(chat_windows.format_conversations(conversations))
+
+
+def piece_encoder(folder: str | None = None) -> piece_encoding.PieceEncoder:
+    """The encoder of the model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return piece_encoding.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again."""
+    return piece_encoding.encoding_digests(_table(spark, source_dir, "documents"), piece_encoder())
+
+
+def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind and all spans."""
+    return secret_scan.find_secrets(_table(spark, source_dir, "documents"))
