@@ -20,6 +20,7 @@ from sparkfeeds.llm import (
     quality_rules,
     secret_scan,
     simhash_groups,
+    source_mixing,
 )
 
 #: The SentencePiece model in the folder that TOKENIZER_DIR names.
@@ -91,3 +92,10 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind and all spans."""
     return secret_scan.find_secrets(_table(spark, source_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document the mix takes, with its source's size and target."""
+    return source_mixing.mixing_plan(_table(spark, source_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
