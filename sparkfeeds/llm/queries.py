@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparkfeeds.llm import (
     chat_windows,
     compression_toxicity,
+    personal_data,
     piece_encoding,
     quality_ranking,
     quality_rules,
@@ -99,3 +100,15 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_mixing.mixing_plan(_table(spark, source_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts of strict matches by kind and all spans."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_spans(docs, personal_data.fit(docs))
+    return found.select(
+        "doc_id",
+        *(F.size(f"pii_base.{k}").cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS),
+        F.sha2(personal_data.listed("pii_base"), 256).alias("base_sha256"),
+        personal_data.listed("pii_spans").alias("spans"),
+    )
