@@ -22,6 +22,7 @@ from sparkfeeds.llm import (
     secret_scan,
     simhash_groups,
     source_mixing,
+    vector_search,
 )
 
 #: The SentencePiece model in the folder that TOKENIZER_DIR names.
@@ -112,3 +113,10 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(personal_data.listed("pii_base"), 256).alias("base_sha256"),
         personal_data.listed("pii_spans").alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector (by id), among all vectors."""
+    vectors = vector_search.usable(_table(spark, source_dir, "embeddings"))
+    found = vector_search.nearest(vectors, vectors.where("id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
