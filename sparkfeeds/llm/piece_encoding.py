@@ -209,13 +209,14 @@ def encode_documents(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:
     )
 
 
-def encoding_digests(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256, n_bytes_covered) of every whole text.
+def encoding_digests(docs: DataFrame, encoder: PieceEncoder, with_ids: bool = False) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256, n_bytes_covered) of every whole text, and its ids if asked for.
 
     Fingerprints of what ``encode_documents`` returns and of the text decoded from it, for
     comparing corpora without moving token ids: ids as little-endian 32-bit numbers, the
     decoded text as UTF-8. n_bytes_covered is where the last piece ends.
     """
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_bytes_covered", *(["ids"] if with_ids else [])]
 
     def run(batches):
         for batch in batches:
@@ -229,13 +230,13 @@ def encoding_digests(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:
                             hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
                             hashlib.sha256(encoder.decode(ids).encode()).hexdigest(),
                             int(ends.max(initial=0)),
+                            *([np.array(ids, np.int32)] if with_ids else []),
                         )
                     )
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c) for c in zip(*rows))],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_bytes_covered"],
-                )
+                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c) for c in zip(*rows))], names)
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string, n_bytes_covered bigint"
+        run,
+        "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string, n_bytes_covered bigint"
+        + (", ids array<int>" if with_ids else ""),
     )

@@ -50,10 +50,15 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def learnt_ranking(docs: DataFrame, labels: DataFrame) -> quality_ranking.Ranking:
+    """The quality ranking, learnt without a held-out third of the documents."""
+    return quality_ranking.fit(docs, labels.where(_fold(3) != 1))
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality of every document by preference ranking; a third is held out from learning."""
     docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
-    ranking = quality_ranking.fit(docs, labels.where(_fold(3) != 1))
+    ranking = learnt_ranking(docs, labels)
     return quality_ranking.with_quality(docs.select("doc_id", "text"), ranking).select(
         "doc_id",
         (_fold(3) == 1).alias("held_out"),
