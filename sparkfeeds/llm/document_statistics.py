@@ -78,8 +78,8 @@ def count_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     filled = np.diff(offsets) > 0
     line_starts = np.union1d(offsets[:-1][filled], feeds + 1)
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.minimum(np.append(line_starts[1:], len(data)), len(data))
-    line_ends = line_ends - (data[line_ends - 1] == 0x0A) if len(line_ends) else line_ends
+    line_ends = np.append(line_starts[1:], len(data))[: len(line_starts)]
+    line_ends = line_ends - (data[line_ends - 1] == 0x0A)
     row_of_line = np.searchsorted(offsets, line_starts, "right") - 1
     with_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends, row_of_line = line_starts[with_word], line_ends[with_word], row_of_line[with_word]
