@@ -2,7 +2,7 @@
 
 Every job reads the Parquet feed tables it needs from ``source_dir`` and returns a lazy
 DataFrame with its result; jobs that publish tables write them first and return the
-published table. Tables go to the ``demand_planning_<env>`` database of the session's
+published table. Tables go to the ``planning_<env>`` database of the session's
 catalog (``dev`` unless the job takes another environment).
 
 An analytics job has the name of the DataFrame function in ``sparkfeeds.plans`` that does

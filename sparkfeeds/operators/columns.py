@@ -7,6 +7,7 @@ they are always quoted before Spark parses them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
@@ -26,11 +27,20 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def snake_case(header: str) -> str:
+    """A header in lower case with one underscore for whatever separates its words."""
+    return re.sub(r"[^0-9a-z]+", "_", header.lower()).strip("_")
+
+
 def resolve_header(columns: Sequence[str], header: str) -> str:
-    """The feed column matching ``header``: exact match first, then ignoring case."""
+    """The feed column matching ``header``: exact match first, then ignoring case, then in snake case.
+
+    So ``ordered_quantity_sales_uom`` also finds ``Ordered Quantity (Sales UoM)``.
+    """
     if header in columns:
         return header
     matches = [c for c in columns if c.lower() == header.lower()]
+    matches = matches or [c for c in columns if snake_case(c) == snake_case(header)]
     if not matches:
         raise MissingHeaderError(f"header {header!r} is absent; the feed has {list(columns)}")
     return matches[0]

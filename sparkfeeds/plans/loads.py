@@ -1,4 +1,4 @@
-"""Full refreshes of the demand-planning tables from their feeds.
+"""Full refreshes of the planning tables from their feeds.
 
 ``project_feed`` turns a raw feed (all-text columns, from a CSV export or a landed
 Parquet table) into the target table's business columns with one ``select``: no
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,14 @@ from sparkfeeds.functions import cleaning
 from sparkfeeds.operators.columns import drop_unnamed, load_time, quoted, resolve_headers
 from sparkfeeds.operators.tables import WriteResult, conform_to_table, overwrite_table
 
-DEFAULT_SCHEMA = "demand_planning"
+DEFAULT_SCHEMA = "planning"
 
 
-def database_for(env: str, schema_name: str = DEFAULT_SCHEMA) -> str:
-    """The database holding one environment's tables, e.g. ``demand_planning_dev``."""
+def database_for(env: str, schema_name: str = DEFAULT_SCHEMA, catalog: str | None = None) -> str:
+    """The database holding one environment's tables, e.g. ``planning_dev``, in a catalog if one is named."""
     if not env:
         raise ValueError("an environment name is required")
-    return f"{schema_name}_{env}"
+    return f"{catalog}.{schema_name}_{env}" if catalog else f"{schema_name}_{env}"
 
 
 def _rule_expr(
@@ -97,41 +98,6 @@ def load_feed(
     return overwrite_table(body, name, schemas.TABLE_SCHEMAS[spec.table], allow_empty=allow_empty)
 
 
-def load_uom_conversion(raw: DataFrame, database: str, loaded_at=None) -> WriteResult:
-    """Unit-conversion dimension: names and units trimmed, factor as DECIMAL(15,4)."""
-    return load_feed(raw, feeds.UOM, database, loaded_at)
-
-
-def load_products(raw: DataFrame, database: str, loaded_at=None) -> WriteResult:
-    """Product dimension from the product detail feed."""
-    return load_feed(raw, feeds.PRODUCT_DETAIL, database, loaded_at)
-
-
-def load_country(raw: DataFrame, database: str, loaded_at=None) -> WriteResult:
-    """Country dimension from the location feed."""
-    return load_feed(raw, feeds.LOCATION, database, loaded_at)
-
-
-def load_remap_rules(raw: DataFrame, database: str, loaded_at=None) -> WriteResult:
-    """Remapping rules, stored without being applied."""
-    return load_feed(raw, feeds.REMAP, database, loaded_at)
-
-
-def load_master_product(raw: DataFrame, database: str, loaded_at=None) -> WriteResult:
-    """SKU-by-country master from the product master feed."""
-    return load_feed(raw, feeds.SKU_MASTER, database, loaded_at)
-
-
-def load_future_actuals(raw: DataFrame, database: str, loaded_at=None) -> WriteResult:
-    """Open-order staging table: trimmed order lines with quantity as BIGINT."""
-    return load_feed(raw, feeds.OPEN_ORDERS, database, loaded_at)
-
-
-def load_forecast(raw: DataFrame, database: str, loaded_at=None) -> WriteResult:
-    """Forecast staging table, typed by name from the upper-case headers."""
-    return load_feed(raw, feeds.FORECAST, database, loaded_at)
-
-
 def refresh_all(
     spark: SparkSession,
     feed_frames: Mapping[str, DataFrame | Callable[[], DataFrame]],
@@ -139,30 +105,35 @@ def refresh_all(
     loaded_at: datetime | str | None = None,
     with_forecast: bool = False,
     schema_name: str = DEFAULT_SCHEMA,
+    catalog: str | None = None,
 ) -> DataFrame:
-    """Refresh the reference tables of one environment in fixed order.
+    """Refresh the tables of one environment in fixed order.
 
     ``feed_frames`` maps feed names (``uom_feed``, ``product_detail_feed``, ...) to raw
-    frames, or to callables that read them lazily, so a missing file fails at its
-    own step. Returns one row per table written: table_name, rows_written.
+    frames, or to callables that open them. All inputs are opened before the first table is
+    written, so a missing file leaves every table as it was; a missing header stops the run
+    at its own load. Returns one row per table written: table_name, rows_written.
     """
-    database = database_for(env, schema_name)
+    database = database_for(env, schema_name, catalog)
     specs = feeds.REFRESH_ORDER + ((feeds.FORECAST,) if with_forecast else ())
+    sources = [feed_frames[spec.name] for spec in specs]
+    opened = [source() if callable(source) else source for source in sources]
     written: list[tuple[str, int]] = []
-    for spec in specs:
-        source = feed_frames[spec.name]
-        raw = source() if callable(source) else source
+    for spec, raw in zip(specs, opened):
         result = load_feed(raw, spec, database, loaded_at)
         written.append((spec.table, result.rows))
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
-def feeds_from_config(spark: SparkSession, config: Mapping[str, str], env: str) -> dict[str, Callable[[], DataFrame]]:
+def feeds_from_config(spark: SparkSession, config: Mapping, env: str) -> dict[str, Callable[[], DataFrame]]:
     """Resolve export file locations from a configuration and read them as CSV feeds.
 
     ``config`` holds ``root`` (a URI that may contain ``{env}``; ``prd`` is spelled
     ``prod`` there, as the export directories are), ``directory`` and the file keys of
-    ``sparkfeeds.feeds``. Every key is checked before anything is read.
+    ``sparkfeeds.feeds``. Every key is checked before anything is read. ``options`` may map
+    a file key to reader options of that file: ``sep`` (a tab, say), ``encoding``, and
+    ``multiline``, which can be off where no field holds a line break, so that one large
+    file is read by many tasks.
     """
     from sparkfeeds.sources.csv_feed import read_feed
 
@@ -178,7 +149,8 @@ def feeds_from_config(spark: SparkSession, config: Mapping[str, str], env: str)
     resolved = {}
     for spec in feeds.ALL_FEEDS:
         path = f"{root}/{directory}/{config[spec.file_key]}"
-        resolved[spec.name] = (lambda p=path, s=spec: read_feed(spark, p, sep=s.separator))
+        options = {"sep": spec.separator, **config.get("options", {}).get(spec.file_key, {})}
+        resolved[spec.name] = partial(read_feed, spark, path, **options)
     return resolved
 
 

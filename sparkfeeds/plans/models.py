@@ -88,10 +88,29 @@ def customer_fuzzy_matching(orders: DataFrame) -> DataFrame:
     )
 
 
+def _export_month(file: str) -> Column:
+    digits = F.regexp_extract(file, r"([0-9]{6})[0-9]{2}", 1)
+    return F.concat(F.substring(digits, 1, 4), F.lit("-"), F.substring(digits, 5, 2))
+
+
+def newest_month(orders: DataFrame) -> Column:
+    """The month (yyyy-MM) of the newest order export."""
+    return orders.select(F.max(_export_month("source_file"))).scalar()
+
+
+def oldest_month(orders: DataFrame) -> Column:
+    """The month (yyyy-MM) of the oldest order export."""
+    return orders.select(F.min(_export_month("source_file"))).scalar()
+
+
 def monthly_demand(orders: DataFrame, location: DataFrame) -> DataFrame:
-    """Per (month, SKU, country name): the peak open quantity over the weekly exports."""
+    """Per (month, SKU, country name): the peak open quantity over the weekly exports.
+
+    Only months before that of the newest export: the order book of later ones still fills.
+    """
     per_export = (
-        order_records(orders)
+        order_records(orders, fields=("ship_month", "partnumber", "country", "quantity"))
+        .where(F.col("ship_month") < newest_month(orders))
         .where(F.col("ship_month").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$") & F.col("partnumber").isNotNull())
         .groupBy("source_file", "ship_month", "partnumber", "country")
         .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("quantity"))
@@ -110,7 +129,11 @@ def _month_index(month_text: Column) -> Column:
 
 
 def forecast_error_by_lag(forecast: DataFrame, orders: DataFrame, location: DataFrame) -> DataFrame:
-    """Accuracy of each batch's forecast by lag (months from batch to forecast month)."""
+    """Accuracy of each batch's forecast by lag (months from batch to forecast month).
+
+    Counts every forecast for a finished month that the order exports cover; where nothing
+    was ordered, the demand is 0.
+    """
     rows = forecast_rows(forecast).where(F.col("sdate").isNotNull())
     batch_month = F.regexp_extract("source_file", r"([0-9]{6})", 1)
     per_batch = (
@@ -122,7 +145,12 @@ def forecast_error_by_lag(forecast: DataFrame, orders: DataFrame, location: Data
         .withColumn("lag", (_month_index(F.col("month")) - _month_index(F.col("batch"))).cast("int"))
     )
     demand = monthly_demand(orders, location)
-    paired = per_batch.join(demand, ["month", "sku", "country_name"])
+    finished = per_batch.where(F.col("month").between(oldest_month(orders), newest_month(orders)))
+    paired = (
+        finished.where(F.col("month") < newest_month(orders))
+        .join(demand, ["month", "sku", "country_name"], "left")
+        .withColumn("demand", F.coalesce("demand", F.lit(0.0)))
+    )
     return (
         paired.groupBy("lag")
         .agg(
@@ -146,7 +174,18 @@ def forecast_error_by_lag(forecast: DataFrame, orders: DataFrame, location: Data
 
 def demand_forecast_model(forecast: DataFrame, orders: DataFrame, location: DataFrame) -> DataFrame:
     """A trend model of monthly demand per SKU and country beside the planners' forecast."""
-    demand = monthly_demand(orders, location).withColumn("t", _month_index(F.col("month")))
+    ordered = monthly_demand(orders, location).withColumn("t", _month_index(F.col("month")))
+    # Months without orders between a pair's first and the last finished month count as 0.
+    pair = ["sku", "country_name"]
+    months = (
+        ordered.groupBy(*pair)
+        .agg(F.min("t").alias("first_t"))
+        .withColumn("t", F.explode(F.sequence("first_t", _month_index(newest_month(orders)) - 1)))
+        .drop("first_t")
+    )
+    demand = months.join(ordered.drop("month"), [*pair, "t"], "left").withColumn(
+        "demand", F.coalesce("demand", F.lit(0.0))
+    )
     fitted = demand.groupBy("sku", "country_name").agg(
         F.regr_slope("demand", "t").alias("slope"),
         F.regr_intercept("demand", "t").alias("intercept"),

@@ -36,7 +36,7 @@ def _zero_if_null(c: str) -> Column:
 def open_orders_by_month_country(orders: DataFrame) -> DataFrame:
     """Units on open order per export, ship month and ship-to country."""
     return (
-        order_records(orders)
+        order_records(orders, fields=("ship_month", "country", "quantity"))
         .groupBy("source_file", "ship_month", "country")
         .agg(F.sum("quantity").alias("total_quantity"), F.count(F.lit(1)).alias("lines"))
     )
@@ -59,7 +59,7 @@ def approx_quantity_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataF
     """Approximate median, 90th and 99th percentile of ordered quantity per export."""
     q = F.percentile_approx("quantity", [0.5, 0.9, 0.99], accuracy)
     return (
-        order_records(orders)
+        order_records(orders, fields=("quantity",))
         .where(F.col("quantity").isNotNull())
         .groupBy("source_file")
         .agg(q.alias("q"))
@@ -378,7 +378,7 @@ def orders_by_therapeutic_area(orders: DataFrame, detail: DataFrame) -> DataFram
 
 def unknown_order_countries(orders: DataFrame, location: DataFrame) -> DataFrame:
     """Ship-to country codes on open orders that the location dimension lacks (NULL included)."""
-    per_country = order_records(orders).groupBy("country").agg(F.count(F.lit(1)).alias("records"))
+    per_country = order_records(orders, fields=("country",)).groupBy("country").agg(F.count(F.lit(1)).alias("records"))
     known = location.select(F.upper(clean("ml_country_code")).alias("code")).where(F.col("code").isNotNull()).distinct()
     return per_country.join(known, per_country.country == known.code, "left_anti")
 
@@ -724,7 +724,7 @@ def open_order_lifecycle(orders: DataFrame) -> DataFrame:
     position orders its exports (at most one row per export), marking revisions where the
     quantity differs from the position's previous appearance.
     """
-    book = order_records(orders).groupBy("source_file", *BOOK_KEY).agg(F.sum("quantity").alias("quantity"))
+    book = order_records(orders, fields=(*BOOK_KEY, "quantity")).groupBy("source_file", *BOOK_KEY).agg(F.sum("quantity").alias("quantity"))
     newest = orders.select(F.max("source_file")).scalar()
     by_position = Window.partitionBy(*BOOK_KEY).orderBy("source_file")
     marked = book.withColumn(

@@ -40,8 +40,10 @@ def order_fields(feed: DataFrame) -> DataFrame:
     )
 
 
-def order_records(feed: DataFrame, latest_only: bool = False) -> DataFrame:
-    """Open-order records: one per (source_file, line_no), cleaned.
+def order_records(feed: DataFrame, latest_only: bool = False, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Open-order records: one per (source_file, line_no), cleaned, with the given fields or all.
+
+    Name the fields wherever few are needed: a shuffle carries all that are there.
 
     Rows sharing a file and line are exact copies (a re-delivered file), so a
     ``distinct`` over the cleaned fields keeps one of each. Unlike a keyed
@@ -51,7 +53,8 @@ def order_records(feed: DataFrame, latest_only: bool = False) -> DataFrame:
     first, so the filter reaches the scan and only that export is shuffled.
     """
     rows = latest_export(feed) if latest_only else feed
-    return order_fields(rows).distinct()
+    records = order_fields(rows)
+    return (records.select("source_file", "line_no", *fields) if fields else records).distinct()
 
 
 def location_by_code(location: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def orders_remapped(orders: DataFrame, remap: DataFrame, location: DataFrame) ->
 
     One step only; a rule matches when its source triple equals the line's triple.
     """
-    records = order_records(orders).select("source_file", "line_no", "country", "product", "partnumber")
+    records = order_records(orders, fields=("country", "product", "partnumber"))
     places = location_by_code(location).select("code", "country_name")
     located = records.join(places, records.country == places.code, "left")
     active = effective_rules(remap)

@@ -7,9 +7,10 @@ checkpoint this gives exactly-once results: if the job stops after writing a bat
 before committing it, the restarted query replays the same batch id with the same
 files and overwrites the same folder.
 
-Re-delivered files are recognised by ``source_file``: a file whose name already appears
-in an earlier committed batch's output is skipped. That state is the output itself, so
-it stays as small as the number of files, however many rows they hold.
+An export may arrive in several part files over several batches, and may be delivered
+again. So repeats are recognised by (source_file, line_no): a line that an earlier batch
+has handled is skipped, a late part of a known file is not. What was handled is kept
+partitioned by ``source_file``, so a batch reads only the partitions of its own files.
 """
 
 from __future__ import annotations
@@ -43,8 +44,10 @@ def read_batches(spark: SparkSession, output_dir: str, before: int | None = None
     """Rows written by committed batches (optionally only those before a batch id)."""
     try:
         written = spark.read.parquet(output_dir)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # nothing has been written yet
     if BATCH_COLUMN not in written.columns:
         return None
     if before is not None:
@@ -52,25 +55,22 @@ def read_batches(spark: SparkSession, output_dir: str, before: int | None = None
     return written
 
 
-def processed_files(spark: SparkSession, output_dir: str, before: int) -> DataFrame | None:
-    """Names of the export files already handled by batches before ``before``."""
-    written = read_batches(spark, output_dir, before)
-    if written is None:
-        return None
-    return written.select("source_file").distinct()
-
-
-def skip_processed(batch: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
-    """Drop rows of files that an earlier batch already handled (re-deliveries)."""
-    done = processed_files(batch.sparkSession, output_dir, batch_id)
-    if done is None:
+def skip_processed(batch: DataFrame, handled_dir: str, batch_id: int) -> DataFrame:
+    """Drop the lines that batches before ``batch_id`` have handled, as ``handled_dir`` records them."""
+    handled = read_batches(batch.sparkSession, handled_dir, batch_id)
+    if handled is None:
         return batch
-    return batch.join(done, "source_file", "left_anti")
+    files = [row.source_file for row in batch.select("source_file").distinct().collect()]
+    known = handled.where(F.col("source_file").isin(files)).select("source_file", "line_no")
+    return batch.join(known, ["source_file", "line_no"], "left_anti")
 
 
-def write_batch(result: DataFrame, output_dir: str, batch_id: int) -> None:
+def write_batch(result: DataFrame, output_dir: str, batch_id: int, by_file: bool = False) -> None:
     """Write one batch's result to its own folder, replacing a partial earlier attempt."""
-    result.write.mode("overwrite").parquet(f"{output_dir}/{BATCH_COLUMN}={batch_id}")
+    writer = result.write.mode("overwrite")
+    if by_file:
+        writer = writer.partitionBy("source_file")
+    writer.parquet(f"{output_dir}/{BATCH_COLUMN}={batch_id}")
 
 
 def read_output(spark: SparkSession, output_dir: str) -> DataFrame | None:

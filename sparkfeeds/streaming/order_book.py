@@ -1,15 +1,16 @@
 """Streaming jobs over arriving open-order exports.
 
 ``start_order_book_totals`` keeps units on open order per export, ship month and
-country up to date: each arriving export is aggregated once, in the batch that brings
-it. ``start_order_history`` appends each arriving export's cleaned lines to a history
-table exactly once. Both skip re-delivered files and survive restarts (see
+country up to date: each batch adds the units of the lines it brings, and reading the
+result sums them. ``start_order_history`` appends each arriving line, cleaned, to a history
+table exactly once. Both skip re-delivered lines and survive restarts (see
 ``sparkfeeds.streaming.common``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,11 +50,17 @@ def start_order_book_totals(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming order-book totals job; results accumulate in ``output_dir``."""
+    """Start the streaming order-book totals job; results accumulate in ``output_dir``.
+
+    The lines counted so far are recorded beside it, in ``<output_dir>_lines``.
+    """
+    lines_dir = f"{output_dir.rstrip('/')}_lines"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = skip_processed(batch, output_dir, batch_id)
+        fresh = skip_processed(batch, lines_dir, batch_id).persist()
+        write_batch(fresh.select("source_file", "line_no").distinct(), lines_dir, batch_id, by_file=True)
         write_batch(open_orders_by_month_country(fresh), output_dir, batch_id)
+        fresh.unpersist()
 
     stream = file_stream(spark, landing_dir, schema, file_format, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
@@ -75,7 +82,7 @@ def start_order_history(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = skip_processed(batch, history_dir, batch_id)
-        write_batch(order_history_rows(fresh), history_dir, batch_id)
+        write_batch(order_history_rows(fresh), history_dir, batch_id, by_file=True)
 
     stream = file_stream(spark, landing_dir, schema, file_format, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
@@ -85,4 +92,11 @@ def start_order_history(
 
 def read_results(spark: SparkSession, output_dir: str) -> DataFrame | None:
     """The rows a streaming order job has produced so far."""
-    return read_output(spark, output_dir)
+    written = read_output(spark, output_dir)
+    if written is None:
+        return None
+    if "total_quantity" not in written.columns:
+        return written.select(*HISTORY_COLUMNS)
+    return written.groupBy("source_file", "ship_month", "country").agg(
+        F.sum("total_quantity").alias("total_quantity"), F.sum("lines").alias("lines")
+    )

@@ -9,13 +9,15 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from sparkfeeds import feeds
 from sparkfeeds.plans import loads
 from sparkfeeds.schemas import FORECAST_MEASURES
+from sparkfeeds.sources import csv_feed
 
 CONFIG = {
-    "directory": "demand_planning_{env}",
+    "directory": "planning_{env}",
     "uom_file": "uom_csv.csv",
     "product_detail_file": "product_detail_csv.csv",
     "location_file": "location_csv.csv",
@@ -77,7 +79,7 @@ def _write_exports(root: str, env_dir: str, leave_out: tuple[str, ...] = ()) ->
 
 
 def test_refresh_from_csv_for_prd(spark, scratch):
-    _write_exports(os.path.join(scratch, "raw-prd"), "demand_planning_prod")
+    _write_exports(os.path.join(scratch, "raw-prd"), "planning_prod")
     config = dict(CONFIG, root=os.path.join(scratch, "raw-{env}"))
     result = loads.refresh_all(spark, loads.feeds_from_config(spark, config, "prd"), "prd", with_forecast=True)
     written = {r.table_name: r.rows_written for r in result.collect()}
@@ -90,22 +92,22 @@ def test_refresh_from_csv_for_prd(spark, scratch):
         "scv_stage_future_actuals": 3,
         "scv_demantra_staging_data": 1,
     }
-    uom = spark.table("demand_planning_prd.scv_dim_prod_uom_conversion").orderBy("product_name").collect()
+    uom = spark.table("planning_prd.scv_dim_prod_uom_conversion").orderBy("product_name").collect()
     assert [(r.product_name, r.uom_src, r.uom_target, str(r.conv_factor), r.note) for r in uom] == [
         ("Drug A", "ea", "ea", "1.2346", "note, with comma"),
         ("Drug B", "ea", "ea", "None", None),
     ]
-    country = spark.table("demand_planning_prd.scv_dim_country").orderBy("ml_cluster").collect()
+    country = spark.table("planning_prd.scv_dim_country").orderBy("ml_cluster").collect()
     assert [(r.ml_country_code_copy, r.ml_country_copy) for r in country] == [("DE", "Germany"), (None, "Namibia")]
-    orders = spark.table("demand_planning_prd.scv_stage_future_actuals").orderBy("duedate").collect()
+    orders = spark.table("planning_prd.scv_stage_future_actuals").orderBy("duedate").collect()
     assert [(r.duedate, r.country, r.customer_name, r.futureactuals) for r in orders] == [
         ("2026-03", "de", "Clinic One", 12),
         ("2026-04", "DE", "????????", None),
         ("2026-05", None, None, None),
     ]
-    master = spark.table("demand_planning_prd.scv_fact_master_product").first()
+    master = spark.table("planning_prd.scv_fact_master_product").first()
     assert master.sku == "0100" and master.sku_detail == "10 mg, box"
-    forecast = spark.table("demand_planning_prd.scv_demantra_staging_data").first()
+    forecast = spark.table("planning_prd.scv_demantra_staging_data").first()
     assert str(forecast.sdate) == "2026-01-01 00:00:00" and forecast.level5 is None and forecast.level6 == "Retail"
     assert forecast.gil_total_dem_fcst == 1.5 and forecast.last_update_date is None and forecast.batch_id == 7.0
 
@@ -120,10 +122,22 @@ def test_configuration_errors(spark, scratch):
         loads.feeds_from_config(spark, broken, "dev")
 
 
-def test_missing_file_stops_the_refresh_at_its_step(spark, scratch):
-    _write_exports(os.path.join(scratch, "raw-dev"), "demand_planning_dev", leave_out=("product_csv.csv",))
+def test_missing_file_leaves_all_tables_as_they_were(spark, scratch):
+    _write_exports(os.path.join(scratch, "raw-dev"), "planning_dev", leave_out=("future_orders_csv.csv",))
     config = dict(CONFIG, root=os.path.join(scratch, "raw-{env}"))
-    with pytest.raises(Exception):
+    with pytest.raises(AnalysisException):
         loads.refresh_all(spark, loads.feeds_from_config(spark, config, "dev"), "csvdev")
-    assert spark.table("demand_planning_csvdev.scv_stage_dp_preprocess").count() == 1
-    assert not spark.catalog.tableExists("demand_planning_csvdev.scv_fact_master_product")
+    assert not spark.catalog.tableExists("planning_csvdev.scv_dim_prod_uom_conversion")
+
+
+def test_order_export_with_its_original_headers(spark, scratch):
+    # A tab-separated order line made up for the test, under the headers of the ordering system.
+    path = os.path.join(scratch, "orders.csv")
+    with open(path, "w", encoding="latin-1") as file:
+        file.write(
+            "Line Schedule Ship Date\tProduct Name\tProduct Number\tShip To Location Country\tSales UoM Code\t"
+            "Standard UoM Code\tCustomer Name\tOrdered Quantity (Sales UoM)\n2026-03\tDrug\t0100\tDE\tpk\tea\tClinic\t12.0\n"
+        )
+    raw = csv_feed.read_feed(spark, path, sep="\t", multiline=False)
+    row = loads.project_feed(raw, feeds.OPEN_ORDERS).first()
+    assert (row.duedate, row.partnumber, row.sales_uom_code, row.futureactuals) == ("2026-03", "0100", "pk", 12)

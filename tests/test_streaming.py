@@ -98,3 +98,23 @@ def test_forecast_current_keeps_latest_updates_whatever_the_arrival(spark, scrat
     assert rows_of(current) == rows_of(expected)
     assert [r.gil_total_dem_fcst for r in current.where("level1 = '1'").collect()] == [12.0]
     assert forecast_current.read_quarantine(spark, quarantine).count() == 1
+
+
+def test_parts_of_one_export_may_arrive_in_several_batches(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    schema = spark.createDataFrame([], ORDER_SCHEMA).schema
+    lines = [_order("x_20250107.csv", n, "2025-02", str(n % 3), "DE", str(n)) for n in range(30)]
+    starts = {"totals": order_book.start_order_book_totals, "history": order_book.start_order_history}
+    # Three part files of one export, read one at a time; then a restart and a second delivery.
+    for part in (lines[:10], lines[10:20], lines[20:]):
+        spark.createDataFrame(part, ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):
+        for name, start in starts.items():
+            out = os.path.join(scratch, name)
+            _run(start(spark, landing, out, f"{out}-checkpoint", schema, max_files_per_trigger=1))
+        spark.createDataFrame(lines, ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    everything = spark.createDataFrame(lines, ORDER_SCHEMA)
+    totals = order_book.read_results(spark, os.path.join(scratch, "totals"))
+    assert rows_of(totals) == rows_of(order_plans.open_orders_by_month_country(everything))
+    history = order_book.read_results(spark, os.path.join(scratch, "history"))
+    assert rows_of(history) == rows_of(order_book.order_history_rows(everything))

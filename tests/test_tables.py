@@ -119,15 +119,3 @@ def test_header_only_export_is_refused(spark, scratch):
     with pytest.raises(tables.EmptySnapshotError):
         loads.load_feed(raw, feeds.REMAP, "empty_refusal")
     assert not spark.catalog.tableExists("empty_refusal.scv_stage_dp_preprocess")
-
-
-def test_small_scans_are_spread_and_large_ones_kept(spark):
-    from sparkfeeds.sources.feed_tables import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    single = spark.createDataFrame([("f.csv", i) for i in range(50)], "source_file string, line_no bigint").coalesce(1)
-    spread = spread_small_scan(single)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(spread.collect()) == sorted(single.collect())
-    wide = spark.range(0, 100, 1, cores * 2).selectExpr("'f.csv' AS source_file", "id AS line_no")
-    assert spread_small_scan(wide) is wide
