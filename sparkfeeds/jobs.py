@@ -19,7 +19,7 @@ from sparkfeeds import feeds, schemas
 from sparkfeeds.functions import cleaning, sql_text
 from sparkfeeds.operators import columns as ops
 from sparkfeeds.operators import tables as table_ops
-from sparkfeeds.plans import forecast, loads, master, orders, quality, remap
+from sparkfeeds.plans import demand_plan, forecast, late_orders, loads, master, orders, quality, remap
 from sparkfeeds.sources import csv_feed
 from sparkfeeds.sources import feed_tables as ft
 
@@ -674,3 +674,61 @@ def master_coverage_by_export(spark: SparkSession, source_dir: str) -> DataFrame
     return master.master_coverage_by_export(
         _feed(spark, source_dir, ft.OPEN_ORDERS), _feed(spark, source_dir, ft.SKU_MASTER)
     )
+
+
+# Demand plan ----------------------------------------------------------------------------------
+
+
+PLAN_TABLE, PLAN_EXCEPTIONS_TABLE, LATE_RISK_ERROR_TABLE = "demand_plan", "demand_plan_exceptions", "late_risk_error"
+
+
+def _feeds(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    return [_feed(spark, source_dir, name) for name in names]
+
+
+def _replace(df: DataFrame, name: str) -> DataFrame:
+    """Replace a table by ``df`` in one step and return the table."""
+    table_ops.overwrite_table(df, name, df.schema, allow_empty=True)
+    return df.sparkSession.table(name)
+
+
+def forecast_month_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast lines with an unreadable date, and the month recovered for them or NULL."""
+    return demand_plan.forecast_month_recovery(_forecast(spark, source_dir))
+
+
+def demand_plan_build(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Replace the demand plan, and the table of lines it leaves out with their reasons; return the plan."""
+    names = (ft.FORECAST, ft.OPEN_ORDERS, ft.REMAP, ft.LOCATION, ft.UOM, ft.SKU_MASTER)
+    database = loads.database_for(env)
+    # Both tables are written from the same lines.
+    lines = demand_plan.plan_lines(*_feeds(spark, source_dir, *names)).persist()
+    _replace(lines.where(F.col("reason").isNotNull()), f"{database}.{PLAN_EXCEPTIONS_TABLE}")
+    plan = _replace(demand_plan.plan_totals(lines), f"{database}.{PLAN_TABLE}")
+    lines.unpersist()
+    return plan
+
+
+def phase_out_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retired SKU-country pairs that still carry orders or forecast, with their successors."""
+    names = (ft.SKU_MASTER, ft.OPEN_ORDERS, ft.FORECAST, ft.REMAP, ft.LOCATION, ft.UOM)
+    return demand_plan.phase_out_exposure(*_feeds(spark, source_dir, *names))
+
+
+def demand_overrun_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of exports in which open orders exceed the forecast in force."""
+    return demand_plan.demand_overrun_alerts(
+        *_feeds(spark, source_dir, ft.OPEN_ORDERS, ft.FORECAST, ft.LOCATION, ft.UOM)
+    )
+
+
+def remap_rule_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SKU replacements seen in customers' orders that no remapping rule covers."""
+    return remap.remap_rule_candidates(*_feeds(spark, source_dir, ft.OPEN_ORDERS, ft.LOCATION, ft.REMAP))
+
+
+def late_shipment_risk(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Score the open orders by their risk of slipping; the held-out error goes to its own table."""
+    cases = late_orders.late_cases(_feed(spark, source_dir, ft.OPEN_ORDERS))
+    _replace(late_orders.held_out_error(cases), f"{loads.database_for(env)}.{LATE_RISK_ERROR_TABLE}")
+    return late_orders.late_shipment_risk(cases)

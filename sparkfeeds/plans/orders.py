@@ -256,37 +256,35 @@ def order_book_changes(orders: DataFrame) -> DataFrame:
     ).where(F.col("change").isNotNull() & (F.col("source_file") != first_file))
 
 
-def open_orders_standard_units(orders: DataFrame, uom: DataFrame) -> DataFrame:
-    """Ordered quantities converted from sales units to standard units."""
-    records = order_records(orders).select(
-        "source_file",
-        "line_no",
-        "partnumber",
-        "quantity",
-        F.upper("product").alias("product_key"),
-        F.lower("sales_uom_code").alias("sales_unit"),
-        F.lower("standard_uom_code").alias("standard_unit"),
-    )
+def with_standard_quantity(records: DataFrame, uom: DataFrame) -> DataFrame:
+    """Order records with the factor to their standard unit and the quantity in that unit."""
     factors = uom_factors(uom)
     joined = records.join(
         factors,
-        (records.product_key == factors.product_key)
-        & (records.sales_unit == factors.uom_src)
-        & (records.standard_unit == factors.uom_target),
+        (F.upper(records["product"]) == factors.product_key)
+        & (F.lower(records["sales_uom_code"]) == factors.uom_src)
+        & (F.lower(records["standard_uom_code"]) == factors.uom_target),
         "left",
     )
-    same_unit = F.col("sales_unit").isNotNull() & (F.col("sales_unit") == F.col("standard_unit"))
-    factor = F.when(same_unit, F.lit(1).cast("decimal(15,4)")).otherwise(factors.factor).cast("decimal(15,4)")
+    same_unit = F.lower("sales_uom_code") == F.lower("standard_uom_code")
+    factor = F.when(same_unit, F.lit(1).cast("decimal(15,4)")).otherwise(F.col("factor")).cast("decimal(15,4)")
     return joined.select(
-        "source_file",
-        "line_no",
-        "partnumber",
-        "quantity",
+        *(records[c] for c in records.columns),
         factor.alias("factor"),
         (F.col("quantity").cast("decimal(20,0)") * factor).cast("decimal(38,4)").alias("standard_quantity"),
     )
 
 
+def open_orders_standard_units(orders: DataFrame, uom: DataFrame) -> DataFrame:
+    """Ordered quantities converted from sales units to standard units."""
+    records = order_records(
+        orders, fields=("partnumber", "quantity", "product", "sales_uom_code", "standard_uom_code")
+    )
+    return with_standard_quantity(records, uom).select(
+        "source_file", "line_no", "partnumber", "quantity", "factor", "standard_quantity"
+    )
+
+
 def orders_enriched(orders: DataFrame, master: DataFrame) -> DataFrame:
     """Latest-export order lines with the newest master attributes of their SKU and country."""
     records = order_records(orders, latest_only=True)

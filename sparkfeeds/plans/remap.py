@@ -134,6 +134,56 @@ def remap_families(remap: DataFrame) -> DataFrame:
     )
 
 
+def remap_rule_candidates(orders: DataFrame, location: DataFrame, remap: DataFrame) -> DataFrame:
+    """SKU replacements that customers made in their orders and no remapping rule covers.
+
+    A customer switched from one SKU of a product to another, in one country, when the other
+    first appears in a later export than the last with the former. Orders are reduced to one
+    row per customer and SKU before SKUs of the same customer, country and product are paired.
+    """
+    group = ["country_name", "product"]
+    records = order_records(orders, fields=("country", "product", "partnumber", "customer_name"))
+    used = records.groupBy("country", "product", "partnumber", "customer_name").agg(
+        F.min("source_file").alias("first"), F.max("source_file").alias("last")
+    )
+    places = location_by_code(location).select("code", "country_name")
+    spans = (
+        used.join(places, used["country"] == places["code"])
+        .where("country_name IS NOT NULL AND product IS NOT NULL AND partnumber IS NOT NULL")
+        .where(~F.col("customer_name").rlike(r"^\?+$"))
+        .groupBy(*group, "customer_name", F.col("partnumber").alias("sku"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+    earlier = spans.select(*group, "customer_name", F.col("sku").alias("sku_from"), "last")
+    later = spans.select(*group, "customer_name", F.col("sku").alias("sku_to"), "first")
+    switches = (
+        earlier.join(later, [*group, "customer_name"])
+        .where(F.col("first") > F.col("last"))
+        .groupBy(*group, "sku_from", "sku_to")
+        .agg(F.count(F.lit(1)).alias("there"))
+    )
+    back = switches.select(
+        *group, F.col("sku_to").alias("sku_from"), F.col("sku_from").alias("sku_to"), F.col("there").alias("back")
+    )
+    both_ways = (
+        switches.unionByName(back, allowMissingColumns=True)
+        .groupBy(*group, "sku_from", "sku_to")
+        .agg(F.sum("there").alias("customers_switched"), F.coalesce(F.sum("back"), F.lit(0)).alias("customers_back"))
+        .where(F.col("customers_switched").isNotNull())
+    )
+    customers = spans.groupBy(*group, F.col("sku").alias("sku_from")).agg(F.count(F.lit(1)).alias("customers_from"))
+    covered = rules(remap).select(
+        F.col("country_src").alias("country_name"),
+        F.col("product_name_src").alias("product"),
+        F.col("sku_src").alias("sku_from"),
+    )
+    return (
+        both_ways.join(covered, [*group, "sku_from"], "left_anti")
+        .join(customers, [*group, "sku_from"])
+        .select(*group, "sku_from", "sku_to", "customers_switched", "customers_from", "customers_back")
+    )
+
+
 # Reference SQL (DuckDB, feed tables as views) restating each result above.
 
 _C = sql_text.clean
