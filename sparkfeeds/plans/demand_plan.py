@@ -321,3 +321,164 @@ def demand_overrun_alerts(orders: DataFrame, forecast: DataFrame, location: Data
             (F.col("last_export") == newest).alias("still_open"),
         )
     )
+
+
+# Reference SQL (DuckDB, feed tables as views) restating each result above.
+
+_C = sql_text.clean
+
+_FORECAST_LINES_CTE = f"""{FORECAST_ROWS_CTE},
+flines AS (
+  SELECT DISTINCT source_file, line_no, level3 AS country, level7 AS product, level1 AS sku,
+         gil_total_dem_fcst AS quantity, sdate, year(sdate) * 12 + month(sdate) - 1 AS m,
+         regexp_extract(source_file, '([0-9]{{4}})[0-9]{{2}}', 1)::INT * 12
+           + regexp_extract(source_file, '[0-9]{{4}}([0-9]{{2}})', 1)::INT - 1 AS own
+  FROM frows
+),
+runs AS (
+  SELECT *, count(sdate) OVER (PARTITION BY source_file, sku, country ORDER BY line_no) AS run FROM flines
+),
+placed AS (
+  SELECT r.*, max(r.m) OVER run_rows AS a, nxt.m AS b,
+         count(*) FILTER (r.sdate IS NULL) OVER run_rows AS run_length,
+         count(*) FILTER (r.sdate IS NULL) OVER (run_rows ORDER BY r.line_no) AS place
+  FROM runs r LEFT JOIN runs nxt
+    ON nxt.source_file = r.source_file AND nxt.sku = r.sku AND nxt.country = r.country
+   AND nxt.run = r.run + 1 AND nxt.sdate IS NOT NULL
+  WINDOW run_rows AS (PARTITION BY r.source_file, r.sku, r.country, r.run)
+),
+dated AS (
+  SELECT source_file, line_no, country, product, sku, quantity, own, sdate IS NOT NULL AS readable,
+         CASE WHEN sdate IS NOT NULL THEN m
+              WHEN sku IS NOT NULL AND country IS NOT NULL
+               AND coalesce(b, own + 12) - coalesce(a, own - 1) - 1 = run_length
+              THEN coalesce(a, own - 1) + place END AS m,
+         sdate AS own_sdate
+  FROM placed
+),
+monthly AS (
+  SELECT *, printf('%04d-%02d', m // 12, m % 12 + 1) AS month FROM dated
+),
+in_force AS (
+  SELECT * FROM monthly
+  QUALIFY source_file = max(source_file) OVER (PARTITION BY m, country, sku)
+)"""
+
+FORECAST_MONTH_RECOVERY_SQL = f"""
+WITH {_FORECAST_LINES_CTE}
+SELECT source_file, line_no, sku, country, make_timestamp(m // 12, m % 12 + 1, 1, 0, 0, 0) AS sdate
+FROM dated WHERE NOT readable
+"""
+
+_ORDER_LINES_CTE = f"""{sql_text.ORDER_RECORDS_CTE}, {sql_text.LOCATION_CTE},
+factors AS (
+  SELECT upper({_C('mu_product_name')}) AS product_key, lower({_C('mu_uom_src')}) AS uom_src,
+         lower({_C('mu_uom_target')}) AS uom_target, {sql_text.decimal('mu_conv_factor')} AS factor
+  FROM uom_feed QUALIFY row_number() OVER (PARTITION BY product_key, uom_src, uom_target ORDER BY line_no DESC) = 1
+),
+olines AS (
+  SELECT r.source_file, r.line_no, r.ship_month AS month, g.country_name AS country, r.product, r.partnumber AS sku,
+         (r.quantity::DECIMAL(20,0) * CASE WHEN lower(r.sales_uom_code) = lower(r.standard_uom_code)
+            THEN 1::DECIMAL(15,4) ELSE f.factor END)::DECIMAL(38,4) AS quantity
+  FROM records r LEFT JOIN location g ON r.country = g.code
+  LEFT JOIN factors f ON upper(r.product) = f.product_key AND lower(r.sales_uom_code) = f.uom_src
+   AND lower(r.standard_uom_code) = f.uom_target
+),
+latest_lines AS (SELECT * FROM olines WHERE source_file = (SELECT max(source_file) FROM open_order_feed))"""
+
+_SOURCE_SQL, _TARGET_SQL = (
+    f"[{_C('mprep_country_' + s)}, {_C('mprep_product_name_' + s)}, {_C('mprep_sku_' + s)}]" for s in ("src", "target")
+)
+_FINALS_CTE = f"""rule AS (
+  SELECT {_SOURCE_SQL} AS source, {_TARGET_SQL} AS target FROM remap_feed
+  QUALIFY row_number() OVER (PARTITION BY {_SOURCE_SQL} ORDER BY line_no DESC) = 1
+),
+steps AS (SELECT * FROM rule WHERE source IS DISTINCT FROM target),
+walk AS (
+  SELECT source, target AS reached, 1 AS hops FROM steps
+  UNION ALL
+  SELECT w.source, s.target, w.hops + 1 FROM walk w JOIN steps s ON w.reached IS NOT DISTINCT FROM s.source
+  WHERE w.hops < (SELECT count(*) FROM steps)
+),
+final AS (
+  SELECT source, reached FROM walk w WHERE NOT EXISTS (SELECT 1 FROM steps s WHERE s.source IS NOT DISTINCT FROM w.reached)
+  UNION ALL SELECT source, target FROM rule WHERE source IS NOT DISTINCT FROM target
+)"""
+
+_PAIRS_CTE = f"""pairs AS (
+  SELECT {_C('mp_sku')} AS pair_sku, {_C('mp_country')} AS pair_country, {_C('mp_product_name')} AS pair_product,
+         {_C('mp_sku_status')} AS status, {_C('mp_exclude_flag')} AS exclude_flag
+  FROM sku_master_feed
+  WHERE source_file = (SELECT max(source_file) FROM sku_master_feed) AND pair_sku IS NOT NULL AND pair_country IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pair_sku, pair_country ORDER BY line_no DESC) = 1
+)"""
+
+DEMAND_PLAN_SQL = f"""
+WITH RECURSIVE {_FORECAST_LINES_CTE}, {_ORDER_LINES_CTE}, {_FINALS_CTE}, {_PAIRS_CTE},
+lines AS (
+  SELECT month, [country, product, sku] AS triple, quantity AS forecast, NULL::DECIMAL(38,4) AS ordered FROM in_force
+  UNION ALL
+  SELECT month, [country, product, sku], NULL, quantity FROM latest_lines
+),
+moved AS (
+  SELECT l.month, coalesce(f.reached, l.triple) AS triple, forecast, ordered
+  FROM lines l LEFT JOIN final f ON l.triple IS NOT DISTINCT FROM f.source
+)
+SELECT month, triple[3] AS sku, triple[1] AS country, coalesce(sum(forecast), 0)::DOUBLE AS forecast_quantity,
+       coalesce(sum(ordered), 0)::DECIMAL(38,4) AS order_quantity,
+       greatest(coalesce(sum(forecast), 0)::DOUBLE, coalesce(sum(ordered), 0)::DOUBLE) AS plan_quantity
+FROM moved
+WHERE (forecast IS NOT NULL OR ordered IS NOT NULL) AND triple[3] IS NOT NULL AND triple[1] IS NOT NULL
+  AND regexp_full_match(month, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+  AND NOT EXISTS (SELECT 1 FROM pairs WHERE pair_sku = triple[3] AND pair_country = triple[1] AND lower(exclude_flag) = 'yes')
+GROUP BY ALL
+"""
+
+PHASE_OUT_EXPOSURE_SQL = f"""
+WITH RECURSIVE {_FORECAST_LINES_CTE}, {_ORDER_LINES_CTE}, {_FINALS_CTE}, {_PAIRS_CTE},
+exposed AS (
+  SELECT p.*,
+    coalesce((SELECT sum(quantity) FROM latest_lines WHERE sku = pair_sku AND country = pair_country), 0)::DECIMAL(38,4)
+      AS open_quantity,
+    coalesce((SELECT sum(quantity) FROM in_force WHERE sku = pair_sku AND country = pair_country AND month >=
+      (SELECT regexp_replace(max(source_file), '.*([0-9]{{4}})([0-9]{{2}})[0-9]{{2}}.*', '\\1-\\2') FROM open_order_feed)), 0)
+      AS forecast_quantity
+  FROM pairs p WHERE lower(status) IN ('inactive', 'obsolete')
+)
+SELECT e.pair_sku AS sku, e.pair_country AS country, e.status, open_quantity, forecast_quantity,
+       f.reached[1] AS successor_country, f.reached[2] AS successor_product, f.reached[3] AS successor_sku, n.status AS successor_status
+FROM exposed e LEFT JOIN final f ON f.source IS NOT DISTINCT FROM [e.pair_country, e.pair_product, e.pair_sku]
+LEFT JOIN pairs n ON n.pair_sku = f.reached[3] AND n.pair_country = f.reached[1]
+WHERE open_quantity <> 0 OR forecast_quantity <> 0
+"""
+
+DEMAND_OVERRUN_ALERTS_SQL = f"""
+WITH {_FORECAST_LINES_CTE}, {_ORDER_LINES_CTE},
+planned AS (
+  SELECT month, sku, country, source_file AS batch, own, sum(quantity) AS forecast
+  FROM monthly WHERE month IS NOT NULL AND sku IS NOT NULL AND country IS NOT NULL GROUP BY ALL
+),
+exports AS (
+  SELECT source_file, row_number() OVER (ORDER BY source_file) AS number,
+         regexp_extract(source_file, '([0-9]{{4}})[0-9]{{4}}', 1)::INT * 12
+           + regexp_extract(source_file, '[0-9]{{4}}([0-9]{{2}})[0-9]{{2}}', 1)::INT - 1 AS reached
+  FROM (SELECT DISTINCT source_file FROM open_order_feed)
+),
+ordered AS (
+  SELECT month, sku, country, number, reached, source_file, sum(quantity) AS open FROM olines JOIN exports USING (source_file)
+  WHERE month IS NOT NULL AND sku IS NOT NULL AND country IS NOT NULL GROUP BY ALL
+),
+compared AS (
+  SELECT o.*, o.open::DOUBLE - p.forecast AS excess
+  FROM ordered o JOIN planned p ON o.month = p.month AND o.sku = p.sku AND o.country = p.country AND p.own <= o.reached
+  QUALIFY p.batch = max(p.batch) OVER (PARTITION BY o.month, o.sku, o.country, o.number)
+),
+overruns AS (
+  SELECT *, number - row_number() OVER (PARTITION BY month, sku, country ORDER BY number) AS run
+  FROM compared WHERE excess > 0
+)
+SELECT month AS ship_month, sku, country AS country_name, min(source_file) AS first_export,
+       max(source_file) AS last_export, count(*) AS exports, max(excess) AS peak_excess,
+       max(number) = (SELECT max(number) FROM exports) AS still_open
+FROM overruns GROUP BY month, sku, country, run
+"""

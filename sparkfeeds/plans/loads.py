@@ -158,7 +158,7 @@ def feeds_from_config(spark: SparkSession, config: Mapping, env: str) -> dict[st
 # load time cannot be restated; they come out NULL here and are checked separately.
 
 
-def _load_sql(spec: FeedSpec) -> str:
+def load_sql(spec: FeedSpec) -> str:
     from sparkfeeds.functions import sql_text
 
     types = {f.name: f.dataType for f in schemas.TABLE_SCHEMAS[spec.table].fields}
@@ -183,10 +183,10 @@ def _load_sql(spec: FeedSpec) -> str:
     return f"SELECT {', '.join(exprs)} FROM {spec.name}"
 
 
-LOAD_UOM_CONVERSION_SQL = _load_sql(feeds.UOM)
-LOAD_PRODUCTS_SQL = _load_sql(feeds.PRODUCT_DETAIL)
-LOAD_COUNTRY_SQL = _load_sql(feeds.LOCATION)
-LOAD_REMAP_RULES_SQL = _load_sql(feeds.REMAP)
-LOAD_MASTER_PRODUCT_SQL = _load_sql(feeds.SKU_MASTER)
-LOAD_FUTURE_ACTUALS_SQL = _load_sql(feeds.OPEN_ORDERS)
-LOAD_FORECAST_SQL = _load_sql(feeds.FORECAST)
+LOAD_UOM_CONVERSION_SQL = load_sql(feeds.UOM)
+LOAD_PRODUCTS_SQL = load_sql(feeds.PRODUCT_DETAIL)
+LOAD_COUNTRY_SQL = load_sql(feeds.LOCATION)
+LOAD_REMAP_RULES_SQL = load_sql(feeds.REMAP)
+LOAD_MASTER_PRODUCT_SQL = load_sql(feeds.SKU_MASTER)
+LOAD_FUTURE_ACTUALS_SQL = load_sql(feeds.OPEN_ORDERS)
+LOAD_FORECAST_SQL = load_sql(feeds.FORECAST)

@@ -226,6 +226,29 @@ FROM located l LEFT JOIN active a
   ON l.country_name = a.country_src AND l.product = a.product_name_src AND l.partnumber = a.sku_src
 """
 
+REMAP_RULE_CANDIDATES_SQL = f"""
+WITH {sql_text.ORDER_RECORDS_CTE}, {sql_text.LOCATION_CTE}, {_RULES_CTE},
+spans AS (
+  SELECT g.country_name, product, partnumber AS sku, customer_name, min(source_file) AS first, max(source_file) AS last
+  FROM records r JOIN location g ON r.country = g.code
+  WHERE g.country_name IS NOT NULL AND product IS NOT NULL AND partnumber IS NOT NULL
+    AND customer_name IS NOT NULL AND NOT regexp_full_match(customer_name, '[?]+')
+  GROUP BY ALL
+),
+switches AS (
+  SELECT a.country_name, a.product, a.sku AS sku_from, b.sku AS sku_to, count(*) AS customers
+  FROM spans a JOIN spans b USING (country_name, product, customer_name) WHERE b.first > a.last GROUP BY ALL
+)
+SELECT country_name, product, sku_from, sku_to, customers AS customers_switched,
+  (SELECT count(*) FROM spans p WHERE p.country_name = s.country_name AND p.product = s.product AND p.sku = s.sku_from)
+    AS customers_from,
+  coalesce((SELECT max(customers) FROM switches t WHERE t.country_name = s.country_name AND t.product = s.product
+    AND t.sku_from = s.sku_to AND t.sku_to = s.sku_from), 0) AS customers_back
+FROM switches s
+WHERE NOT EXISTS (SELECT 1 FROM rules WHERE country_src = s.country_name AND product_name_src = s.product
+  AND sku_src = s.sku_from)
+"""
+
 
 def forecast_remapped(forecast: DataFrame, remap: DataFrame) -> DataFrame:
     """The current forecast with the remapping rules applied to (country, product, SKU).
