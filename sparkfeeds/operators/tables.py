@@ -93,6 +93,23 @@ def read_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFram
     return spark.createDataFrame([], schema)
 
 
+def _create_view(spark: SparkSession, name: str, schema: T.StructType, snapshot: str, top_id: int) -> None:
+    """Publish a table's first snapshot and its id high-water mark in one statement."""
+    spark.sql(
+        f"CREATE VIEW {name} TBLPROPERTIES ('{MAX_ROW_ID_PROPERTY}' = '{top_id}') "
+        f"AS SELECT {_select_list(schema)} FROM {snapshot}"
+    )
+
+
+def superseded_snapshots(spark: SparkSession, name: str, keep: int = 2) -> list[str]:
+    """Snapshot tables of ``name``, from any session, older than its ``keep`` newest ones.
+
+    A refresh drops only those that its own process wrote; a nightly job can list the rest
+    here and drop them once no reader is left on them.
+    """
+    return _snapshots(spark, name)[:-keep]
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     """Create an empty typed table (an empty first snapshot and its view) if absent."""
     database, _ = _split(name)
@@ -103,8 +120,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     snapshot = _new_snapshot_name(name)
     spark.createDataFrame([], schema).write.format("parquet").saveAsTable(snapshot)
     _WRITTEN_HERE.add(snapshot)
-    spark.sql(f"CREATE VIEW {name} AS SELECT {_select_list(schema)} FROM {snapshot}")
-    spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('{MAX_ROW_ID_PROPERTY}' = '0')")
+    _create_view(spark, name, schema, snapshot, 0)
 
 
 def reset_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
@@ -212,14 +228,13 @@ def overwrite_table(
     new_max = max(after, int(metrics.get("max_row_id") or after))
     if not existed:
         # A new table: its first snapshot is published directly, with its high-water mark.
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {_select_list(schema)} FROM {snapshot}")
-        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('{MAX_ROW_ID_PROPERTY}' = '{new_max}')")
+        _create_view(spark, name, schema, snapshot, new_max)
         return WriteResult(name, snapshot, written, new_max)
     # Record the id high-water mark before publishing: a crash in between only leaves a gap.
     spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('{MAX_ROW_ID_PROPERTY}' = '{new_max}')")
     spark.sql(f"ALTER VIEW {name} AS SELECT {_select_list(schema)} FROM {snapshot}")
     # Keep the previous snapshot for readers still on it; expire older ones written here.
-    for old in _snapshots(spark, name)[:-keep_snapshots]:
+    for old in superseded_snapshots(spark, name, keep_snapshots):
         if old in _WRITTEN_HERE:
             spark.sql(f"DROP TABLE IF EXISTS {old}")
             _WRITTEN_HERE.discard(old)

@@ -23,7 +23,7 @@ from sparkfeeds.functions.cleaning import clean, to_timestamp_utc, utc_text
 from sparkfeeds.operators.latest import latest_per_key, null_safe_join_condition
 from sparkfeeds.plans.forecast import FORECAST_ROWS_CTE, forecast_rows
 from sparkfeeds.plans.orders import VALID_MONTH, export_month, with_standard_quantity
-from sparkfeeds.plans.records import latest_export, location_by_code, order_records
+from sparkfeeds.plans.records import latest_export, location_by_code, numbered_files, order_records
 from sparkfeeds.plans.remap import remap_chain_resolution
 
 TRIPLE = ("country", "product", "sku")
@@ -296,11 +296,8 @@ def demand_overrun_alerts(orders: DataFrame, forecast: DataFrame, location: Data
         .select(*position, "source_file", excess.alias("excess"))
         .where(F.col("source_file").isNotNull() & (F.col("excess") > 0))
     )
-    # One row per export; the list is as long as the feed has files.
-    exports = orders.select("source_file").distinct()
-    numbers = exports.select("source_file", F.row_number().over(Window.orderBy("source_file")).alias("number"))
     in_order = Window.partitionBy(*position).orderBy("number")
-    runs = overruns.join(numbers, "source_file").withColumn("run", F.col("number") - F.row_number().over(in_order))
+    runs = overruns.join(numbered_files(orders), "source_file").withColumn("run", F.col("number") - F.row_number().over(in_order))
     newest = orders.select(F.max("source_file")).scalar()
     return (
         runs.groupBy(*position, "run")

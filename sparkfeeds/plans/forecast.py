@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from sparkfeeds import feeds, schemas
 from sparkfeeds.functions import sql_text
 from sparkfeeds.functions.cleaning import utc_text
-from sparkfeeds.operators.latest import latest_per_key, null_safe_join_condition, upsert_latest
+from sparkfeeds.operators.latest import latest_per_key, upsert_latest
 from sparkfeeds.plans.loads import project_feed
-from sparkfeeds.plans.records import location_by_code, order_records
+from sparkfeeds.plans.records import location_by_code, numbered_files, order_records
 
 KEY = ("sdate", "level1", "level2", "level3", "level4", "level5", "level6", "level7")
 CURRENT_VALUES = ("gil_total_dem_fcst", "fcst_hyp_financial")
@@ -157,18 +157,11 @@ def forecast_key_duplicates(feed: DataFrame) -> DataFrame:
 def late_forecast_updates(feed: DataFrame) -> DataFrame:
     """Rows whose update time is older than one already received for the key in an earlier file."""
     rows = forecast_rows(feed).where(F.col("sdate").isNotNull() & F.col("last_update_date").isNotNull())
-    per_file = rows.groupBy(*KEY, "source_file").agg(F.max("last_update_date").alias("file_max"))
-    earlier = Window.partitionBy(*KEY).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    history = per_file.select(
-        *(F.col(k).alias(f"h_{k}") for k in KEY),
-        F.col("source_file").alias("h_source_file"),
-        F.max("file_max").over(earlier).alias("previous_max"),
-    ).where(F.col("previous_max").isNotNull())
-    condition = (rows.source_file == history.h_source_file) & null_safe_join_condition(
-        rows, history, [(k, f"h_{k}") for k in KEY]
-    )
+    earlier = Window.partitionBy(*KEY).orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        rows.join(history, condition)
+        rows.select("source_file", "line_no", *KEY, "last_update_date")
+        .join(numbered_files(feed), "source_file")
+        .withColumn("previous_max", F.max("last_update_date").over(earlier))
         .where(F.col("last_update_date") < F.col("previous_max"))
         .select("source_file", "line_no", "level1", "level3", "sdate", "last_update_date", "previous_max")
     )

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from sparkfeeds.functions import sql_text
 from sparkfeeds.functions.cleaning import clean, to_decimal
 from sparkfeeds.functions.names import normalize_name, normalized_name
+from sparkfeeds.operators.spread import spread_join
 from sparkfeeds.plans.records import (
     location_by_code,
     master_in_newest_export,
+    numbered_files,
     order_fields,
     order_records,
     product_detail_by_name,
@@ -135,14 +137,16 @@ def customer_concentration(orders: DataFrame) -> DataFrame:
 
 def order_quantity_outliers(orders: DataFrame, factor: float = 10.0) -> DataFrame:
     """Latest-export lines whose quantity exceeds ``factor`` times the SKU's median."""
-    records = order_records(orders, latest_only=True).where(F.col("partnumber").isNotNull())
+    records = order_records(orders, latest_only=True, fields=("partnumber", "quantity")).where(
+        F.col("partnumber").isNotNull()
+    )
     medians = (
         records.where(F.col("quantity").isNotNull())
-        .groupBy("partnumber")
+        .groupBy(F.col("partnumber").alias("sku"))
         .agg(F.median("quantity").cast("double").alias("sku_median"))
     )
     return (
-        records.join(medians, "partnumber")
+        spread_join(records, medians, [("partnumber", "sku")], deal_by="line_no")
         .where((F.col("sku_median") > 0) & (F.col("quantity") > F.lit(factor) * F.col("sku_median")))
         .select("source_file", "line_no", "partnumber", "quantity", "sku_median")
     )
@@ -199,61 +203,46 @@ BOOK_KEY = ("partnumber", "country", "customer_name", "ship_month")
 def order_book_changes(orders: DataFrame) -> DataFrame:
     """Added, removed and changed order-book positions between consecutive exports.
 
-    The book is aggregated per export and key. Each book row is emitted twice, once for its
-    own export and once shifted onto the next export (through a small file-to-next-file
-    table), and one ``groupBy`` sets every export beside the one before it, with no full
-    outer join: grouping already treats NULL keys as equal, and it combines partially.
+    Per position, each export that lists it looks at the nearest exports before and after
+    that do. If the one before is not the export just before, the position was added; if the
+    next export lacks it, it was removed there.
     """
     book = (
-        order_records(orders)
+        order_records(orders, fields=(*BOOK_KEY, "quantity"))
         .groupBy("source_file", *BOOK_KEY)
         .agg(F.sum("quantity").alias("quantity"))
     )
-    # The list of exports comes from one column of the feed, not from the aggregated book.
-    ordered = Window.orderBy("source_file")
-    files = (
-        orders.select("source_file")
-        .distinct()
-        .select("source_file", F.lead("source_file").over(ordered).alias("next_file"))
-    )
-    first_file = orders.select(F.min("source_file")).scalar()
-    # Each book row stands for its own export (current side) and, shifted onto the next
-    # export, for the previous side there; one pass over the book emits both.
-    sides = book.join(files, "source_file").select(
-        *BOOK_KEY,
-        F.explode(
-            F.array(
-                F.struct(
-                    F.col("source_file").alias("file"),
-                    F.col("quantity").alias("current_quantity"),
-                    F.lit(None).cast("bigint").alias("previous_quantity"),
-                    F.lit(1).alias("in_current"),
-                    F.lit(0).alias("in_previous"),
-                ),
-                F.struct(
-                    F.col("next_file").alias("file"),
-                    F.lit(None).cast("bigint").alias("current_quantity"),
-                    F.col("quantity").alias("previous_quantity"),
-                    F.lit(0).alias("in_current"),
-                    F.lit(1).alias("in_previous"),
-                ),
-            )
-        ).alias("side"),
-    ).where(F.col("side.file").isNotNull())
-    combined = sides.groupBy(F.col("side.file").alias("source_file"), *BOOK_KEY).agg(
-        F.max("side.previous_quantity").alias("previous_quantity"),
-        F.max("side.current_quantity").alias("current_quantity"),
-        F.max("side.in_current").alias("in_current"),
-        F.max("side.in_previous").alias("in_previous"),
-    )
-    change = (
-        F.when(F.col("in_previous") == 0, "added")
-        .when(F.col("in_current") == 0, "removed")
-        .when(~F.col("current_quantity").eqNullSafe(F.col("previous_quantity")), "changed")
-    )
-    return combined.select(
-        "source_file", *BOOK_KEY, "previous_quantity", "current_quantity", change.alias("change")
-    ).where(F.col("change").isNotNull() & (F.col("source_file") != first_file))
+    by_position = Window.partitionBy(*BOOK_KEY).orderBy("number")
+    before, after = F.lag("number").over(by_position), F.lead("number").over(by_position)
+    beside = book.join(numbered_files(orders), "source_file").select(
+        "*",
+        (F.col("number") == before + 1).alias("listed_before"),
+        (F.col("number") == after - 1).alias("listed_after"),
+        F.lag("quantity").over(by_position).alias("quantity_before"),
+    )
+    listed_before, listed_after = (F.coalesce(c, F.lit(False)) for c in ("listed_before", "listed_after"))
+    nothing = F.lit(None).cast("bigint")
+    changed = listed_before & ~F.col("quantity").eqNullSafe(F.col("quantity_before"))
+    here = F.when(
+        (F.col("number") > 1) & (~listed_before | changed),
+        F.struct(
+            "source_file",
+            F.when(listed_before, F.col("quantity_before")).alias("previous_quantity"),
+            F.col("quantity").alias("current_quantity"),
+            F.when(listed_before, "changed").otherwise("added").alias("change"),
+        ),
+    )
+    gone = F.when(
+        F.col("next_file").isNotNull() & ~listed_after,
+        F.struct(
+            F.col("next_file").alias("source_file"),
+            F.col("quantity").alias("previous_quantity"),
+            nothing.alias("current_quantity"),
+            F.lit("removed").alias("change"),
+        ),
+    )
+    changes = beside.select(*BOOK_KEY, F.inline(F.array_compact(F.array(here, gone))))
+    return changes.select("source_file", *BOOK_KEY, "previous_quantity", "current_quantity", "change")
 
 
 def with_standard_quantity(records: DataFrame, uom: DataFrame) -> DataFrame:
@@ -287,13 +276,9 @@ def open_orders_standard_units(orders: DataFrame, uom: DataFrame) -> DataFrame:
 
 def orders_enriched(orders: DataFrame, master: DataFrame) -> DataFrame:
     """Latest-export order lines with the newest master attributes of their SKU and country."""
-    records = order_records(orders, latest_only=True)
-    attributes = master_in_newest_export(master)
-    joined = records.join(
-        attributes,
-        (records.partnumber == attributes.sku) & (records.country == attributes.country_code),
-        "left",
-    )
+    records = order_records(orders, latest_only=True, fields=("partnumber", "country", "quantity"))
+    keys = [("partnumber", "sku"), ("country", "country_code")]
+    joined = spread_join(records, master_in_newest_export(master), keys, deal_by="line_no", how="left")
     return joined.select(
         "source_file",
         "line_no",

@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfeeds.functions.cleaning import clean, to_bigint, to_decimal
@@ -24,6 +24,23 @@ def latest_export(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("source_file") == newest)
 
 
+def numbered_files(feed: DataFrame) -> DataFrame:
+    """(source_file, number, next_file) of the feed's files in time order, numbered from 1.
+
+    One row per file, so the unpartitioned window holds a short list.
+    """
+    in_order = Window.orderBy("source_file")
+    return (
+        feed.select("source_file")
+        .distinct()
+        .select(
+            "source_file",
+            F.row_number().over(in_order).alias("number"),
+            F.lead("source_file").over(in_order).alias("next_file"),
+        )
+    )
+
+
 def order_fields(feed: DataFrame) -> DataFrame:
     """Cleaned open-order fields for every feed row, repeats kept."""
     return feed.select(

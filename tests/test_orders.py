@@ -8,6 +8,7 @@ from support import DATA_DIRS, assert_matches_sql, duck
 from sparkfeeds import jobs
 from sparkfeeds.functions import names
 from sparkfeeds.plans import orders
+from sparkfeeds.sources import feed_tables as ft
 
 CASES = [
     ("open_orders_by_month_country", orders.OPEN_ORDERS_BY_MONTH_COUNTRY_SQL),
@@ -74,3 +75,16 @@ def test_normalize_name_folds_case_accents_and_punctuation():
     assert names.normalize_name("????????") is None
     assert names.normalize_name("") is None
     assert names.normalize_name("ACME Ltd.") == "acme ltd"
+
+
+def test_customer_name_groups_fold_spelling_variants(spark):
+    """Names made up for the test: two spellings of one customer, another customer, and no name at all."""
+    written = ["Clínica  Fenn", "CLINICA FENN.", "CLINICA FENN.", "Clinica Fenno", "???", None]
+    rows = [("orders_20250707.csv", i, "2025-07", "p", "1", "DE", "ea", "ea", name, "1") for i, name in enumerate(written)]
+    columns = ["source_file", "line_no", *ft.FEED_COLUMNS[ft.OPEN_ORDERS]]
+    schema = ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in columns)
+    found = orders.customer_name_groups(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.normalized_name, tuple(r.variants), r.records) for r in found} == {
+        ("clinica fenn", ("CLINICA FENN.", "Clínica  Fenn"), 3),
+        ("clinica fenno", ("Clinica Fenno",), 1),
+    }
