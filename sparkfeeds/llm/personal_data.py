@@ -4,9 +4,10 @@ Strict patterns find what is certain. Beside them, wide generators propose candi
 looser notation (``name (at) host (dot) org``, grouped digits without a +), which may
 overlap, and boosted trees decide on them by format and context. The trees learn from the
 corpus itself: candidates that a strict pattern of their kind confirms are the positive
-class, all others the negative one, and what sets the strict notation apart is no feature.
-So a candidate is taken if it looks like confirmed ones in everything else. Each kind's
-threshold is calibrated for precision.
+class, and those that are known to be something else (dates, versions, table numbers) the
+negative one. Loose notation is in neither, however common it is, and what sets the strict
+notation apart is no feature. So a candidate is taken if it looks more like confirmed ones
+than like those others. Each kind's threshold is calibrated for precision on the two classes.
 
 Everything that touches a text is a column expression on its own row, without a shuffle.
 Only counts of candidate features move, and those have a fixed number of combinations.
@@ -38,15 +39,33 @@ _IP_PARTS = rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}$"
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"(?:[0-9][\x20-]?+){15}+[0-9]", "phone": r"\+[0-9]"}
 
 #: Wide generators, by the kind they propose, and what a text needs for them to propose anything.
-_AT, _DOT = r"(?:@|\(at\)|\[at\])", r"(?:\.|\(dot\)|\[dot\])"
+#: A full stop with a space behind it only ends a sentence, not a label.
+_AT, _DOT = r"(?:@|\(at\)|\[at\])", r"(?:\.|\x20\.\x20|\x20?+(?:\(dot\)|\[dot\])\x20?+)"
 WIDE = {
-    "email": rf"(?<!{_LOCAL}){_LOCAL}{{2,64}}+\x20?+{_AT}\x20?+{_LABEL}{{2,63}}+(?:\x20?+{_DOT}\x20?+{_LABEL}{{2,63}}+){{1,6}}+",
+    "email": rf"(?<!{_LOCAL}){_LOCAL}{{2,64}}+\x20?+{_AT}\x20?+{_LABEL}{{2,63}}+(?:{_DOT}{_LABEL}{{2,63}}+){{1,6}}+",
     "phone": r"(?<![0-9A-Za-z.-])\+?+(?:00)?+\(?+[0-9]{1,4}+(?:[\x20().-]{1,3}+[0-9]{2,5}+){2,5}+(?![0-9A-Za-z])",
 }
 WIDE_NEEDS = {"email": _AT, "phone": r"[0-9][\x20().-]{1,3}+[0-9]"}
-#: Share of a kind's accepted candidates that must be confirmed ones on the corpus.
+#: Of the accepted candidates whose class is known, the share that must be confirmed ones.
 PRECISION = 0.95
 
+_DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
+#: Notations that show that a candidate is something else.
+OTHER = {
+    # The last label of a host name is a word or in punycode: not so in prices and versions.
+    "email": r"^(?!.*[^A-Za-z0-9-](?:[A-Za-z]{2,}|xn--[A-Za-z0-9-]+)$)",
+    "phone": "|".join(
+        (
+            rf"^{_YEAR}([.\x20-]){_MONTH}\1{_DAY}(?![0-9])",
+            rf"^(?:{_DAY}([.\x20-]){_MONTH}|{_MONTH}([.\x20-]){_DAY})[.\x20-]{_YEAR}(?![0-9])",
+            rf"^{_YEAR}(?:[\x20-]{{1,3}}{_YEAR})+$",
+            r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$",  # addresses and versions
+            r"^[0-9]+\.[0-9]+(?:\x20+[0-9]+\.[0-9]+)+$",  # decimals in a row
+            r"[0-9]\x20{2,}[0-9]",  # columns
+        )
+    ),
+}
+
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -136,15 +155,25 @@ def _confirmed(kind: str, value: Column) -> Column:
     return value.rlike(f"^(?:{STRICT[kind]})$") & _valid(kind, value)
 
 
+def _refuted(kind: str, value: Column) -> Column:
+    """Is the candidate known to be something else?"""
+    other = value.rlike(OTHER[kind])
+    return other | ~_valid(kind, value) if kind == "phone" else other
+
+
 def _candidates(text: Column, kind: str) -> Column:
-    """Proposed spans with their feature code and whether a strict pattern confirms them."""
+    """Proposed spans with their feature code and class.
+
+    ``confirmed`` is true if a strict pattern confirms the candidate, false if it is known to
+    be something else, and NULL if neither is known.
+    """
     found = F.transform(
         _spans(text, WIDE[kind]),
         lambda s: F.struct(
             s["start"].alias("start"),
             s["end"].alias("end"),
             _code(kind, text, s).alias("code"),
-            _confirmed(kind, s["value"]).alias("confirmed"),
+            F.when(_confirmed(kind, s["value"]), True).when(_refuted(kind, s["value"]), False).alias("confirmed"),
         ),
     )
     none = F.array().cast("array<struct<start:int,end:int,code:int,confirmed:boolean>>")
@@ -154,8 +183,8 @@ def _candidates(text: Column, kind: str) -> Column:
 def fit(docs: DataFrame) -> dict[str, list[int]]:
     """For each kind with a wide generator, the feature codes that its trees accept.
 
-    Learns from all candidates in all texts. A kind with no confirmed candidate accepts
-    nothing. The trees take a fixed number of inputs, so they are returned as the list of
+    Learns from all candidates of known class in all texts. A kind with no confirmed candidate
+    accepts nothing. The trees take a fixed number of inputs, so they are returned as the list of
     those they accept.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -165,7 +194,8 @@ def fit(docs: DataFrame) -> dict[str, list[int]]:
             for k in WIDE
         )
     )
-    counts = docs.select(F.explode(proposed).alias("c")).groupBy("c.kind", "c.code", "c.confirmed").count().collect()
+    known = docs.select(F.explode(proposed).alias("c")).where("c.confirmed is not null")
+    counts = known.groupBy("c.kind", "c.code", "c.confirmed").count().collect()
     grid = np.stack(np.unravel_index(np.arange(int(np.prod(_VALUES))), _VALUES), axis=1).astype(float)
     accepted = {}
     for kind in WIDE:
@@ -181,8 +211,12 @@ def fit(docs: DataFrame) -> dict[str, list[int]]:
         precise = np.cumsum((n * y)[order]) / np.cumsum(n[order]) >= PRECISION
         last_of_score = np.append(scores[1:] != scores[:-1], True)
         fine = np.flatnonzero(precise & last_of_score)
-        threshold = max(0.5, scores[fine[-1]]) if len(fine) else np.inf
-        accepted[kind] = np.flatnonzero(model.probability(grid) >= threshold).tolist()
+        if not len(fine):
+            accepted[kind] = []
+            continue
+        # Only known others set the limit: it is the best score that would let in too many.
+        limit = max([0.5, *scores[fine[-1] + 1 :]])
+        accepted[kind] = np.flatnonzero(model.probability(grid) > limit).tolist()
     return accepted
 
 
@@ -208,6 +242,7 @@ def with_spans(docs: DataFrame, accepted: dict[str, list[int]]) -> DataFrame:
         fits = F.filter(
             _candidates(text, kind),
             lambda c: c["code"].isin(accepted[kind])
+            & F.coalesce(c["confirmed"], F.lit(True))
             & ~F.exists(taken, lambda t: (t["start"] < c["end"]) & (c["start"] < t["end"])),
         )
         return _plain(fits)

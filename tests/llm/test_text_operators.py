@@ -220,6 +220,15 @@ def test_personal_data_spans_and_redaction(spark, odd, empty):
     assert personal_data.fit(empty) == {"email": [], "phone": []}
 
 
+def test_loose_notation_is_found_however_common_it_is(spark):
+    # Numbers and addresses are made up for the test.
+    texts = ["ask +1 (988) 555-2485 or jane@mail.example.org"] * 60 + ["ask 1 (988) 555-2485 or jane (at) mail (dot) org"] * 40
+    texts += ["on 2024-05-17 and 10.20.30.40", "rows 12.50 13.75 14.20", "12 pcs @ 12.50"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    redacted = {r.text for r in personal_data.redact(docs, personal_data.fit(docs)).collect()}
+    assert redacted == {"ask [PHONE] or [EMAIL]", "on 2024-05-17 and [IP]", "rows 12.50 13.75 14.20", "12 pcs @ 12.50"}
+
+
 def test_pieces_equal_the_library_and_cover_the_text(spark, odd, empty):
     encoder = queries.piece_encoder()
     docs = odd.unionByName(spark.createDataFrame([(50, "a ▁b  \x00 字 🙂", "", "", 0, "")], odd.schema))
