@@ -1,8 +1,8 @@
 """Personal data in texts: spans of email addresses, IP addresses, payment cards and phone numbers.
 
 Strict patterns find what is certain. Beside them, wide generators propose candidates in
-looser notation (``name (at) host (dot) org``, grouped digits without a +), which may
-overlap, and boosted trees decide on them by format and context. The trees learn from the
+looser notation (``name (at) host (dot) org``, grouped digits without a +, ``10[.]0[.]0[.]1``)
+or beside other digits (a card number before its expiry date), which may overlap, and boosted trees decide on them by format and context. The trees learn from the
 corpus itself: candidates that a strict pattern of their kind confirms are the positive
 class, and those that are known to be something else (dates, versions, table numbers) the
 negative one. Loose notation is in neither, however common it is, and what sets the strict
@@ -45,7 +45,22 @@ WIDE = {
     "email": rf"(?<!{_LOCAL}){_LOCAL}{{2,64}}+\x20?+{_AT}\x20?+{_LABEL}{{2,63}}+(?:{_DOT}{_LABEL}{{2,63}}+){{1,6}}+",
     "phone": r"(?<![0-9A-Za-z.-])\+?+(?:00)?+\(?+[0-9]{1,4}+(?:[\x20().-]{1,3}+[0-9]{2,5}+){2,5}+(?![0-9A-Za-z])",
 }
-WIDE_NEEDS = {"email": _AT, "phone": r"[0-9][\x20().-]{1,3}+[0-9]"}
+WIDE["card"] = r"[0-9](?:[\x20-]?[0-9]){15,}+"
+_POINT = r"(?:\.|\x20?+(?:\(\.\)|\[\.\]|\(dot\)|\[dot\])\x20?+)"
+WIDE["ip"] = rf"(?<![0-9])[0-9]++(?:{_POINT}[0-9]++){{3,}}+"
+WIDE_NEEDS = {
+    "email": _AT,
+    "phone": r"[0-9][\x20().-]{1,3}+[0-9]",
+    "card": NEEDS["card"],
+    "ip": rf"[0-9]{_POINT}[0-9]++{_POINT}[0-9]",
+}
+#: Kinds whose wide generator finds whole runs; every part of a run that matches one of these is proposed.
+PARTS = {
+    "card": tuple(rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}" for n in range(16, 20)),
+    "ip": (rf"^{_PART}(?:{_POINT}{_PART}){{3}}(?![0-9])",),
+}
+#: No part is longer than this.
+_LONGEST_PART = 80
 #: Of the accepted candidates whose class is known, the share that must be confirmed ones.
 PRECISION = 0.95
 
@@ -110,8 +125,48 @@ def strict_spans(text: Column, kind: str) -> Column:
     return F.when(text.rlike(NEEDS[kind]), found).otherwise(F.array().cast(_SPANS))
 
 
+def _parts(run: Column, kind: str) -> Column:
+    """Parts of a run as spans; ``whole`` if it is what the strict pattern reads, ``cut`` if digits adjoin it."""
+
+    def starting(at: Column) -> Column:
+        here = F.substring(run["value"], at, F.lit(_LONGEST_PART))
+        before = F.substring(run["value"], at - 1, F.when(at > 1, 1).otherwise(0))
+
+        def part(value: Column) -> Column:
+            after = F.substring(run["value"], at + F.length(value), F.lit(1))
+            start = run["start"] + at - 1
+            return F.struct(
+                start.alias("start"),
+                (start + F.length(value)).alias("end"),
+                value.alias("value"),
+                ((at == 1) & ((F.lit(kind) == "ip") | (value == run["value"]))).alias("whole"),
+                (before.rlike("[0-9]") | after.rlike("[0-9]")).alias("cut"),
+            )
+
+        found = F.array(*(F.regexp_extract(here, p, 0) for p in PARTS[kind]))
+        return F.transform(F.filter(found, lambda value: value != ""), part)
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(run["value"])), starting))
+
+
+def _proposed(text: Column, kind: str) -> Column:
+    """Spans of the wide generator, with ``whole`` and ``cut`` as in ``_parts``.
+
+    A part of an address is never cut. A card number that fails its check digit is proposed
+    only where it is cut: there it shows what parts of longer numbers look like. Elsewhere
+    it has the layout of a card, and only the check digit speaks against it.
+    """
+    runs = _spans(text, WIDE[kind])
+    if kind not in PARTS:
+        return F.transform(runs, lambda s: s.withField("whole", F.lit(True)).withField("cut", F.lit(False)))
+    parts = F.flatten(F.transform(runs, lambda run: _parts(run, kind)))
+    return F.filter(parts, lambda s: ~s["cut"] if kind == "ip" else s["cut"] | _valid(kind, s["value"]))
+
+
 #: Words before a candidate that speak for its kind.
 _NEARBY = {
+    "ip": r"(?i)\b(?:ip|address|host|server|client|from)\b",
+    "card": r"(?i)\b(?:card|credit|debit|visa|mastercard|amex|payment|paid)\b",
     "email": r"(?i)\b(?:e-?mail|mail|contact|write|reach|address)\b",
     "phone": r"(?i)\b(?:tel|telephone|phone|call|mobile|cell|fax|contact)\b",
 }
@@ -121,6 +176,10 @@ _CONTEXT = 40
 _VALUES = (6, 6, 3, 2, 2)
 
 
+def _before(text: Column, span: Column) -> Column:
+    return F.substring(text, F.greatest(span["start"] - _CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(_CONTEXT)))
+
+
 def _code(kind: str, text: Column, span: Column) -> Column:
     """Format and context of a candidate, as one number in mixed radix."""
     value = span["value"]
@@ -130,13 +189,16 @@ def _code(kind: str, text: Column, span: Column) -> Column:
         groups = F.size(F.split(value, r"\.|\(dot\)|\[dot\]", -1))
         separators = F.when(value.rlike(r"[A-Za-z]{2,}$"), 2).when(value.rlike("[A-Za-z]$"), 1).otherwise(0)
         long_groups = value.rlike("[0-9]{5,}")
+    elif kind in PARTS:
+        # The layout inside says little; what counts is whether the part stands alone.
+        amount, groups, separators, long_groups = F.lit(0), F.lit(1), F.lit(0), span["cut"]
     else:
         digits = F.length(_digits(value))
         amount = F.greatest(F.lit(0), F.least(F.floor((digits - 6) / 2), F.lit(5)))
         groups = F.size(F.split(F.regexp_replace(value, r"^[+(]+", ""), r"[\x20().-]+", -1))
         separators = F.when(value.rlike(r"[()]"), 2).when(value.rlike(r"[\x20-]"), 1).otherwise(0)
         long_groups = value.rlike("[0-9]{5,}")
-    before = F.substring(text, F.greatest(span["start"] - _CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(_CONTEXT)))
+    before = _before(text, span)
     parts = (
         amount,
         F.greatest(F.lit(0), F.least(groups - 1, F.lit(5))),
@@ -150,13 +212,18 @@ def _code(kind: str, text: Column, span: Column) -> Column:
     return code.cast("int")
 
 
-def _confirmed(kind: str, value: Column) -> Column:
+def _confirmed(kind: str, span: Column) -> Column:
     """Is the candidate in strict notation and valid?"""
-    return value.rlike(f"^(?:{STRICT[kind]})$") & _valid(kind, value)
+    return span["whole"] & span["value"].rlike(f"^(?:{STRICT[kind]})$") & _valid(kind, span["value"])
 
 
-def _refuted(kind: str, value: Column) -> Column:
+def _refuted(kind: str, text: Column, span: Column) -> Column:
     """Is the candidate known to be something else?"""
+    value = span["value"]
+    if kind == "card":
+        return ~_valid(kind, value)
+    if kind == "ip":
+        return _before(text, span).rlike(r"(?i)\b(?:v|ver|version|release|section|chapter|oid)[.:]?\x20?$")
     other = value.rlike(OTHER[kind])
     return other | ~_valid(kind, value) if kind == "phone" else other
 
@@ -168,12 +235,12 @@ def _candidates(text: Column, kind: str) -> Column:
     be something else, and NULL if neither is known.
     """
     found = F.transform(
-        _spans(text, WIDE[kind]),
+        _proposed(text, kind),
         lambda s: F.struct(
             s["start"].alias("start"),
             s["end"].alias("end"),
             _code(kind, text, s).alias("code"),
-            F.when(_confirmed(kind, s["value"]), True).when(_refuted(kind, s["value"]), False).alias("confirmed"),
+            F.when(_confirmed(kind, s), True).when(_refuted(kind, text, s), False).alias("confirmed"),
         ),
     )
     none = F.array().cast("array<struct<start:int,end:int,code:int,confirmed:boolean>>")

@@ -217,7 +217,16 @@ def test_personal_data_spans_and_redaction(spark, odd, empty):
     assert {r.text for r in redacted.where("doc_id in (8, 9)").collect()} == {"mail [EMAIL] or [PHONE]"}
     loose = spark.createDataFrame([(1, "jane (at) mail (dot) example (dot) org")], "doc_id long, text string")
     assert personal_data.redact(loose, accepted).first().text == "[EMAIL]"
-    assert personal_data.fit(empty) == {"email": [], "phone": []}
+    assert personal_data.fit(empty) == {"email": [], "phone": [], "card": [], "ip": []}
+
+
+def test_cards_and_addresses_beside_other_digits_are_found(spark):
+    # Card numbers and addresses are made up for the test.
+    texts = ["paid 4111 1111 1111 1111 12/27", "4111111111111111 4012888888881881", "at 999.10.0.0.25", "at 10[.]0[.]0[.]25"]
+    texts += ["4111111111111112", "123456789012345678901234567890", "4111 1111 1111 1111", "10.0.0.25"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    redacted = [r.text for r in personal_data.redact(docs, personal_data.fit(docs)).orderBy("doc_id").collect()]
+    assert redacted == ["paid [CARD] 12/27", "[CARD] [CARD]", "at 999.[IP]", "at [IP]", *texts[4:6], "[CARD]", "[IP]"]
 
 
 def test_loose_notation_is_found_however_common_it_is(spark):
