@@ -62,6 +62,14 @@ _TOKEN = re.compile(
     r"""|(?P<bare>[^\s"';,{}()\[\]]++)""",
     re.ASCII,
 )
+#: An unquoted value goes on to white space, or to a separator with the next assignment behind it.
+_RUN = re.compile(r"""[^\S\n]*+(?P<run>[^\s"'`(){}\[\],;&][^\s,;&]*+(?:[,;&](?!["']?[A-Za-z_][\w.-]*+["']?[:=])[^\s,;&]*+)*+)""")
+#: Code rather than a value: a call, or something with a string in it.
+_CODE = re.compile(r"""[A-Za-z_$][\w$.]*+\([^)]*+\)?$|[A-Za-z]{1,2}["'`]|.*?[=:(+,\[{]["'`]""")
+#: An assignment inside a run, as in ``note: password=...``; signs at its end are padding.
+_INNER = re.compile(r"[=:](?![=:]*$)")
+#: Behind a whole value: the end of the line, a separator or a comment.
+_AFTER = re.compile(r"[^\S\n]*+(?:\Z|[\n,;&)}\]])|[^\S\n]++(?:#|//|--|/\*|<!--)")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -83,13 +91,25 @@ def literal_weight(value: str) -> float:
     return min(bits, 4.0) / 2 + (0.5 * (mixed - 1) if mixed > 1 else -0.5)
 
 
+def _unquoted_value(text: str, at: int) -> tuple[int, int, str] | None:
+    """The run up to white space behind an assignment sign, if it is the whole value and not code."""
+    match = _RUN.match(text, at)
+    if match is None or _CODE.match(match["run"]):
+        return None
+    value = match["run"].rstrip(",;")
+    while value and value[-1] in ")}]" and value.count(value[-1]) > value.count("({["[")}]".index(value[-1])]):
+        value = value[:-1].rstrip(",;")
+    start = match.start("run")
+    return (start, start + len(value), value) if value and _AFTER.match(text, start + len(value)) else None
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, literal, name) for every literal that is given to a name asking for secrecy.
 
     A string after an assignment sign belongs to the name before it, also when it is joined
     with others by + or follows on another name; a name on the right-hand side stands for
-    the literals it was given last. An unquoted value counts only if it is the whole value;
-    more words behind it make it prose.
+    the literals it was given last. An unquoted value goes on to the next white space and
+    counts only if it is the whole value; more words behind it make it prose, a comment does not.
     """
     found: list[tuple[int, int, str, str]] = []
     known: dict[str, list[tuple[int, int, str]]] = {}
@@ -104,14 +124,25 @@ def assigned_literals(text: str) -> list[tuple[int, int, str, str]]:
             if name_weight(target):
                 found.extend((*v, target) for v in known[target])
 
-    for match in _TOKEN.finditer(text):
-        kind, token = match.lastgroup, match[0]
+    at = 0
+    code_until = 0  # up to here an assigned run was left to the tokens
+    while match := _TOKEN.search(text, at):
+        kind, token, at = match.lastgroup, match[0], match.end()
         if kind == "assign":
             if before is not None:
                 if not unquoted:
                     close()
                 # In a: b = "c" the value belongs to the nearest name.
                 target, values, before, unquoted = before, [], None, False
+                secret = name_weight(target) > 0
+                if secret or at >= code_until:
+                    value = _unquoted_value(text, at)
+                    if value and value[2] not in known and (secret or not _INNER.search(value[2])):
+                        values, at = [value], value[1]
+                        close()
+                        target, values = None, []
+                    elif value:
+                        code_until = value[1]
         elif kind == "string":
             inside = (match.start() + 1, match.end() - 1, token[1:-1])
             if target is not None:

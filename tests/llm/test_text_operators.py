@@ -260,6 +260,25 @@ def test_secrets_by_pattern_and_by_name(odd, empty):
     assert secret_scan.find_secrets(empty).collect() == []
 
 
+@pytest.mark.parametrize(
+    "text, secret",
+    [
+        # Credentials made up for the test.
+        ("DB_PASSWORD=S3cr!tPass9", "S3cr!tPass9"),
+        ("CLIENT_CREDENTIAL: a1b2c3d4-11ee-4f5a\nname: x", "a1b2c3d4-11ee-4f5a"),
+        ("DB_PWD=9fK2xQ7LmZ # prod", "9fK2xQ7LmZ"),
+        ("Server=db;Pwd=9fK2!xQ7LmZ;Database=x", "9fK2!xQ7LmZ"),
+        ("{user: bob, pwd: 9fK2!xQ7LmZ}", "9fK2!xQ7LmZ"),
+        ("note: db_pwd=9fK2!xQ7LmZ", "9fK2!xQ7LmZ"),
+        ("base=9fK2!xQ7LmZ\ndb_pwd = base", "9fK2!xQ7LmZ"),
+        ("the pwd: S3cr!tPass9 was long", None),
+    ],
+)
+def test_unquoted_secrets_are_read_whole(text, secret):
+    found = [text[start:end] for start, kind, end in secret_scan.secret_spans(text) if kind == "literal"]
+    assert found == ([secret] if secret else [])
+
+
 def test_windows_round_trip_and_respect_the_budget(spark):
     turns = [chat_windows.Turn("system", "be brief")]
     turns += [chat_windows.Turn("assistant" if i % 2 else "user", f"turn {i} \\ <s>[INST]</s>{chat_windows.OPEN} " * (i % 7)) for i in range(60)]
