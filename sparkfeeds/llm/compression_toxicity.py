@@ -26,8 +26,12 @@ from sparkfeeds.llm.document_statistics import labelled_sample
 MOST_TRAINING_ROWS = 20_000
 #: Most entries of each dictionary.
 TOXIC_ENTRIES, ORDINARY_ENTRIES = 2000, 1500
-#: How far (in standard errors) toxic documents must use an entry more often than others.
-TYPICAL = 7.0
+#: How far (in standard errors) toxic documents must use an entry more often than others:
+#: the values to choose from. A word in three toxic documents only passes the last one.
+TYPICAL = (1.7, 2.5, 3.5, 5.0, 7.0)
+#: The choice is made on documents that a dictionary has not seen: each part of the labelled
+#: ones is judged with dictionaries of the other parts.
+PARTS = 3
 #: Savings in bytes at which windows are counted.
 SAVINGS = np.arange(1, 7)
 
@@ -115,10 +119,11 @@ _models: dict[tuple, ToxicityModel] = {}
 
 
 def _model(toxic: bytes, ordinary: bytes, weight: tuple) -> ToxicityModel:
-    """A worker keeps the last model, and with it the savings it has worked out."""
+    """A worker keeps the last models, and with them the savings they have worked out."""
     key = (toxic, ordinary, weight)
     if key not in _models:
-        _models.clear()
+        if len(_models) >= PARTS:
+            _models.clear()
         _models[key] = ToxicityModel(toxic, ordinary, np.array(weight))
     return _models[key]
 
@@ -129,47 +134,61 @@ def _inputs(counts: np.ndarray) -> np.ndarray:
 
 
 def _entry_counts(sample: DataFrame) -> DataFrame:
-    """(entry, n0, n1): ordinary and toxic documents of the sample with a word or word start."""
+    """Documents of the sample with a word or word start, by entry: ordinary and toxic ones.
+
+    Columns n0_k and n1_k leave out part k; with k = PARTS they count the whole sample.
+    """
 
     def run(batches):
-        found = (Counter(), Counter())
+        found: dict[tuple[int, int], Counter] = {}
         for batch in batches:
-            for text, label in zip(tb.text_column(batch.column(1)).to_pylist(), batch.column(2).to_pylist()):
+            texts = tb.text_column(batch.column(1)).to_pylist()
+            for text, label, part in zip(texts, batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 entries = {""}  # counts the documents
                 for word in _windows(text):
                     whole = f" {word} "
                     entries.add(whole)
                     entries.update(whole[:n] for n in _STARTS if n < len(whole))
-                found[label].update(entries)
-        entries = list(found[0].keys() | found[1].keys())
-        for low in range(0, len(entries), 50_000):
-            part = entries[low : low + 50_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part, pa.string()), *(pa.array([f[e] for e in part], pa.int64()) for f in found)],
-                ["entry", "n0", "n1"],
-            )
+                found.setdefault((label, part), Counter()).update(entries)
+        for (label, part), counts in found.items():
+            entries = list(counts)
+            for low in range(0, len(entries), 50_000):
+                held = entries[low : low + 50_000]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(held, pa.string()),
+                        pa.array([label] * len(held), pa.int32()),
+                        pa.array([part] * len(held), pa.int32()),
+                        pa.array([counts[e] for e in held], pa.int64()),
+                    ],
+                    ["entry", "label", "part", "n"],
+                )
+
+    def total(label: int, left_out: int):
+        counted = (F.col("label") == label) & (F.col("part") != left_out)
+        return F.sum(F.when(counted, F.col("n")).otherwise(0)).alias(f"n{label}_{left_out}")
 
     return (
-        sample.mapInArrow(run, "entry string, n0 bigint, n1 bigint")
+        sample.mapInArrow(run, "entry string, label int, part int, n bigint")
         .groupBy("entry")
-        .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-        .where("n0 + n1 >= 3")
+        .agg(*(total(label, part) for part in range(PARTS + 1) for label in (0, 1)))
+        .where(f"n0_{PARTS} + n1_{PARTS} >= 3")
     )
 
 
-def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
-    entries = _entry_counts(sample).persist()
-    totals = entries.where("entry = ''").first()
+def _dictionaries(entries: DataFrame, left_out: int) -> list[tuple[bytes, bytes]]:
+    """The toxic and the ordinary dictionary for each value of TYPICAL, learnt without one part."""
+    counts = entries.select("entry", F.col(f"n0_{left_out}").alias("n0"), F.col(f"n1_{left_out}").alias("n1"))
+    totals = counts.where("entry = ''").first()
     if totals is None or not totals.n0 or not totals.n1:
-        entries.unpersist()
-        return b"", b""
+        return [(b"", b"")] * len(TYPICAL)
     share = (F.col("n0") + F.col("n1")) / F.lit(totals.n0 + totals.n1)
     excess = (F.col("n1") / totals.n1 - F.col("n0") / totals.n0) / F.sqrt(
         share * (1 - share) * (1 / totals.n0 + 1 / totals.n1) + 1e-12
     )
-    listed = entries.where("entry != ''").select("entry", "n0", "n1", excess.alias("excess"))
+    listed = counts.where("entry != '' and n0 + n1 >= 3").select("entry", "n0", "n1", excess.alias("excess"))
     typical = (
-        listed.where(F.col("excess") > TYPICAL).orderBy(F.desc("excess"), "entry").limit(TOXIC_ENTRIES).collect()
+        listed.where(F.col("excess") > min(TYPICAL)).orderBy(F.desc("excess"), "entry").limit(TOXIC_ENTRIES).collect()
     )
     common = (
         listed.where((F.col("excess") < 2) & F.col("entry").endswith(" "))
@@ -177,52 +196,82 @@ def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
         .limit(ORDINARY_ENTRIES)
         .collect()
     )
-    entries.unpersist()
-    # A word start that is nearly always the same word adds nothing to that word.
-    toxic = [
-        e
-        for e in typical
-        if not any(o.entry != e.entry and o.entry.startswith(e.entry) and o.n1 >= 0.7 * e.n1 for o in typical)
-    ]
     # The codec looks at the end of a dictionary first, so the strongest entries stand last.
-    return "".join(e.entry for e in reversed(toxic)).encode(), "".join(e.entry for e in reversed(common)).encode()
+    found = []
+    for least in TYPICAL:
+        toxic = _without_starts([e for e in typical if e.excess > least])
+        ordinary = [e.entry for e in common if e.excess <= least]
+        found.append(("".join(reversed(toxic)).encode(), "".join(reversed(ordinary)).encode()))
+    return found
+
+
+def _without_starts(typical: list) -> list[str]:
+    """The entries without word starts that are nearly always the same word: they add nothing to it."""
+    longest: dict[str, int] = {}
+    for e in typical:
+        for n in _STARTS:
+            if n < len(e.entry):
+                longest[e.entry[:n]] = max(longest.get(e.entry[:n], 0), e.n1)
+    return [e.entry for e in typical if longest.get(e.entry, -1) < 0.7 * e.n1]
+
+
+def _calibrated(counts: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights of the score for these counts and labels, and their logistic loss."""
+    x = _inputs(counts)
+    weight = np.zeros(x.shape[1])
+    weight[-1] = np.log((y.sum() + 0.01) / (len(y) - y.sum() + 0.01))
+    ridge = np.full(len(weight), 1.0)
+    ridge[-1] = 1e-6
+    for _ in range(40):
+        p = 1 / (1 + np.exp(-np.clip(x @ weight, -30, 30)))
+        gradient = x.T @ (p - y) + ridge * weight
+        curvature = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge)
+        step = np.linalg.solve(curvature, gradient)
+        weight = weight - step / max(1.0, np.abs(step).max() / 4)
+    return weight, float(np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ weight)).sum() + (ridge * weight**2).sum() / 2)
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING_ROWS) -> ToxicityModel:
     """Learn dictionaries and thresholds from the ``toxic`` labels of at most ``most`` documents.
 
+    How typical an entry must be is the value of TYPICAL that predicts unseen documents best.
     With no label, or only one class, every document gets the share of toxic labels (0
     without labels) as its score.
     """
-    sample = labelled_sample(docs, labels, "toxic", most).persist()
-    model = ToxicityModel(*_dictionaries(sample))
-    found = sorted(_counted(sample.select("doc_id", "text", "label"), model).collect())
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part")
+    sample = labelled_sample(docs, labels, "toxic", most).select("doc_id", "text", "label", part).persist()
+    entries = _entry_counts(sample).persist()
+    *partial, whole = (_dictionaries(entries, k) for k in range(PARTS + 1))
+    entries.unpersist()
+    best, least_loss = None, np.inf
+    for n, (toxic, ordinary) in enumerate(whole):
+        if not toxic:
+            continue
+        found = sorted(_counted(sample, [ToxicityModel(*dictionaries[n]) for dictionaries in partial]).collect())
+        weight, loss = _calibrated(np.array([r.counts for r in found]), np.array([r.label for r in found], float))
+        if loss < least_loss:
+            best, least_loss = ToxicityModel(toxic, ordinary, weight), loss
+    if best is None:
+        shares = sample.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).first()
+        best = ToxicityModel(b"", b"")
+        best.weight[-1] = np.log((shares.toxic + 0.01) / (shares.n - shares.toxic + 0.01)) if shares.n else -5.0
     sample.unpersist()
-    y = np.array([r.label for r in found], float)
-    x = _inputs(np.array([r.counts for r in found]).reshape(len(found), len(SAVINGS) + 1))
-    if not model.toxic:
-        x[:, :-1] = 0
-    weight = np.zeros(x.shape[1])
-    weight[-1] = np.log((y.sum() + 0.01) / (len(y) - y.sum() + 0.01)) if len(y) else -5.0
-    ridge = np.full(len(weight), 1.0)
-    ridge[-1] = 1e-6
-    for _ in range(40 if model.toxic else 0):
-        p = 1 / (1 + np.exp(-np.clip(x @ weight, -30, 30)))
-        gradient = x.T @ (p - y) + ridge * weight
-        curvature = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(curvature, gradient)
-        weight = weight - step / max(1.0, np.abs(step).max() / 4)
-    return ToxicityModel(model.toxic, model.ordinary, weight)
+    return best
+
 
+def _counted(sample: DataFrame, models: list[ToxicityModel]) -> DataFrame:
+    """Counts of every document of the sample by the model of its part."""
 
-def _counted(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches):
         for batch in batches:
-            counts = _batch_counts(batch.column(1), model)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(counts.tolist(), pa.list_(pa.float64()))],
-                ["doc_id", "label", "counts"],
-            )
+            parts = batch.column(3).to_numpy()
+            for part, model in enumerate(models):
+                rows = batch.filter(pa.array(parts == part))
+                counts = _batch_counts(rows.column(1), model)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), rows.column(2), pa.array(counts.tolist(), pa.list_(pa.float64()))],
+                    ["doc_id", "label", "counts"],
+                )
 
     return sample.mapInArrow(run, "doc_id bigint, label int, counts array<double>")
 

@@ -157,6 +157,18 @@ def test_classifiers_on_held_out_documents(spark, query, label):
     assert scored.where("score is null or score < 0 or score > 1").isEmpty()
 
 
+def test_rare_toxic_words_are_learnt_from_equal_classes(spark):
+    # Words made up for the test; each toxic one is in 12 of 120 toxic documents.
+    texts = [f"plain common text number{i % 7} with {'abcdefghij'[i % 10] * 3}grumbold inside" for i in range(120)]
+    texts += [f"plain common text number{i % 7} with flowers inside" for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = compression_toxicity.fit(docs, docs.selectExpr("doc_id", "cast(doc_id < 120 as int) AS toxic"))
+    scored = compression_toxicity.score_documents(docs, model)
+    assert scored.where("(toxicity >= 0.5) != (doc_id < 120)").isEmpty()
+    small = os.path.join(os.path.dirname(SF_MAIN), "sf0.001")
+    assert queries.toxicity_scores(spark, small).select("score").distinct().count() > 1
+
+
 def test_classifiers_on_odd_rows_and_without_labels(spark, odd, empty):
     labels = table(spark, "labels")
     for docs, known in ((odd, labels), (odd, labels.limit(0)), (empty, labels)):
