@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkfeeds.llm import text_batches as tb
 from sparkfeeds.operators.graph import connected_components, materialize
@@ -74,6 +75,21 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     )
 
 
+def _with_fingerprint(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``docs`` with the fingerprint of each text in a last column, own_fingerprint."""
+
+    def run(batches):
+        for batch in batches:
+            texts = tb.text_column(batch.column(batch.num_columns - 1)).cast(pa.large_binary())
+            found = [text_fingerprint(text.as_buffer().to_pybytes(), shingle_words) for text in texts]
+            values = pa.array(np.array(found, np.uint64).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], values], [*names, "own_fingerprint"])
+
+    names = docs.columns
+    schema = StructType([*docs.schema.fields, StructField("own_fingerprint", LongType())])
+    return docs.select("*", F.col("text").cast("string").alias("own_text")).mapInArrow(run, schema)
+
+
 def bit_agreement(prints: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     """(rows, share of ones per bit, correlation of every two bits) over all fingerprints."""
 
@@ -239,23 +255,41 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
     have fingerprint 0 and are linked like any other. Repeated rows give repeated rows; an
     empty table gives an empty result. Other columns of ``docs`` are ignored.
     """
+    return _groups(docs, shingle_words, distance).select("doc_id", "fingerprint", "component_id")
+
+
+def _groups(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """The groups, with the fingerprint that stands for each: one of its smallest doc_id."""
     found = materialize(fingerprints(docs, shingle_words))
     prints = materialize(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(links(prints, distance), "a", "b")
     joined = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = materialize(joined.join(smallest, "component").select("fingerprint", "component_id"))
-    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    first = F.when(F.col("first_id").isNotNull(), F.struct("first_id", "fingerprint"))
+    smallest = joined.groupBy("component").agg(F.min(first).alias("first"))
+    named = materialize(
+        joined.join(smallest, "component").select(
+            "fingerprint", F.col("first.first_id").alias("component_id"), F.col("first.fingerprint").alias("kept")
+        )
+    )
+    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "kept")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """The documents with one left of each near-duplicate group: the one with the smallest doc_id.
 
-    Columns are those of ``docs``. A row that repeats both doc_id and text goes too. Rows
-    without a doc_id cannot be named in a group and stay.
+    Columns are those of ``docs``. Different texts under one doc_id are told apart by their
+    fingerprints. Rows without a doc_id cannot be named in a group and stay, but for repeats.
     """
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    dropped = (
+        _groups(docs, shingle_words, distance)
+        .where("doc_id != component_id or fingerprint != kept")
+        .select(F.col("doc_id").alias("dropped_id"), F.col("fingerprint").alias("dropped_fingerprint"))
+        .distinct()
+    )
+    marked = _with_fingerprint(docs, shingle_words)
+    same = (marked["doc_id"] == dropped["dropped_id"]) & (marked["own_fingerprint"] == dropped["dropped_fingerprint"])
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))
+    kept = marked.join(dropped, same, "left_anti").withColumn("unnamed_text", unnamed)
+    return kept.dropDuplicates(["doc_id", "own_fingerprint", "unnamed_text"]).select(*docs.columns)

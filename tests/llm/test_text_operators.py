@@ -104,6 +104,12 @@ def test_simhash_groups_equal_all_pairs(spark, odd, empty, monkeypatch):
     assert kept.columns == odd.columns and kept.where("doc_id is null").count() == 1
 
 
+def test_each_group_keeps_one_row_when_texts_share_an_id(spark):
+    rows = [(3, "one two three four"), (5, "one two three four"), (5, "quite another text here"), (5, "Quite another text here"), (None, "no id")]
+    kept = simhash_groups.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, "no id"), (3, rows[0][1]), (5, rows[2][1])]
+
+
 def test_thresholds_cover_the_distance():
     share = np.full(64, 0.5)
     for rows in (100, 10**6, 10**10):
