@@ -22,11 +22,16 @@ from sparkfeeds.llm import (
     secret_scan,
     simhash_groups,
     source_mixing,
+    spelling_variants,
+    target_sampling,
+    token_counts,
     vector_search,
 )
 
 #: The SentencePiece model in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Texts with more tokens than this do not fit a training window.
+TOKEN_LIMIT = 4096
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -125,3 +130,20 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = vector_search.usable(_table(spark, source_dir, "embeddings"))
     found = vector_search.nearest(vectors, vectors.where("id % 100 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def spelling_variants_of_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every word that occurs three times, with the spelling it is most likely a variant of."""
+    return spelling_variants.spelling_groups(_table(spark, source_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its weight for the benchmark's texts; a tenth is drawn and ranked."""
+    return target_sampling.draw(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds TOKEN_LIMIT."""
+    counter = token_counts.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    counts = token_counts.count_tokens(_table(spark, source_dir, "documents"), counter)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
