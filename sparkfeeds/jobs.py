@@ -18,8 +18,20 @@ from pyspark.sql import types as T
 from sparkfeeds import feeds, schemas
 from sparkfeeds.functions import cleaning, sql_text
 from sparkfeeds.operators import columns as ops
+from sparkfeeds.operators import graph
 from sparkfeeds.operators import tables as table_ops
-from sparkfeeds.plans import demand_plan, forecast, late_orders, loads, master, orders, quality, remap
+from sparkfeeds.plans import (
+    demand_plan,
+    forecast,
+    late_orders,
+    loads,
+    master,
+    order_lines,
+    orders,
+    quality,
+    remap,
+    unit_paths,
+)
 from sparkfeeds.sources import csv_feed
 from sparkfeeds.sources import feed_tables as ft
 
@@ -732,3 +744,19 @@ def late_shipment_risk(spark: SparkSession, source_dir: str, env: str = DEFAULT_
     cases = late_orders.late_cases(_feed(spark, source_dir, ft.OPEN_ORDERS))
     _replace(late_orders.held_out_error(cases), f"{loads.database_for(env)}.{LATE_RISK_ERROR_TABLE}")
     return late_orders.late_shipment_risk(cases)
+
+
+def uom_conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Factors between all units of a product that conversions link, also through other units."""
+    return unit_paths.uom_conversion_paths(_feed(spark, source_dir, ft.UOM))
+
+
+def order_line_tracking(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Order lines kept, changed, added and removed between exports.
+
+    Also writes the table order_line_history, where a line has one id over all exports.
+    """
+    runs = graph.materialize(order_lines.line_runs(_feed(spark, source_dir, ft.OPEN_ORDERS)))
+    paired = graph.materialize(order_lines.paired_lines(runs))
+    _replace(order_lines.order_line_history(runs, paired), f"{loads.database_for(env)}.order_line_history")
+    return order_lines.order_line_changes(paired)
