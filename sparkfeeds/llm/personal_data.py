@@ -56,13 +56,16 @@ WIDE_NEEDS = {
 }
 #: Kinds whose wide generator finds whole runs; every part of a run that matches one of these is proposed.
 PARTS = {
-    "card": tuple(rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}" for n in range(16, 20)),
-    "ip": (rf"^{_PART}(?:{_POINT}{_PART}){{3}}(?![0-9])",),
+    "card": tuple(rf"[0-9](?:[\x20-]?[0-9]){{{n - 1}}}" for n in range(16, 20)),
+    "ip": (rf"{_PART}(?:{_POINT}{_PART}){{3}}",),
 }
-#: No part is longer than this.
-_LONGEST_PART = 80
+_MARK = "\u0001"
+#: One number in this many passes the check digit of cards by chance.
+CHANCE = 10
+#: A row of numbers counts as holding no cards until this many more are valid than chance explains.
+ROW_EVIDENCE = 10
 #: Of the accepted candidates whose class is known, the share that must be confirmed ones.
-PRECISION = 0.95
+PRECISION = {"email": 0.95, "phone": 0.95, "ip": 0.95, "card": 0.8}
 
 _DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
 #: Notations that show that a candidate is something else.
@@ -81,27 +84,60 @@ OTHER = {
     ),
 }
 
-_SPANS = "array<struct<start:int,end:int,value:string>>"
+_FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
+#: Characters before a match in which context counts.
+_CONTEXT = 40
+#: Matches added up together: appending to a list copies it, so lists are kept short and joined at the end.
+_TOGETHER = 256
 
 
-def _spans(text: Column, pattern: str) -> Column:
-    """array<struct<start, end, value>> of all matches, in code points, end exclusive.
+def _bound(value: Column, result) -> Column:
+    """``result`` of a value that is computed once, however often the expression names it."""
+    return F.transform(F.array(value), result)[0]
+
 
-    The texts between the matches and the matches themselves come from the same pattern;
-    their lengths add up to the positions.
+def _located(gaps: Column, values: Column, advance: bool = True) -> Column:
+    """Spans of matches, in code points, end exclusive, from the texts before each match.
+
+    ``before`` is the end of that text. With ``advance`` off, the next text starts where the
+    match does, as for matches that overlap.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    step = F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("found"))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["end"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("end"), F.concat(state["found"], F.array(span)).alias("found"))
+        before = F.substring(pair["gap"], F.lit(-_CONTEXT), F.lit(_CONTEXT))
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
+        return F.struct(
+            (end if advance else start).alias("end"), F.concat(state["found"], F.array(span)).alias("found")
+        )
+
+    def add_several(state: Column, part: Column) -> Column:
+        start = F.struct(state["end"].alias("end"), F.array().cast(_FOUND).alias("found"))
+        return _bound(
+            F.aggregate(part, start, add),
+            lambda s: F.struct(s["end"].alias("end"), F.concat(state["found"], F.array(s["found"])).alias("found")),
+        )
 
     pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    return F.aggregate(pairs, step, add, lambda state: state["found"])
+    none = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{_FOUND}>").alias("found"))
+    return _bound(
+        pairs,
+        lambda all_pairs: F.aggregate(
+            F.transform(
+                F.sequence(F.lit(0), F.floor(F.size(all_pairs) / _TOGETHER).cast("int")),
+                lambda i: F.slice(all_pairs, i * _TOGETHER + 1, F.lit(_TOGETHER)),
+            ),
+            none,
+            add_several,
+            lambda state: F.flatten(state["found"]),
+        ),
+    )
+
+
+def _spans(text: Column, pattern: str) -> Column:
+    """All matches of a pattern; the texts between them come from the same pattern."""
+    return _located(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
 
 
 def _digits(value: Column) -> Column:
@@ -122,45 +158,45 @@ def _valid(kind: str, value: Column) -> Column:
 def strict_spans(text: Column, kind: str) -> Column:
     """Valid matches of a strict pattern; a match that fails its rule is dropped, not retried."""
     found = F.filter(_spans(text, STRICT[kind]), lambda s: _valid(kind, s["value"]))
-    return F.when(text.rlike(NEEDS[kind]), found).otherwise(F.array().cast(_SPANS))
+    return F.when(text.rlike(NEEDS[kind]), found).otherwise(F.array().cast(_FOUND))
 
 
 def _parts(run: Column, kind: str) -> Column:
-    """Parts of a run as spans; ``whole`` if it is what the strict pattern reads, ``cut`` if digits adjoin it."""
+    """Parts of a run that end where its digits end. They may overlap.
 
-    def starting(at: Column) -> Column:
-        here = F.substring(run["value"], at, F.lit(_LONGEST_PART))
-        before = F.substring(run["value"], at - 1, F.when(at > 1, 1).otherwise(0))
+    ``whole`` is true for what the strict pattern reads, ``others`` counts the run's groups of
+    four digits and more outside the part: many of them make it a row of numbers.
+    """
 
-        def part(value: Column) -> Column:
-            after = F.substring(run["value"], at + F.length(value), F.lit(1))
-            start = run["start"] + at - 1
-            return F.struct(
-                start.alias("start"),
-                (start + F.length(value)).alias("end"),
-                value.alias("value"),
-                ((at == 1) & ((F.lit(kind) == "ip") | (value == run["value"]))).alias("whole"),
-                (before.rlike("[0-9]") | after.rlike("[0-9]")).alias("cut"),
-            )
+    def of_pattern(pattern: str) -> Column:
+        # Empty matches in front of each part; the mark can't occur in a run.
+        here = rf"(?<![0-9])(?=({pattern})(?![0-9]))"
+        gaps = F.split(F.regexp_replace(run["value"], here, _MARK), _MARK, -1)
+        return _located(gaps, F.regexp_extract_all(run["value"], F.lit(here), F.lit(1)), advance=False)
 
-        found = F.array(*(F.regexp_extract(here, p, 0) for p in PARTS[kind]))
-        return F.transform(F.filter(found, lambda value: value != ""), part)
+    def groups(value: Column) -> Column:
+        return F.size(F.regexp_extract_all(value, F.lit("[0-9]{4,}"), F.lit(0)))
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(run["value"])), starting))
+    def part(found: Column, in_run: Column) -> Column:
+        return F.struct(
+            (run["start"] + found["start"]).alias("start"),
+            (run["start"] + found["end"]).alias("end"),
+            found["value"].alias("value"),
+            run["before"].alias("before"),
+            ((found["start"] == 0) & ((F.lit(kind) == "ip") | (found["value"] == run["value"]))).alias("whole"),
+            (in_run - groups(found["value"])).alias("others"),
+        )
 
+    found = F.concat(*(of_pattern(p) for p in PARTS[kind]))
+    return _bound(groups(run["value"]), lambda in_run: F.transform(found, lambda f: part(f, in_run)))
 
-def _proposed(text: Column, kind: str) -> Column:
-    """Spans of the wide generator, with ``whole`` and ``cut`` as in ``_parts``.
 
-    A part of an address is never cut. A card number that fails its check digit is proposed
-    only where it is cut: there it shows what parts of longer numbers look like. Elsewhere
-    it has the layout of a card, and only the check digit speaks against it.
-    """
+def _proposed(text: Column, kind: str) -> Column:
+    """Spans of the wide generator, with ``whole`` and ``others`` as in ``_parts``."""
     runs = _spans(text, WIDE[kind])
     if kind not in PARTS:
-        return F.transform(runs, lambda s: s.withField("whole", F.lit(True)).withField("cut", F.lit(False)))
-    parts = F.flatten(F.transform(runs, lambda run: _parts(run, kind)))
-    return F.filter(parts, lambda s: ~s["cut"] if kind == "ip" else s["cut"] | _valid(kind, s["value"]))
+        return F.transform(runs, lambda s: s.withField("whole", F.lit(True)).withField("others", F.lit(0)))
+    return F.flatten(F.transform(runs, lambda run: _parts(run, kind)))
 
 
 #: Words before a candidate that speak for its kind.
@@ -170,17 +206,12 @@ _NEARBY = {
     "email": r"(?i)\b(?:e-?mail|mail|contact|write|reach|address)\b",
     "phone": r"(?i)\b(?:tel|telephone|phone|call|mobile|cell|fax|contact)\b",
 }
-_CONTEXT = 40
 
 #: How many values each feature has: amount, groups, separators, context, long groups.
 _VALUES = (6, 6, 3, 2, 2)
 
 
-def _before(text: Column, span: Column) -> Column:
-    return F.substring(text, F.greatest(span["start"] - _CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(_CONTEXT)))
-
-
-def _code(kind: str, text: Column, span: Column) -> Column:
+def _code(kind: str, span: Column) -> Column:
     """Format and context of a candidate, as one number in mixed radix."""
     value = span["value"]
     if kind == "email":
@@ -190,20 +221,21 @@ def _code(kind: str, text: Column, span: Column) -> Column:
         separators = F.when(value.rlike(r"[A-Za-z]{2,}$"), 2).when(value.rlike("[A-Za-z]$"), 1).otherwise(0)
         long_groups = value.rlike("[0-9]{5,}")
     elif kind in PARTS:
-        # The layout inside says little; what counts is whether the part stands alone.
-        amount, groups, separators, long_groups = F.lit(0), F.lit(1), F.lit(0), span["cut"]
+        # A single group of digits is no row of numbers, whatever stands beside it.
+        alone = ~value.rlike(r"[\x20-]")
+        amount = F.when(alone | (F.lit(kind) == "ip"), 0).otherwise(F.least(span["others"], F.lit(5)))
+        groups, separators, long_groups = F.lit(1), F.lit(0), alone
     else:
         digits = F.length(_digits(value))
         amount = F.greatest(F.lit(0), F.least(F.floor((digits - 6) / 2), F.lit(5)))
         groups = F.size(F.split(F.regexp_replace(value, r"^[+(]+", ""), r"[\x20().-]+", -1))
         separators = F.when(value.rlike(r"[()]"), 2).when(value.rlike(r"[\x20-]"), 1).otherwise(0)
         long_groups = value.rlike("[0-9]{5,}")
-    before = _before(text, span)
     parts = (
         amount,
         F.greatest(F.lit(0), F.least(groups - 1, F.lit(5))),
         separators,
-        before.rlike(_NEARBY[kind]).cast("int"),
+        span["before"].rlike(_NEARBY[kind]).cast("int"),
         long_groups.cast("int"),
     )
     code = F.lit(0)
@@ -217,17 +249,39 @@ def _confirmed(kind: str, span: Column) -> Column:
     return span["whole"] & span["value"].rlike(f"^(?:{STRICT[kind]})$") & _valid(kind, span["value"])
 
 
-def _refuted(kind: str, text: Column, span: Column) -> Column:
+def _refuted(kind: str, span: Column) -> Column:
     """Is the candidate known to be something else?"""
     value = span["value"]
-    if kind == "card":
-        return ~_valid(kind, value)
     if kind == "ip":
-        return _before(text, span).rlike(r"(?i)\b(?:v|ver|version|release|section|chapter|oid)[.:]?\x20?$")
+        return span["before"].rlike(r"(?i)\b(?:v|ver|version|release|section|chapter|oid)[.:]?\x20?$")
     other = value.rlike(OTHER[kind])
     return other | ~_valid(kind, value) if kind == "phone" else other
 
 
+def _known(kind: str, span: Column) -> Column:
+    """True if a candidate is confirmed, false if it is known to be something else, else NULL.
+
+    Of cards, the check digit alone decides; ``fit`` allows for chance.
+    """
+    if kind == "card":
+        return _valid(kind, span["value"])
+    return F.when(_confirmed(kind, span), True).when(_refuted(kind, span), False)
+
+
+def _beyond_chance(counts: dict[int, list[float]]) -> dict[int, list[float]]:
+    """Per feature code of cards, how many valid numbers are other numbers, and how many are cards.
+
+    Rows of numbers, which the first feature tells, start with evidence against them.
+    """
+    amounts, *others = _VALUES
+    rows = {amount * int(np.prod(others)) + rest: [0.0, 0.0] for amount in range(1, amounts) for rest in range(4)}
+    result = {}
+    for code, (invalid, valid) in (rows | counts).items():
+        cards = max(valid - invalid / (CHANCE - 1) - ROW_EVIDENCE * (code in rows), 0.0)
+        result[code] = [valid - cards + (code in rows), cards]
+    return result
+
+
 def _candidates(text: Column, kind: str) -> Column:
     """Proposed spans with their feature code and class.
 
@@ -239,8 +293,8 @@ def _candidates(text: Column, kind: str) -> Column:
         lambda s: F.struct(
             s["start"].alias("start"),
             s["end"].alias("end"),
-            _code(kind, text, s).alias("code"),
-            F.when(_confirmed(kind, s), True).when(_refuted(kind, text, s), False).alias("confirmed"),
+            _code(kind, s).alias("code"),
+            _known(kind, s).alias("confirmed"),
         ),
     )
     none = F.array().cast("array<struct<start:int,end:int,code:int,confirmed:boolean>>")
@@ -266,7 +320,13 @@ def fit(docs: DataFrame) -> dict[str, list[int]]:
     grid = np.stack(np.unravel_index(np.arange(int(np.prod(_VALUES))), _VALUES), axis=1).astype(float)
     accepted = {}
     for kind in WIDE:
-        rows = sorted((r["code"], r["confirmed"], r["count"]) for r in counts if r["kind"] == kind)
+        by_code: dict[int, list[float]] = {}
+        for r in counts:
+            if r["kind"] == kind:
+                by_code.setdefault(r["code"], [0.0, 0.0])[r["confirmed"]] += r["count"]
+        if kind == "card":
+            by_code = _beyond_chance(by_code)
+        rows = [(code, y, n) for code, classes in sorted(by_code.items()) for y, n in enumerate(classes) if n]
         codes = np.array([r[0] for r in rows], int)
         y, n = np.array([r[1] for r in rows], float), np.array([r[2] for r in rows], float)
         if not y.any():
@@ -275,7 +335,7 @@ def fit(docs: DataFrame) -> dict[str, list[int]]:
         model = boosted_trees.fit(grid[codes], y, weight=n)
         order = np.argsort(-model.probability(grid[codes]), kind="stable")
         scores = model.probability(grid[codes])[order]
-        precise = np.cumsum((n * y)[order]) / np.cumsum(n[order]) >= PRECISION
+        precise = np.cumsum((n * y)[order]) / np.cumsum(n[order]) >= PRECISION[kind]
         last_of_score = np.append(scores[1:] != scores[:-1], True)
         fine = np.flatnonzero(precise & last_of_score)
         if not len(fine):
@@ -291,6 +351,11 @@ def _plain(spans: Column) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
 
+def _numbers(spans: Column) -> Column:
+    """Each span as one number."""
+    return F.transform(spans, lambda s: F.shiftleft(s["start"].cast("bigint"), 32) + s["end"])
+
+
 def with_spans(docs: DataFrame, accepted: dict[str, list[int]]) -> DataFrame:
     """``docs`` with columns pii_base and pii_spans, maps from each kind to its spans in order.
 
@@ -307,12 +372,20 @@ def with_spans(docs: DataFrame, accepted: dict[str, list[int]]) -> DataFrame:
         if not accepted.get(kind):
             return F.array().cast("array<struct<start:int,end:int>>")
         fits = F.filter(
-            _candidates(text, kind),
-            lambda c: c["code"].isin(accepted[kind])
-            & F.coalesce(c["confirmed"], F.lit(True))
-            & ~F.exists(taken, lambda t: (t["start"] < c["end"]) & (c["start"] < t["end"])),
+            _candidates(text, kind), lambda c: c["code"].isin(accepted[kind]) & F.coalesce(c["confirmed"], F.lit(True))
+        )
+        # Most are strict matches themselves: as whole numbers, those are taken out at once.
+        new = F.array_except(_numbers(fits), _numbers(F.col(f"pii_base.{kind}")))
+        spans = F.transform(
+            new,
+            lambda n: F.struct(
+                F.shiftright(n, 32).cast("int").alias("start"), n.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("end")
+            ),
+        )
+        return _bound(
+            taken,
+            lambda t: F.filter(spans, lambda c: ~F.exists(t, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))),
         )
-        return _plain(fits)
 
     every = F.struct(*(F.array_sort(F.concat(F.col(f"pii_base.{k}"), added(k))).alias(k) for k in KINDS))
     return found.withColumn("pii_spans", every)
@@ -329,12 +402,18 @@ def listed(spans: str) -> Column:
     )
 
 
+#: Characters that ``redact`` works on at a time, so that it need not count from the start of a text.
+_PIECE = 4096
+
+
 def redact(docs: DataFrame, accepted: dict[str, list[int]]) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, as in [EMAIL].
 
     Overlapping spans become one, named for the first. A column n_chars is brought up to
     date where it exists; texts without personal data, NULL ones too, stay as they are.
     """
+    # The row travels as one value, so that its columns can have any names.
+    found = with_spans(docs.select(F.struct("*").alias("doc"), "text"), accepted)
     labelled = F.array_sort(
         F.concat(
             *(
@@ -343,21 +422,33 @@ def redact(docs: DataFrame, accepted: dict[str, list[int]]) -> DataFrame:
             )
         )
     )
-    text = F.col("text")
 
-    def replace(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["end"] + 1, span["start"] - state["end"])
-        fresh = span["start"] >= state["end"]
-        return F.struct(
-            F.greatest(state["end"], span["end"]).alias("end"),
-            F.when(fresh, F.concat(state["text"], before, span["name"])).otherwise(state["text"]).alias("text"),
+    def redacted(piece: Column, at: Column, spans: Column) -> Column:
+        """A piece of the text that starts at ``at``, with the spans that reach into it replaced."""
+
+        def replace(state: Column, span: Column) -> Column:
+            before = F.substring(piece, state["end"] - at + 1, F.greatest(span["start"] - state["end"], F.lit(0)))
+            name = F.when((span["start"] >= state["end"]) & (span["start"] >= at), span["name"]).otherwise("")
+            return F.struct(
+                F.greatest(state["end"], span["end"]).alias("end"), F.concat(state["text"], before, name).alias("text")
+            )
+
+        here = F.filter(spans, lambda s: (s["start"] < at + _PIECE) & (s["end"] > at))
+        # A span that an earlier one overlaps has no name of its own, also when a piece begins between them.
+        start = F.struct(at.alias("end"), F.lit("").alias("text"))
+        return F.aggregate(
+            here, start, replace, lambda s: F.concat(s["text"], F.substring(piece, s["end"] - at + 1, F.lit(_PIECE)))
         )
 
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
-    replaced = F.aggregate(
-        labelled, start, replace, lambda state: F.concat(state["text"], F.substring(text, state["end"] + 1, F.length(text)))
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    replaced = _bound(
+        labelled,
+        lambda spans: F.array_join(F.transform(pieces, lambda piece, i: redacted(piece, i * _PIECE, spans)), ""),
     )
-    changed = with_spans(docs, accepted).withColumn("text", F.when(F.size(labelled) > 0, replaced).otherwise(text))
+    text = F.when(F.size(labelled) > 0, replaced).otherwise(F.col("text"))
+    changed = found.select("doc", text.alias("text"), (F.size(labelled) > 0).alias("found"))
+    columns = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size(labelled) > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("found"), length).otherwise(F.col("doc.n_chars"))
+    return changed.select(*(columns.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns))

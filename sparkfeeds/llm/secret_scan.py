@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -96,9 +98,14 @@ def _unquoted_value(text: str, at: int) -> tuple[int, int, str] | None:
     match = _RUN.match(text, at)
     if match is None or _CODE.match(match["run"]):
         return None
-    value = match["run"].rstrip(",;")
-    while value and value[-1] in ")}]" and value.count(value[-1]) > value.count("({["[")}]".index(value[-1])]):
-        value = value[:-1].rstrip(",;")
+    value = match["run"]
+    surplus = {close: value.count(close) - value.count(opening) for opening, close in ("()", "{}", "[]")}
+    length = len(value)
+    while length and (value[length - 1] in ",;" or surplus.get(value[length - 1], 0) > 0):
+        length -= 1
+        if value[length] in surplus:
+            surplus[value[length]] -= 1
+    value = value[:length]
     start = match.start("run")
     return (start, start + len(value), value) if value and _AFTER.match(text, start + len(value)) else None
 
@@ -186,8 +193,12 @@ def secret_spans(text: str) -> list[tuple[int, str, int]]:
         for start, end, literal, name in assigned_literals(text):
             score = name_weight(name) + literal_weight(literal)
             scores[start, end] = max(scores.get((start, end), 0.0), score)
+        spans.sort()
+        starts = [s for s, _, _ in spans]
+        reach = list(accumulate((e for _, _, e in spans), max))
         for (start, end), score in scores.items():
-            if score >= THRESHOLD and not any(s < end and start < e for s, k, e in spans if k != "literal"):
+            before = bisect_left(starts, end)
+            if score >= THRESHOLD and not (before and reach[before - 1] > start):
                 spans.append((start, "literal", end))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1])))
 

@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
-from support import SF_MAIN
+from support import DATA_ROOT, SF_MAIN
 
 from sparkfeeds.llm import (
     boosted_trees,
@@ -247,6 +249,27 @@ def test_cards_and_addresses_beside_other_digits_are_found(spark):
     assert redacted == ["paid [CARD] 12/27", "[CARD] [CARD]", "at 999.[IP]", "at [IP]", *texts[4:6], "[CARD]", "[IP]"]
 
 
+@pytest.mark.parametrize("learnt_from", ["sf0.001", "sf0.1"])
+def test_rows_of_numbers_are_left_alone(spark, learnt_from):
+    # Numbers made up for the test; about one in ten runs of 16 digits passes the check digit of cards.
+    pick = random.Random(3)
+    rows = [" ".join(str(pick.randint(1000, 9999)) for _ in range(n)) for n in (5, 12, 30) for _ in range(100)]
+    docs = spark.createDataFrame([(i, f"by month: {t}", "mine") for i, t in enumerate(rows)], "doc_id long, text string, pii_base string")
+    accepted = personal_data.fit(spark.read.parquet(os.path.join(DATA_ROOT, learnt_from, "documents.parquet")))
+    assert sorted(personal_data.redact(docs, accepted).collect()) == sorted(docs.collect())
+    card = spark.createDataFrame([(1, "paid 4111 1111 1111 1111 12/27")], "doc_id long, text string")
+    assert personal_data.redact(card, accepted).first().text == "paid [CARD] 12/27"
+
+
+def test_redaction_of_a_long_text_equals_that_of_its_lines(spark):
+    # Made-up addresses; a line starts anywhere in the pieces that long texts are cut into.
+    lines = [f"é🙂{i} mail jane{i}@mail.example.org or 10.0.{i % 256}.1, +1 (988) 555-2485" + "x" * (i % 7) for i in range(3000)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*lines, "\n".join(lines)])], "doc_id long, text string")
+    redacted = [r.text for r in personal_data.redact(docs, personal_data.fit(docs)).orderBy("doc_id").collect()]
+    assert redacted[0] == "é🙂0 mail [EMAIL] or [IP], [PHONE]"
+    assert redacted[-1] == "\n".join(redacted[:-1])
+
+
 def test_loose_notation_is_found_however_common_it_is(spark):
     # Numbers and addresses are made up for the test.
     texts = ["ask +1 (988) 555-2485 or jane@mail.example.org"] * 60 + ["ask 1 (988) 555-2485 or jane (at) mail (dot) org"] * 40
@@ -278,6 +301,33 @@ def test_secrets_by_pattern_and_by_name(odd, empty):
     assert secret_scan.find_secrets(empty).collect() == []
 
 
+def test_base_secrets_equal_the_plain_patterns(spark):
+    rules = [
+        ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
+    docs = table(spark, "documents").select("doc_id", "text")
+    found = {r.doc_id: r for r in secret_scan.find_secrets(docs).collect()}
+    for doc_id, text in docs.collect():
+        spans = [(m.start(), i, m.end()) for i, (_, p, g, n) in enumerate(rules) for m in re.finditer(p, text or "") if len(m[g]) >= n]
+        listed = ",".join(f"{rules[i][0]}:{start}:{end}" for start, i, end in sorted(spans))
+        assert found[doc_id].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert found[doc_id].n_assign == sum(i == 0 for _, i, _ in spans)
+
+
+def test_long_texts_of_secrets_take_time_in_proportion():
+    # Credentials made up for the test. Ten times the text may take thirty times as long, not a hundred times.
+    def seconds(lines):
+        text = "".join(f"db_pwd_{i} = 'aB3$xY9!{i}'\npassword=abcdef1234567{i}\n" for i in range(lines)) + "pwd=x" + ")" * lines
+        start = time.process_time()
+        assert len(secret_scan.secret_spans(text)) == 2 * lines
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(10_000) < 30 * seconds(1_000)
+
+
 @pytest.mark.parametrize(
     "text, secret",
     [
