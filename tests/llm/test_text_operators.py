@@ -319,7 +319,7 @@ def test_base_secrets_equal_the_plain_patterns(spark):
 def test_long_texts_of_secrets_take_time_in_proportion():
     # Credentials made up for the test. Ten times the text may take thirty times as long, not a hundred times.
     def seconds(lines):
-        text = "".join(f"db_pwd_{i} = 'aB3$xY9!{i}'\npassword=abcdef1234567{i}\n" for i in range(lines)) + "pwd=x" + ")" * lines
+        text = "".join(f"db_pwd_{i} = 'aB3$xY9!{i}'\npassword=ghijklmnop{i}xyz\n" for i in range(lines)) + "pwd=x" + ")" * lines
         start = time.process_time()
         assert len(secret_scan.secret_spans(text)) == 2 * lines
         return time.process_time() - start
