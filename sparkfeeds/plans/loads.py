@@ -24,7 +24,9 @@ from sparkfeeds import feeds, schemas
 from sparkfeeds.feeds import FeedSpec
 from sparkfeeds.functions import cleaning
 from sparkfeeds.operators.columns import drop_unnamed, load_time, quoted, resolve_headers
-from sparkfeeds.operators.tables import WriteResult, conform_to_table, overwrite_table
+from sparkfeeds.operators.digest import rows_digest
+from sparkfeeds.operators.tables import WriteResult, conform_to_table, overwrite_table, table_exists
+from sparkfeeds.plans.renamed_headers import explain_missing_headers
 
 DEFAULT_SCHEMA = "planning"
 
@@ -91,8 +93,15 @@ def load_feed(
     database: str,
     loaded_at: datetime | str | None = None,
     allow_empty: bool = False,
+    earlier: DataFrame | None = None,
 ) -> WriteResult:
-    """Project a feed and replace its target table in one step."""
+    """Project a feed and replace its target table in one step.
+
+    If headers are absent the load fails before it writes; given an ``earlier`` delivery, the
+    error names the columns that they were probably renamed to.
+    """
+    if earlier is not None:
+        explain_missing_headers(drop_unnamed(earlier), drop_unnamed(raw), spec.mapped_headers)
     body = project_feed(raw, spec, loaded_at)
     name = f"{database}.{spec.table}"
     return overwrite_table(body, name, schemas.TABLE_SCHEMAS[spec.table], allow_empty=allow_empty)
@@ -125,6 +134,37 @@ def refresh_all(
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
+def refresh_changed_feeds(
+    spark: SparkSession,
+    feed_frames: Mapping[str, DataFrame | Callable[[], DataFrame]],
+    env: str,
+    loaded_at: datetime | str | None = None,
+    schema_name: str = DEFAULT_SCHEMA,
+    catalog: str | None = None,
+) -> DataFrame:
+    """Refresh only the tables, forecast included, whose feed would give them other rows.
+
+    What a load would write is compared with the table itself, but for ``row_id`` and the load
+    time, so nothing has to be remembered between runs. The order of rows doesn't matter. An
+    unchanged table keeps its rows, ids and load time. Returns table_name, refreshed and rows.
+    """
+    database = database_for(env, schema_name, catalog)
+    specs = (*feeds.REFRESH_ORDER, feeds.FORECAST)
+    sources = [feed_frames[spec.name] for spec in specs]
+    opened = [source() if callable(source) else source for source in sources]
+    done: list[tuple[str, bool, int]] = []
+    for spec, raw in zip(specs, opened):
+        name = f"{database}.{spec.table}"
+        stamps = {rule.target for rule in spec.rules if rule.kind == "loaded_at"}
+        compared = [f.name for f in schemas.TABLE_SCHEMAS[spec.table].fields if f.name not in {"row_id", *stamps}]
+        current = rows_digest(spark.table(name), compared) if table_exists(spark, name) else None
+        if current == rows_digest(project_feed(raw, spec), compared):
+            done.append((spec.table, False, current[0]))
+        else:
+            done.append((spec.table, True, load_feed(raw, spec, database, loaded_at).rows))
+    return spark.createDataFrame(done, "table_name string, refreshed boolean, rows bigint")
+
+
 def feeds_from_config(spark: SparkSession, config: Mapping, env: str) -> dict[str, Callable[[], DataFrame]]:
     """Resolve export file locations from a configuration and read them as CSV feeds.
 
