@@ -24,6 +24,7 @@ from sparkfeeds.plans import (
     demand_plan,
     forecast,
     late_orders,
+    level_shifts,
     loads,
     master,
     order_lines,
@@ -760,3 +761,8 @@ def order_line_tracking(spark: SparkSession, source_dir: str, env: str = DEFAULT
     paired = graph.materialize(order_lines.paired_lines(runs))
     _replace(order_lines.order_line_history(runs, paired), f"{loads.database_for(env)}.order_line_history")
     return order_lines.order_line_changes(paired)
+
+
+def forecast_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which the forecast of an SKU in a country moves to a lasting new level."""
+    return level_shifts.forecast_level_shifts(_feed(spark, source_dir, ft.FORECAST))

@@ -24,7 +24,7 @@ def missing_headers(columns: Sequence[str], headers: Sequence[str]) -> list[str]
 
 def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(place, value, n): how many rows hold a cleaned value in the column at a place; NULL is a value."""
-    cells = [F.struct(F.lit(i).alias("place"), clean(quoted(c)).alias("value")) for i, c in enumerate(columns)]
+    cells = [F.struct(F.lit(i).alias("place"), clean(quoted(c).cast("string")).alias("value")) for i, c in enumerate(columns)]
     return df.select(F.inline(F.array(*cells))).groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
