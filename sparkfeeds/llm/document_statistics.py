@@ -144,8 +144,8 @@ def features(counts: np.ndarray) -> np.ndarray:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """(doc_id, text, label) of at most ``most`` labelled documents, chosen by a hash of doc_id.
 
-    The chosen labels are bounded by ``most``, so they are broadcast; texts never move.
-    Labels that are NULL are left out.
+    The chosen labels are bounded by ``most``, so they are broadcast, and only their texts move.
+    Labels that are NULL are left out. Of documents with the same id and label, the smallest text counts.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
@@ -153,9 +153,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
         .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label")
         .limit(most)
     )
-    return docs.select("doc_id", "text").join(
-        F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")
-    ).select("doc_id", "text", "label")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+    return labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("doc_id", "text", "label")
 
 
 def labelled_features(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[np.ndarray, np.ndarray]:

@@ -124,6 +124,8 @@ def balance(counted: DataFrame, targets: DataFrame) -> DataFrame:
         )
         if state.where(F.col("gap") > 0).isEmpty():
             break
+    else:
+        raise ArithmeticError(f"some source is not near its target after {MOST_STEPS} steps")
     return counted.join(state, F.col("source").eqNullSafe(F.col("of"))).select(
         "source", "size", "documents", "target", _rate().alias("rate")
     )

@@ -22,6 +22,7 @@ from sparkfeeds.llm import (
     boosted_trees,
     chat_windows,
     compression_toxicity,
+    document_statistics,
     personal_data,
     piece_encoding,
     quality_ranking,
@@ -249,6 +250,13 @@ def test_cards_and_addresses_beside_other_digits_are_found(spark):
     assert redacted == ["paid [CARD] 12/27", "[CARD] [CARD]", "at 999.[IP]", "at [IP]", *texts[4:6], "[CARD]", "[IP]"]
 
 
+def test_repeated_ids_do_not_exceed_the_sample(spark):
+    docs = spark.createDataFrame([(i % 7, f"text {i}") for i in range(500)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(7)], "doc_id long, quality int")
+    sample = document_statistics.labelled_sample(docs, labels, "quality", 5).collect()
+    assert len(sample) == 5 and all(r.text == min(f"text {i}" for i in range(r.doc_id, 500, 7)) for r in sample)
+
+
 @pytest.mark.parametrize("learnt_from", ["sf0.001", "sf0.1"])
 def test_rows_of_numbers_are_left_alone(spark, learnt_from):
     # Numbers made up for the test; about one in ten runs of 16 digits passes the check digit of cards.
