@@ -172,8 +172,8 @@ def feeds_from_config(spark: SparkSession, config: Mapping, env: str) -> dict[st
     ``prod`` there, as the export directories are), ``directory`` and the file keys of
     ``sparkfeeds.feeds``. Every key is checked before anything is read. ``options`` may map
     a file key to reader options of that file: ``sep`` (a tab, say), ``encoding``, and
-    ``multiline``, which can be off where no field holds a line break, so that one large
-    file is read by many tasks.
+    ``multiline``, which can be off where no field holds a line break; that spares a look at
+    every quote.
     """
     from sparkfeeds.sources.csv_feed import read_feed
 
