@@ -23,14 +23,17 @@ from sparkfeeds.operators import tables as table_ops
 from sparkfeeds.plans import (
     demand_plan,
     forecast,
+    forecast_bridge,
     late_orders,
     level_shifts,
     loads,
     master,
     order_lines,
     orders,
+    plan_history,
     quality,
     remap,
+    sku_spelling,
     unit_paths,
 )
 from sparkfeeds.sources import csv_feed
@@ -766,3 +769,21 @@ def order_line_tracking(spark: SparkSession, source_dir: str, env: str = DEFAULT
 def forecast_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months in which the forecast of an SKU in a country moves to a lasting new level."""
     return level_shifts.forecast_level_shifts(_feed(spark, source_dir, ft.FORECAST))
+
+
+def demand_plan_history(spark: SparkSession, source_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Replace the plan history, the demand plan as every past order export would have given it, and return it."""
+    names = (ft.FORECAST, ft.OPEN_ORDERS, ft.REMAP, ft.LOCATION, ft.UOM, ft.SKU_MASTER)
+    history = plan_history.demand_plan_history(*_feeds(spark, source_dir, *names))
+    return _replace(history, f"{loads.database_for(env)}.demand_plan_history")
+
+
+def forecast_change_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each country's forecast moved from one monthly file to the next."""
+    return forecast_bridge.forecast_change_bridge(_feed(spark, source_dir, ft.FORECAST))
+
+
+def sku_spelling_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SKUs that a feed spells differently from most others, with the right spelling."""
+    names = (ft.SKU_MASTER, ft.OPEN_ORDERS, ft.FORECAST, ft.REMAP)
+    return sku_spelling.sku_spelling_repair(*_feeds(spark, source_dir, *names))

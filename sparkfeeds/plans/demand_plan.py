@@ -13,6 +13,7 @@ rows whose date was mangled in the export.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,12 +28,13 @@ from sparkfeeds.plans.records import latest_export, location_by_code, numbered_f
 from sparkfeeds.plans.remap import remap_chain_resolution
 
 TRIPLE = ("country", "product", "sku")
+PLAN_KEY = ("month", "sku", "country")
 
 #: Months that a forecast file covers, from its own on.
 FORECAST_MONTHS = 12
 
 
-def _month_number(month: Column) -> Column:
+def month_number(month: Column) -> Column:
     """'yyyy-MM' as a running number of months."""
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1
 
@@ -43,7 +45,7 @@ def _first_day(number: Column) -> Column:
     return to_timestamp_utc(F.format_string("%04d-%02d-01 00:00:00", year, month))
 
 
-def _batch_month(source_file: Column) -> Column:
+def batch_month(source_file: Column) -> Column:
     """The running number of the month (yyyyMM) in a forecast file's name."""
     stamp = F.regexp_extract(source_file, r"([0-9]{6})", 1)
     return F.when(stamp != "", F.substring(stamp, 1, 4).cast("int") * 12 + F.substring(stamp, 5, 2).cast("int") - 1)
@@ -75,7 +77,7 @@ def dated_forecast_lines(forecast: DataFrame) -> DataFrame:
     # Lines outside any series are spread by their number instead of meeting in one task.
     series = Window.partitionBy("source_file", "sku", "country", F.when(no_series, F.col("line_no")))
     down, up = series.orderBy("line_no"), series.orderBy(F.desc("line_no"))
-    month = F.when(F.col("sdate").isNotNull(), _month_number(utc_text("sdate", "yyyy-MM")))
+    month = F.when(F.col("sdate").isNotNull(), month_number(utc_text("sdate", "yyyy-MM")))
 
     numbered = lines.withColumn("month", month).select(
         "*", F.row_number().over(down).alias("down"), F.row_number().over(up).alias("up")
@@ -85,7 +87,7 @@ def dated_forecast_lines(forecast: DataFrame) -> DataFrame:
         F.last(F.when(F.col("month").isNotNull(), F.struct("month", "down")), True).over(down).alias("before"),
         F.last(F.when(F.col("month").isNotNull(), F.struct("month", "up")), True).over(up).alias("after"),
     )
-    own = _batch_month(F.col("source_file"))
+    own = batch_month(F.col("source_file"))
     start = F.coalesce("before.month", own - 1)
     end = F.coalesce("after.month", own + FORECAST_MONTHS)
     since = F.col("down") - F.coalesce("before.down", F.lit(0))
@@ -168,6 +170,15 @@ def _final_triples(remap: DataFrame) -> DataFrame:
     )
 
 
+def to_final_triples(lines: DataFrame, remap: DataFrame) -> DataFrame:
+    """The lines with country, product and SKU as the remapping rules leave them."""
+    finals = _final_triples(remap)
+    final = {t: F.when(F.col("moved"), F.col(f"f_{t}")).otherwise(F.col(t)).alias(t) for t in TRIPLE}
+    return lines.join(
+        finals, null_safe_join_condition(lines, finals, [(t, f"s_{t}") for t in TRIPLE]), "left"
+    ).select(*(final.get(c, c) for c in lines.columns))
+
+
 def plan_lines(
     forecast: DataFrame, orders: DataFrame, remap: DataFrame, location: DataFrame, uom: DataFrame, master: DataFrame
 ) -> DataFrame:
@@ -183,15 +194,7 @@ def plan_lines(
             .withColumn("forecast_quantity", nothing.cast("double"))
         )
     )
-    finals = _final_triples(remap)
-    moved = both.join(finals, null_safe_join_condition(both, finals, [(t, f"s_{t}") for t in TRIPLE]), "left").select(
-        "source_file",
-        "line_no",
-        "month",
-        *(F.when(F.col("moved"), F.col(f"f_{t}")).otherwise(F.col(t)).alias(t) for t in TRIPLE),
-        "forecast_quantity",
-        "order_quantity",
-    )
+    moved = to_final_triples(both, remap)
     excluded = master_pairs(master).where(F.lower("exclude_flag") == "yes")
     flagged = moved.join(
         excluded, (moved["sku"] == excluded["pair_sku"]) & (moved["country"] == excluded["pair_country"]), "left"
@@ -206,11 +209,11 @@ def plan_lines(
     return flagged.select(*moved.columns, reason.alias("reason"))
 
 
-def plan_totals(lines: DataFrame) -> DataFrame:
+def plan_totals(lines: DataFrame, keys: Sequence[str] = PLAN_KEY) -> DataFrame:
     """The plan: per month, SKU and country the forecast, the orders and the greater of both."""
     totals = (
         lines.where(F.col("reason").isNull())
-        .groupBy("month", "sku", "country")
+        .groupBy(*keys)
         .agg(
             F.coalesce(F.sum("forecast_quantity"), F.lit(0.0)).alias("forecast_quantity"),
             F.coalesce(F.sum("order_quantity"), F.lit(0)).cast("decimal(38,4)").alias("order_quantity"),
@@ -276,7 +279,7 @@ def demand_overrun_alerts(orders: DataFrame, forecast: DataFrame, location: Data
         .agg(F.sum("quantity").alias("forecast"))
         .select(
             *position,
-            _batch_month(F.col("source_file")).alias("at"),
+            batch_month(F.col("source_file")).alias("at"),
             F.struct("source_file", "forecast").alias("published"),
         )
     )
@@ -285,7 +288,7 @@ def demand_overrun_alerts(orders: DataFrame, forecast: DataFrame, location: Data
         .where(known)
         .groupBy(*position, "source_file")
         .agg(F.sum("quantity").alias("open"))
-        .select(*position, _month_number(export_month(F.col("source_file"))).alias("at"), "source_file", "open")
+        .select(*position, month_number(export_month(F.col("source_file"))).alias("at"), "source_file", "open")
     )
     # Forecasts of a month come before its exports: their source_file is NULL, which sorts first.
     until_now = Window.partitionBy(*position).orderBy("at", "source_file").rowsBetween(Window.unboundedPreceding, 0)
@@ -324,7 +327,7 @@ def demand_overrun_alerts(orders: DataFrame, forecast: DataFrame, location: Data
 
 _C = sql_text.clean
 
-_FORECAST_LINES_CTE = f"""{FORECAST_ROWS_CTE},
+FORECAST_LINES_CTE = f"""{FORECAST_ROWS_CTE},
 flines AS (
   SELECT DISTINCT source_file, line_no, level3 AS country, level7 AS product, level1 AS sku,
          gil_total_dem_fcst AS quantity, sdate, year(sdate) * 12 + month(sdate) - 1 AS m,
@@ -362,12 +365,12 @@ in_force AS (
 )"""
 
 FORECAST_MONTH_RECOVERY_SQL = f"""
-WITH {_FORECAST_LINES_CTE}
+WITH {FORECAST_LINES_CTE}
 SELECT source_file, line_no, sku, country, make_timestamp(m // 12, m % 12 + 1, 1, 0, 0, 0) AS sdate
 FROM dated WHERE NOT readable
 """
 
-_ORDER_LINES_CTE = f"""{sql_text.ORDER_RECORDS_CTE}, {sql_text.LOCATION_CTE},
+ORDER_LINES_CTE = f"""{sql_text.ORDER_RECORDS_CTE}, {sql_text.LOCATION_CTE},
 factors AS (
   SELECT upper({_C('mu_product_name')}) AS product_key, lower({_C('mu_uom_src')}) AS uom_src,
          lower({_C('mu_uom_target')}) AS uom_target, {sql_text.decimal('mu_conv_factor')} AS factor
@@ -386,7 +389,7 @@ latest_lines AS (SELECT * FROM olines WHERE source_file = (SELECT max(source_fil
 _SOURCE_SQL, _TARGET_SQL = (
     f"[{_C('mprep_country_' + s)}, {_C('mprep_product_name_' + s)}, {_C('mprep_sku_' + s)}]" for s in ("src", "target")
 )
-_FINALS_CTE = f"""rule AS (
+FINALS_CTE = f"""rule AS (
   SELECT {_SOURCE_SQL} AS source, {_TARGET_SQL} AS target FROM remap_feed
   QUALIFY row_number() OVER (PARTITION BY {_SOURCE_SQL} ORDER BY line_no DESC) = 1
 ),
@@ -411,7 +414,7 @@ _PAIRS_CTE = f"""pairs AS (
 )"""
 
 DEMAND_PLAN_SQL = f"""
-WITH RECURSIVE {_FORECAST_LINES_CTE}, {_ORDER_LINES_CTE}, {_FINALS_CTE}, {_PAIRS_CTE},
+WITH RECURSIVE {FORECAST_LINES_CTE}, {ORDER_LINES_CTE}, {FINALS_CTE}, {_PAIRS_CTE},
 lines AS (
   SELECT month, [country, product, sku] AS triple, quantity AS forecast, NULL::DECIMAL(38,4) AS ordered FROM in_force
   UNION ALL
@@ -432,7 +435,7 @@ GROUP BY ALL
 """
 
 PHASE_OUT_EXPOSURE_SQL = f"""
-WITH RECURSIVE {_FORECAST_LINES_CTE}, {_ORDER_LINES_CTE}, {_FINALS_CTE}, {_PAIRS_CTE},
+WITH RECURSIVE {FORECAST_LINES_CTE}, {ORDER_LINES_CTE}, {FINALS_CTE}, {_PAIRS_CTE},
 exposed AS (
   SELECT p.*,
     coalesce((SELECT sum(quantity) FROM latest_lines WHERE sku = pair_sku AND country = pair_country), 0)::DECIMAL(38,4)
@@ -450,7 +453,7 @@ WHERE open_quantity <> 0 OR forecast_quantity <> 0
 """
 
 DEMAND_OVERRUN_ALERTS_SQL = f"""
-WITH {_FORECAST_LINES_CTE}, {_ORDER_LINES_CTE},
+WITH {FORECAST_LINES_CTE}, {ORDER_LINES_CTE},
 planned AS (
   SELECT month, sku, country, source_file AS batch, own, sum(quantity) AS forecast
   FROM monthly WHERE month IS NOT NULL AND sku IS NOT NULL AND country IS NOT NULL GROUP BY ALL
