@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, islice
 
@@ -19,18 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkfeeds.llm.piece_encoding import PieceEncoder
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 #: Strings that chat templates give a meaning; inside a text they are escaped.
 CONTROL_STRINGS = (OPEN, CLOSE, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
 #: Tokens a window may have, and how many of them may repeat earlier turns.
 BUDGET, HISTORY = 2048, 512
-#: A token stands for about this many bytes of text; each turn's markers take a few more.
-BYTES_PER_TOKEN, TURN_TOKENS = 3, 6
+#: Tokens around a window: its begin and end ids and a space that a model may put in front.
+FRAME_TOKENS = 3
 
 _CONTROL = re.compile("|".join(map(re.escape, ("\\", *CONTROL_STRINGS))))
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_TURN = re.compile(re.escape(OPEN) + r"(.*?)\n(.*?)" + re.escape(CLOSE) + r"\n", re.DOTALL)
+_TURN = re.compile(re.escape(OPEN) + r"((?:\\.|[^\\\n])*)\n(.*?)" + re.escape(CLOSE) + r"\n", re.DOTALL)
 
 
 def escape(text: str) -> str:
@@ -48,15 +50,32 @@ class Turn:
     role: str
     text: str
 
-    @property
-    def tokens(self) -> int:
-        return TURN_TOKENS + -(-len(self.text.encode()) // BYTES_PER_TOKEN)
+    def parts(self) -> tuple[str, str, str]:
+        """The turn as a window writes it: head, escaped text and close. A role's line feeds are escaped too."""
+        role = escape(self.role).replace("\n", "\\\n")
+        return f"{OPEN}{role}\n", escape(self.text), f"{CLOSE}\n"
+
+
+def turn_lengths(encoder: PieceEncoder) -> Callable[[Turn], int]:
+    """A function that counts the tokens of a turn inside a window.
+
+    Turns end with a line feed, so each is counted behind one, as it stands in the window.
+    """
+    (before,) = encoder.encode(["\n"], begin=False, end=False)
+
+    def tokens(turn: Turn) -> int:
+        (ids,) = encoder.encode(["\n" + "".join(turn.parts())], begin=False, end=False)
+        return len(ids) - len(before)
 
+    return tokens
 
-def windows(turns: Iterable[Turn], budget: int = BUDGET, history: int = HISTORY) -> Iterator[tuple[list[Turn], int]]:
+
+def windows(
+    turns: Iterable[Turn], tokens: Callable[[Turn], int], budget: int = BUDGET, history: int = HISTORY
+) -> Iterator[tuple[list[Turn], int]]:
     """(turns, number of leading repeated turns) of each window, in order.
 
-    A leading system turn opens every window. Prefix sums of the tokens of the turns at
+    ``tokens`` counts a turn. A leading system turn opens every window. Prefix sums of the tokens of the turns at
     hand say when the budget is spent and how far back the next window may repeat. A turn
     larger than the budget has a window of its own, whole. Memory is bounded by a window,
     however long the conversation.
@@ -66,20 +85,21 @@ def windows(turns: Iterable[Turn], budget: int = BUDGET, history: int = HISTORY)
     if first is None:
         return
     lead = [first] if first.role == "system" else []
-    room = budget - sum(t.tokens for t in lead)
+    room = budget - FRAME_TOKENS - sum(map(tokens, lead))
     held: list[Turn] = []
     upto = [0]  # upto[k]: tokens of the first k turns held
     repeated = lead_repeated = 0
     for turn in turns if lead else chain([first], turns):
-        if len(held) > repeated and upto[-1] + turn.tokens > room:
+        length = tokens(turn)
+        if len(held) > repeated and upto[-1] + length > room:
             yield lead + held, lead_repeated + repeated
             lead_repeated = len(lead)
-            back = max(0, min(history, room - turn.tokens))
+            back = max(0, min(history, room - length))
             start = bisect_left(upto, upto[-1] - back)
-            held, upto = held[start:], [tokens - upto[start] for tokens in upto[start:]]
+            held, upto = held[start:], [total - upto[start] for total in upto[start:]]
             repeated = len(held)
         held.append(turn)
-        upto.append(upto[-1] + turn.tokens)
+        upto.append(upto[-1] + length)
     yield lead + held, lead_repeated + repeated
 
 
@@ -87,11 +107,11 @@ def format_window(turns: list[Turn], repeated: int) -> tuple[str, list[tuple[int
     """The window's text and the code point spans of the loss mask."""
     parts, spans, at = [], [], 0
     for k, turn in enumerate(turns):
-        head, body = f"{OPEN}{escape(turn.role)}\n", escape(turn.text)
+        head, body, close = turn.parts()
         if k >= repeated and turn.role == "assistant":
             spans.append((at + len(head), at + len(head) + len(body)))
-        parts += [head, body, CLOSE, "\n"]
-        at += len(head) + len(body) + len(CLOSE) + 1
+        parts += [head, body, close]
+        at += len(head) + len(body) + len(close)
     return "".join(parts), spans
 
 
@@ -132,9 +152,12 @@ _READ = pa.schema(
 )
 
 
-def format_conversations(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_conversations(
+    conversations: DataFrame, encoder: PieceEncoder, budget: int = BUDGET, history: int = HISTORY
+) -> DataFrame:
     """Windows (conv_id, window, text, repeated, loss) of every conversation.
 
+    A window of several new turns has at most ``budget`` tokens as ``encoder`` counts its text.
     ``conversations`` has conv_id, turn, role and text. Turns are taken in the order of
     ``turn`` (NULL first; ties by role, then text); repeated rows are turns of their own. A
     NULL role or text is read as empty. ``repeated`` counts the leading turns that an
@@ -146,10 +169,12 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET, history
     """
 
     def run(batches):
+        tokens = turn_lengths(encoder)
+
         def found():
             for conv_id, rows in _grouped(_rows(batches)):
                 turns = (Turn(role or "", text or "") for _, role, text in rows)
-                for number, (held, repeated) in enumerate(windows(turns, budget, history)):
+                for number, (held, repeated) in enumerate(windows(turns, tokens, budget, history)):
                     text, spans = format_window(held, repeated)
                     yield conv_id, number, text, repeated, [{"start": s, "end": e} for s, e in spans]
 

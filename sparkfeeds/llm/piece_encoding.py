@@ -9,7 +9,8 @@ where it came from; piece lengths then give each piece's span in the original te
 from __future__ import annotations
 
 import hashlib
-from itertools import accumulate
+import re
+from itertools import accumulate, dropwhile
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,18 @@ class CharacterMap:
     if bit 9 is set); a key's value is the position of its replacement.
     """
 
-    def __init__(self, spec):
+    def __init__(self, proto):
+        spec = proto.normalizer_spec
         blob = spec.precompiled_charsmap
         size = int.from_bytes(blob[:4], "little")
         self.units = np.frombuffer(blob[4 : 4 + size], "<u4").tolist()
         self.replacements = blob[4 + size :]
-        self.dummy_prefix = spec.add_dummy_prefix
+        # A model adds a space in front of the text, or behind it if its pieces end with spaces.
+        suffix = proto.trainer_spec.treat_whitespace_as_suffix
+        self.space_before, self.space_after = spec.add_dummy_prefix and not suffix, spec.add_dummy_prefix and suffix
+        # Pieces that a user defined are never rewritten; the longest one at a position counts.
+        kept = sorted((p.piece.encode() for p in proto.pieces if p.type == _USER_DEFINED), key=len, reverse=True)
+        self.kept = re.compile(b"|".join(map(re.escape, kept))) if kept else None
         self.join_spaces = spec.remove_extra_whitespaces
         self.space = MARK if spec.escape_whitespaces else b" "
 
@@ -51,11 +58,14 @@ class CharacterMap:
 
     def _longest(self, text: bytes, at: int) -> tuple[int, bytes]:
         """Length of the longest key at a position and its replacement; else one character as it is."""
+        if self.kept and (found := self.kept.match(text, at)):
+            return len(found[0]), found[0]
         best = (0, b"")
         if self.units:
             unit = self.units[0]
             node = (unit >> 10) << ((unit & 512) >> 6)
-            for length, byte in enumerate(text[at:], 1):
+            for end in range(at, len(text)):
+                byte = text[end]
                 node ^= byte
                 unit = self.units[node] if node < len(self.units) else 0
                 if unit & 0x800000FF != byte:
@@ -63,7 +73,7 @@ class CharacterMap:
                 node ^= (unit >> 10) << ((unit & 512) >> 6)
                 if unit >> 8 & 1:
                     value = self.units[node] & 0x7FFFFFFF
-                    best = (length, self.replacements[value : self.replacements.index(b"\0", value)])
+                    best = (end + 1 - at, self.replacements[value : self.replacements.index(b"\0", value)])
         if best[0]:
             return best
         lead = text[at]
@@ -78,10 +88,9 @@ class CharacterMap:
             steps.append((at, written))
             at += length
         if self.join_spaces:
-            while steps and not steps[0][1].strip(b" "):
-                steps.pop(0)
+            steps = list(dropwhile(lambda step: not step[1].strip(b" "), steps))
         out, source = bytearray(), []
-        if steps and self.dummy_prefix:
+        if steps and self.space_before:
             out += self.space
             source += [steps[0][0]] * len(self.space)
         after_space = self.join_spaces
@@ -98,6 +107,9 @@ class CharacterMap:
         while self.join_spaces and out.endswith(self.space) and len(out) > 0:
             end = source[len(out) - len(self.space)]
             del out[-len(self.space) :], source[-len(self.space) :]
+        if steps and self.space_after:
+            out += self.space
+            source += [end] * len(self.space)
         return bytes(out), [*source, end]
 
 
@@ -109,7 +121,7 @@ class PieceEncoder:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
-        self.map = CharacterMap(proto.normalizer_spec)
+        self.map = CharacterMap(proto)
         kinds = [p.type for p in proto.pieces]
         self.silent = np.array([k == _CONTROL for k in kinds])
         self.varies = np.array([k == _UNKNOWN for k in kinds])
@@ -137,8 +149,9 @@ class PieceEncoder:
         raw, ids = text.encode(), np.array(ids, np.int64)
         if self.map.keeps_text and not self.varies[ids].any() and MARK not in raw:
             ends = np.cumsum(self.width[ids])
-            if raw and self.map.dummy_prefix:
+            if raw and self.map.space_before:
                 ends = np.maximum(ends - 1, 0)
+            ends = np.minimum(ends, len(raw))
             return np.concatenate([[0], ends[:-1]]), ends
         written, source = self.map.normalise(raw)
         covered = ~self.silent[ids]

@@ -88,7 +88,7 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conversation_windows(conversations: DataFrame) -> DataFrame:
     """Every conversation formatted into training windows, read back: counts and digests."""
-    return chat_windows.read_back(chat_windows.format_conversations(conversations))
+    return chat_windows.read_back(chat_windows.format_conversations(conversations, piece_encoder()))
 
 
 def piece_encoder(folder: str | None = None) -> piece_encoding.PieceEncoder:

@@ -14,8 +14,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 from support import DATA_ROOT, SF_MAIN
 
 from sparkfeeds.llm import (
@@ -299,6 +301,52 @@ def test_pieces_equal_the_library_and_cover_the_text(spark, odd, empty):
     assert piece_encoding.encode_documents(empty, encoder).collect() == []
 
 
+def _changed_model(**changes):
+    """The given model with other normalisation: its rules, user-defined pieces or spaces behind words."""
+    proto = sentencepiece_model_pb2.ModelProto()
+    proto.ParseFromString(queries.piece_encoder().model)
+    if changes.get("rules"):
+        rules = sentencepiece_model_pb2.ModelProto()
+        rules.ParseFromString(sentencepiece.SentencePieceNormalizer(rule_name=changes["rules"]).serialized_model_proto())
+        proto.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+        proto.normalizer_spec.remove_extra_whitespaces = True
+    for piece in changes.get("pieces", ()):
+        proto.pieces.add(piece=piece, score=0, type=proto.SentencePiece.USER_DEFINED)
+    proto.trainer_spec.treat_whitespace_as_suffix = changes.get("suffix", False)
+    return piece_encoding.PieceEncoder(proto.SerializeToString())
+
+
+@pytest.mark.parametrize("rules", [None, "nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("pieces", [(), ("<sep>", "<sep>ﬁ", "①②")])
+@pytest.mark.parametrize("suffix", [False, True])
+def test_pieces_of_changed_models_cover_the_text(rules, pieces, suffix):
+    encoder = _changed_model(rules=rules, pieces=pieces, suffix=suffix)
+    for text in ["The ﬁne  fox<sep>ﬁnds ①② ｶﾞ ½ cafe\u0301 🙂", "  two  spaces ", "<sep>", " ", "", "a", "▁x ▁"]:
+        (ids,) = encoder.encode([text])
+        starts, ends = encoder.spans(text, ids)
+        raw = text.encode()
+        written, source = encoder.map.normalise(raw)
+        assert written.decode() == encoder.processor.normalize(text)
+        assert len(source) == len(written) + 1 and source == sorted(source)
+        assert (starts <= ends).all() and ends.max(initial=0) <= len(raw)
+        # Whatever no piece covers is white space that the model drops; the rules count ▁ as such.
+        covered = {i for s, e in zip(starts, ends) for i in range(s, e)}
+        assert not bytes(b for i, b in enumerate(raw) if i not in covered).decode().strip(" ▁")
+        for piece, s, e in zip(encoder.processor.id_to_piece(ids), starts, ends):
+            if piece.strip("▁").isascii() and piece.strip("▁").isalpha() and not rules:
+                assert raw[s:e].decode().strip(" ▁") == piece.strip("▁")
+
+
+def test_aligning_a_long_text_takes_time_in_proportion():
+    encoder = _changed_model(rules="nmt_nfkc")
+    seconds = []
+    for size in (20_000, 80_000):
+        started = time.perf_counter()
+        encoder.map.normalise(("ﬁne words " * size)[:size].encode())
+        seconds.append(time.perf_counter() - started)
+    assert seconds[1] < 10 * seconds[0]
+
+
 def test_secrets_by_pattern_and_by_name(odd, empty):
     key = "AKIA" + "ABCDEFGH12345678"
     assert secret_scan.secret_spans(f"é {key} password=abcdef123456") == [(2, "access", 22), (23, "assign", 44)]
@@ -358,21 +406,25 @@ def test_unquoted_secrets_are_read_whole(text, secret):
 def test_windows_round_trip_and_respect_the_budget(spark):
     turns = [chat_windows.Turn("system", "be brief")]
     turns += [chat_windows.Turn("assistant" if i % 2 else "user", f"turn {i} \\ <s>[INST]</s>{chat_windows.OPEN} " * (i % 7)) for i in range(60)]
-    held = list(chat_windows.windows(turns, budget=200, history=60))
+    # Digits, code and emoji take more tokens for their length than prose.
+    turns += [chat_windows.Turn("user\nsecond line", t * 12) for t in ("3141592", "x[i]+=1;", "🦊🙂", "字", "plain words ")] * 4
+    encoder = queries.piece_encoder()
+    held = list(chat_windows.windows(turns, chat_windows.turn_lengths(encoder), budget=400, history=100))
     new = [t for window, repeated in held for t in window[repeated:]]
     assert new == turns and len(held) > 3
     for window, repeated in held:
         assert window[0] == turns[0]
-        assert sum(t.tokens for t in window) <= 200 or len(window) == 2
-        assert chat_windows.read_window(chat_windows.format_window(window, repeated)[0]) == window
+        text = chat_windows.format_window(window, repeated)[0]
+        assert len(encoder.encode([text])[0]) <= 400 or len(window) == 2
+        assert chat_windows.read_window(text) == window
     rows = [(1, i, t.role, t.text) for i, t in enumerate(turns)] + [(2, None, None, None), (3, 0, "user", "x"), (3, 0, "user", "x")]
     conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    found = {r.conv_id: r for r in chat_windows.read_back(chat_windows.format_conversations(conversations, 200, 60)).collect()}
+    found = {r.conv_id: r for r in chat_windows.read_back(chat_windows.format_conversations(conversations, encoder, 400, 100)).collect()}
     assert found[1].turns_sha256 == hashlib.sha256("".join(f"{t.role}\n{t.text}\n" for t in turns).encode()).hexdigest()
     learnt = "".join(t.text for t in turns if t.role == "assistant")
     assert (found[1].loss_chars, found[1].loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
     assert found[2].n_turns == 1 and found[3].n_turns == 2
-    assert chat_windows.read_back(chat_windows.format_conversations(conversations.limit(0))).collect() == []
+    assert chat_windows.read_back(chat_windows.format_conversations(conversations.limit(0), encoder)).collect() == []
 
 
 def test_nearest_vectors_against_brute_force(spark):
