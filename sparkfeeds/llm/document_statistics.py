@@ -11,6 +11,10 @@ from sparkfeeds.llm import text_batches as tb
 
 #: Words in a window whose repetition within a text counts.
 WINDOW_WORDS = 8
+#: Documents of the rarer label that a block of labelled documents has on average, at least.
+LEAST_OF_EACH_LABEL = 20
+#: Blocks that a task works on, on average; every pass over them starts a task per partition.
+BLOCKS_IN_PARTITION = 4
 
 COUNTS = (
     "n_words",
@@ -174,3 +178,36 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, most: int)
     )
     x = np.array([r.x for r in found]).reshape(len(found), len(FEATURES))
     return x, np.array([r.label for r in found], float)
+
+
+def labelled_blocks(docs: DataFrame, labels: DataFrame, label: str, block_rows: int) -> DataFrame:
+    """(block, members) with the features of every document labelled 0 or 1, dealt into blocks by a hash of doc_id.
+
+    ``members`` is an array of (label, doc_id, x) in a fixed order. Blocks have about ``block_rows``
+    members, more only where that is needed to give each some of the rarer label. Texts are counted
+    where they lie; only their features are joined to the labels. Documents with the same id and
+    label count once.
+    """
+
+    def with_features(batches):
+        for batch in batches:
+            rows = [features(count_texts(data, offsets)) for data, offsets in tb.pieces(batch.column(1))]
+            if rows:
+                x = pa.array(np.concatenate(rows).tolist(), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0), x], ["doc_id", "x"])
+
+    known = labels.select(F.col("doc_id").cast("bigint"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    sizes = [r["count"] for r in known.groupBy("label").count().collect()]
+    blocks = max(1, min(-(-sum(sizes) // block_rows), min(sizes, default=0) // LEAST_OF_EACH_LABEL))
+    counted = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        with_features, "doc_id bigint, x array<double>"
+    )
+    return (
+        counted.join(known, "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min("x").alias("x"))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+        .repartition(-(-blocks // BLOCKS_IN_PARTITION), "block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("label", "doc_id", "x"))).alias("members"))
+    )

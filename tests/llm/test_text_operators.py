@@ -259,6 +259,16 @@ def test_repeated_ids_do_not_exceed_the_sample(spark):
     assert len(sample) == 5 and all(r.text == min(f"text {i}" for i in range(r.doc_id, 500, 7)) for r in sample)
 
 
+def test_every_labelled_document_teaches_the_ranking(spark):
+    docs = spark.createDataFrame([(i, "good words " * 9 if i % 3 else "# $ " * 20) for i in range(900)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 3 > 0 AS int) AS quality").where("doc_id >= 100")
+    blocks = document_statistics.labelled_blocks(docs, labels, "quality", 50)
+    sizes = blocks.selectExpr("size(members) AS n", "size(filter(members, m -> m.label = 0)) AS bad").collect()
+    assert len(sizes) > 5 and sum(r.n for r in sizes) == 800 and all(0 < r.bad < r.n for r in sizes)
+    scored = quality_ranking.with_quality(docs, quality_ranking.fit(docs, labels))
+    assert scored.where("(quality_score >= 0.5) != (doc_id % 3 > 0)").isEmpty()
+
+
 @pytest.mark.parametrize("learnt_from", ["sf0.001", "sf0.1"])
 def test_rows_of_numbers_are_left_alone(spark, learnt_from):
     # Numbers made up for the test; about one in ten runs of 16 digits passes the check digit of cards.
