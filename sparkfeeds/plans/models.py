@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from sparkfeeds.functions.cleaning import utc_text
 from sparkfeeds.functions.names import repaired_plain_words
+from sparkfeeds.operators.graph import materialize
 from sparkfeeds.plans.forecast import current_forecast, forecast_rows
 from sparkfeeds.plans.records import location_by_code, order_records
 
@@ -273,7 +274,8 @@ def sku_demand_segmentation(
             KMeans(k=segments, seed=seed, featuresCol="features", predictionCol="segment"),
         ]
     )
-    clean_features = features.na.fill(0.0, subset=inputs)
+    # Scaling and clustering pass over the features many times.
+    clean_features = materialize(features.na.fill(0.0, subset=inputs))
     model = pipeline.fit(clean_features)
     return model.transform(clean_features).select(
         "sku", "country_name", F.col("segment").cast("int").alias("segment"), "forecast_total", "order_total",
