@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sparkfeeds.functions import sql_text
 from sparkfeeds.functions.cleaning import clean, to_timestamp_utc, utc_text
 from sparkfeeds.operators.latest import latest_per_key, null_safe_join_condition
+from sparkfeeds.operators.spread import dealt
 from sparkfeeds.plans.forecast import FORECAST_ROWS_CTE, forecast_rows
 from sparkfeeds.plans.orders import VALID_MONTH, export_month, with_standard_quantity
 from sparkfeeds.plans.records import latest_export, location_by_code, numbered_files, order_records
@@ -60,6 +61,7 @@ def dated_forecast_lines(forecast: DataFrame) -> DataFrame:
     one the month after those it covers. Lines without SKU or country belong to no series and
     stay undated.
     """
+    no_series = F.col("sku").isNull() | F.col("country").isNull()
     lines = (
         forecast_rows(forecast)
         .select(
@@ -71,11 +73,11 @@ def dated_forecast_lines(forecast: DataFrame) -> DataFrame:
             F.col("gil_total_dem_fcst").alias("quantity"),
             "sdate",
         )
-        .distinct()
+        # Lines outside any series are spread by their number instead of meeting in one task.
+        .withColumn("loose", F.when(no_series, F.col("line_no")))
     )
-    no_series = F.col("sku").isNull() | F.col("country").isNull()
-    # Lines outside any series are spread by their number instead of meeting in one task.
-    series = Window.partitionBy("source_file", "sku", "country", F.when(no_series, F.col("line_no")))
+    keys = ("source_file", "sku", "country", "loose")
+    lines, series = dealt(lines, *keys).distinct(), Window.partitionBy(*keys)
     down, up = series.orderBy("line_no"), series.orderBy(F.desc("line_no"))
     month = F.when(F.col("sdate").isNotNull(), month_number(utc_text("sdate", "yyyy-MM")))
 

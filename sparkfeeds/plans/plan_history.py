@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparkfeeds.functions import sql_text
 from sparkfeeds.functions.cleaning import clean, utc_text
 from sparkfeeds.operators.latest import latest_per_key
+from sparkfeeds.operators.spread import dealt
 from sparkfeeds.plans.demand_plan import (
     FINALS_CTE,
     FORECAST_LINES_CTE,
@@ -59,10 +60,10 @@ def forecast_spans(forecast: DataFrame) -> DataFrame:
 
     ``until`` is the month of the next file that has the same month, country and SKU; NULL if none has.
     """
+    dated = dated_forecast_lines(forecast).where("sdate IS NOT NULL").withColumn("month", utc_text("sdate", "yyyy-MM"))
     per_file = (
-        dated_forecast_lines(forecast)
-        .where("sdate IS NOT NULL")
-        .groupBy(utc_text("sdate", "yyyy-MM").alias("month"), *TRIPLE, "source_file")
+        dealt(dated.select("month", *TRIPLE, "source_file", "quantity"), *PLAN_KEY)
+        .groupBy("month", *TRIPLE, "source_file")
         .agg(F.sum("quantity").alias("forecast_quantity"))
     )
     position = Window.partitionBy(*PLAN_KEY)
@@ -81,26 +82,21 @@ def demand_plan_history(
     exports = exports_with_master(orders, master)
     known = F.col("sku").isNotNull() & F.col("country").isNotNull() & F.col("month").rlike(VALID_MONTH)
 
-    first, last = (month_number(export_month(orders.select(pick("source_file")).scalar())) for pick in (F.min, F.max))
-    since, until = F.greatest("since", first), F.least(F.coalesce(F.col("until") - 1, last), last)
     planned = (
         to_final_triples(forecast_spans(forecast).where("forecast_quantity IS NOT NULL"), remap)
         .where(known)
         .groupBy(*PLAN_KEY, "since", "until")
         .agg(F.sum("forecast_quantity").alias("forecast_quantity"))
-        .select(*PLAN_KEY, "forecast_quantity", F.explode(F.when(since <= until, F.sequence(since, until))).alias("at"))
-        .join(exports, "at")
-        .drop("at")
     )
     ordered = (
-        order_lines(orders, location, uom, latest_only=False)
+        order_lines(dealt(orders, "source_file", "line_no"), location, uom, latest_only=False)
         .where("quantity IS NOT NULL")
         .groupBy("source_file", "month", *TRIPLE)
         .agg(F.sum("quantity").cast("decimal(38,4)").alias("order_quantity"))
     )
-    ordered = to_final_triples(ordered, remap).where(known).drop("product").join(exports.drop("at"), "source_file")
+    ordered = to_final_triples(ordered, remap).where(known).drop("product").withColumnRenamed("source_file", "ordered_in")
 
-    pair = ["master_file", "sku", "country"]
+    pair = ["sku", "country"]
     flags = master.select(
         F.col("source_file").alias("master_file"),
         clean("mp_sku").alias("sku"),
@@ -108,9 +104,20 @@ def demand_plan_history(
         "line_no",
         clean("mp_exclude_flag").alias("exclude_flag"),
     ).where("sku IS NOT NULL AND country IS NOT NULL")
-    excluded = latest_per_key(flags, pair, ["line_no"], ["exclude_flag"]).where(F.lower("exclude_flag") == "yes")
-    lines = planned.unionByName(ordered, allowMissingColumns=True).join(excluded.select(*pair), pair, "left_anti")
-    return plan_totals(lines.withColumn("reason", F.lit(None)), ("source_file", *PLAN_KEY))
+    excluded = (
+        latest_per_key(flags, ["master_file", *pair], ["line_no"], ["exclude_flag"])
+        .where(F.lower("exclude_flag") == "yes")
+        .groupBy(*pair)
+        .agg(F.collect_set("master_file").alias("excluded_in"))
+    )
+    # A forecast is copied to all exports in which it is in force. Rows are partitioned before
+    # that, so that neither the copies nor their sums are shuffled.
+    lines = dealt(planned.unionByName(ordered, allowMissingColumns=True), *pair).join(excluded, pair, "left")
+    in_force = (F.col("at") >= F.col("since")) & F.coalesce(F.col("at") < F.col("until"), F.lit(True))
+    counts = F.when(F.col("ordered_in").isNull(), in_force).otherwise(F.col("ordered_in") == F.col("source_file"))
+    left_out = F.coalesce(F.array_contains("excluded_in", F.col("master_file")), F.lit(False))
+    copied = lines.join(F.broadcast(exports), counts & ~left_out)
+    return plan_totals(copied.withColumn("reason", F.lit(None)), ("source_file", *PLAN_KEY))
 
 
 # Reference SQL (DuckDB, feed tables as views) restating the result above export by export.

@@ -47,3 +47,10 @@ def test_spellings_are_settled_after_one_repair(spark):
     repaired = sku_spelling.with_right_skus(master, "mp_sku", repairs)
     assert repaired.count() == len(skus) and repaired.where(clean("mp_sku") == "12A").count() == 4
     assert sku_spelling.sku_spelling_repair(repaired, empty, empty, empty).isEmpty()
+
+
+def test_forecasts_are_not_shuffled_after_they_are_copied_to_exports(spark):
+    names = ("forecast", "open_order", "remap", "location", "uom", "sku_master")
+    history = plan_history.demand_plan_history(*(spark.read.parquet(f"{SF_MAIN}/{n}_feed.parquet") for n in names))
+    after_copying = history._jdf.queryExecution().executedPlan().toString().split("BroadcastNestedLoopJoin")[0]
+    assert "Exchange" not in after_copying
