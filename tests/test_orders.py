@@ -88,3 +88,9 @@ def test_customer_name_groups_fold_spelling_variants(spark):
         ("clinica fenn", ("CLINICA FENN.", "Clínica  Fenn"), 3),
         ("clinica fenno", ("Clinica Fenno",), 1),
     }
+
+
+@pytest.mark.parametrize("name", ["order_book_changes", "open_order_lifecycle"])
+def test_order_lines_are_shuffled_once_by_position(spark, name):
+    plan = getattr(jobs, name)(spark, DATA_DIRS[0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(partnumber") == plan.count("REPARTITION_BY_NUM") == 1
