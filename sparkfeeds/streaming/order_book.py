@@ -15,10 +15,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkfeeds import feeds
+from sparkfeeds.operators.spread import dealt
 from sparkfeeds.plans.loads import project_feed
 from sparkfeeds.plans.orders import open_orders_by_month_country
 from sparkfeeds.streaming.common import file_stream, read_output, skip_processed, write_batch
 
+#: Files at most that a batch writes for one export.
+FILE_PARTS = 16
+
 HISTORY_COLUMNS = (
     "source_file",
     "line_no",
@@ -36,8 +40,10 @@ HISTORY_COLUMNS = (
 def order_history_rows(orders: DataFrame) -> DataFrame:
     """Open-order lines cleaned as the staging load cleans them, one per file line."""
     cleaned = project_feed(orders, feeds.OPEN_ORDERS, keep=("source_file", "line_no"))
-    # Lines repeated by a re-delivery are exact copies, so their cleaned rows are equal.
-    return cleaned.select(*HISTORY_COLUMNS).distinct()
+    # Lines repeated by a re-delivery are exact copies, so their cleaned rows are equal. An export's
+    # lines are dealt over FILE_PARTS tasks, each of which writes a file of its own for it.
+    lines = cleaned.select(*HISTORY_COLUMNS, F.pmod("line_no", F.lit(FILE_PARTS)).alias("part"))
+    return dealt(lines, "source_file", "part").distinct().drop("part")
 
 
 def start_order_book_totals(

@@ -118,3 +118,11 @@ def test_parts_of_one_export_may_arrive_in_several_batches(spark, scratch):
     assert rows_of(totals) == rows_of(order_plans.open_orders_by_month_country(everything))
     history = order_book.read_results(spark, os.path.join(scratch, "history"))
     assert rows_of(history) == rows_of(order_book.order_history_rows(everything))
+
+
+def test_lines_of_an_export_are_compared_in_several_tasks(spark):
+    rows = [_order("x_20250107.csv", line, "2025-02", "1", "DE", "5") for line in range(200)]
+    history = order_book.order_history_rows(spark.createDataFrame(rows + rows, ORDER_SCHEMA))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") == plan.count("REPARTITION_BY_NUM") == 1
+    assert history.count() == 200
