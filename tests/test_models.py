@@ -76,3 +76,8 @@ def test_segmentation_labels_every_pair(spark):
     assert rows
     assert len({(r.sku, r.country_name) for r in rows}) == len(rows)
     assert {r.segment for r in rows} <= set(range(4))
+
+
+def test_segments_do_not_read_the_feeds_again(spark):
+    segments = jobs.sku_demand_segmentation(spark, SF_MAIN)
+    assert "parquet" not in segments._jdf.queryExecution().executedPlan().toString()
