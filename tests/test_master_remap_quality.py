@@ -124,3 +124,15 @@ def test_feed_schema_check_reports_unmapped_and_unnamed_headers(spark):
     assert rows[("remap_feed", "mprep_key")] == "extra"
     assert rows[("open_order_feed", "source_file")] == "extra"
     assert not [k for k, v in rows.items() if v == "missing"]
+
+
+def test_table_profile_tells_times_apart_when_clocks_go_back(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        # Half past two, before and after the clocks went back.
+        rows = "SELECT timestamp_seconds(s) AS at, n, 1 AS row_id FROM VALUES (1761438600, 'a'), (1761442200, NULL) AS t(s, n)"
+        profile = sorted(map(tuple, quality.table_profile({"t": spark.sql(rows)}).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert profile == [("t", "at", 2, 2, 2), ("t", "n", 2, 1, 1)]
