demand_plan_history: sum order lines where they are and apply remapping once

Symptom: demand_plan_history shuffled over six times the size of its input, and its driver ran out of its 1500 MB on the larger tables.
Evidence: order lines were shuffled by line to drop copies, again to sum them and again by SKU and country; forecasts had a shuffle of their own for the rules and one more for a sum. The remapping chains were followed twice. 445 MB shuffled in 281 stages over 70 MB of feeds.
Fix: order lines are partitioned by export, month, SKU and country code, which serves both to drop copies and to sum. Forecasts and orders go through the remapping rules together and then straight to the partitions in which the plan is summed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1949 -> 1822 s, shuffle 5.66 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.71 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 8949 -> 8262 s, shuffle 34.55 -> 17.29 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.79 GB, longest task 51 -> 56 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1844 -> 1696 s, shuffle 5.64 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.71 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -127,10 +127,17 @@ def forecast_lines(forecast: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(orders: DataFrame, location: DataFrame, uom: DataFrame, latest_only: bool = True) -> DataFrame:
-    """Open-order lines with the country's name and the quantity in standard units."""
+def order_lines(
+    orders: DataFrame, location: DataFrame, uom: DataFrame, latest_only: bool = True, by_position: bool = False
+) -> DataFrame:
+    """Open-order lines with the country's name and the quantity in standard units.
+
+    With ``by_position`` they keep the country's code and are partitioned by source_file, month,
+    SKU and code, so that sums per position and export need no further shuffle.
+    """
     fields = ("ship_month", "partnumber", "country", "product", "sales_uom_code", "standard_uom_code", "quantity")
-    records = with_standard_quantity(order_records(orders, latest_only, fields), uom)
+    by = ("source_file", "ship_month", "partnumber", "country") if by_position else ()
+    records = with_standard_quantity(order_records(orders, latest_only, fields, by), uom)
     places = location_by_code(location).select("code", "country_name")
     return records.join(places, records["country"] == places["code"], "left").select(
         "source_file",
@@ -140,6 +147,7 @@ def order_lines(orders: DataFrame, location: DataFrame, uom: DataFrame, latest_o
         "product",
         F.col("partnumber").alias("sku"),
         F.col("standard_quantity").alias("quantity"),
+        *([records["country"].alias("country_code")] if by_position else []),
     )
 
 

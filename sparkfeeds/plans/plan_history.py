@@ -82,19 +82,16 @@ def demand_plan_history(
     exports = exports_with_master(orders, master)
     known = F.col("sku").isNotNull() & F.col("country").isNotNull() & F.col("month").rlike(VALID_MONTH)
 
-    planned = (
-        to_final_triples(forecast_spans(forecast).where("forecast_quantity IS NOT NULL"), remap)
-        .where(known)
-        .groupBy(*PLAN_KEY, "since", "until")
-        .agg(F.sum("forecast_quantity").alias("forecast_quantity"))
-    )
+    planned = forecast_spans(forecast).where("forecast_quantity IS NOT NULL")
     ordered = (
-        order_lines(dealt(orders, "source_file", "line_no"), location, uom, latest_only=False)
+        order_lines(orders, location, uom, latest_only=False, by_position=True)
         .where("quantity IS NOT NULL")
-        .groupBy("source_file", "month", *TRIPLE)
+        .groupBy("source_file", "month", "country_code", *TRIPLE)
         .agg(F.sum("quantity").cast("decimal(38,4)").alias("order_quantity"))
+        .drop("country_code")
+        .withColumnRenamed("source_file", "ordered_in")
     )
-    ordered = to_final_triples(ordered, remap).where(known).drop("product").withColumnRenamed("source_file", "ordered_in")
+    moved = to_final_triples(planned.unionByName(ordered, allowMissingColumns=True), remap).where(known).drop("product")
 
     pair = ["sku", "country"]
     flags = master.select(
@@ -112,7 +109,7 @@ def demand_plan_history(
     )
     # A forecast is copied to all exports in which it is in force. Rows are partitioned before
     # that, so that neither the copies nor their sums are shuffled.
-    lines = dealt(planned.unionByName(ordered, allowMissingColumns=True), *pair).join(excluded, pair, "left")
+    lines = dealt(moved, *pair).join(excluded, pair, "left")
     in_force = (F.col("at") >= F.col("since")) & F.coalesce(F.col("at") < F.col("until"), F.lit(True))
     counts = F.when(F.col("ordered_in").isNull(), in_force).otherwise(F.col("ordered_in") == F.col("source_file"))
     left_out = F.coalesce(F.array_contains("excluded_in", F.col("master_file")), F.lit(False))

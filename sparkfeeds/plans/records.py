@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkfeeds.functions.cleaning import clean, to_bigint, to_decimal
 from sparkfeeds.operators.latest import earliest_per_key, latest_per_key
+from sparkfeeds.operators.spread import dealt
 
 def latest_export(feed: DataFrame) -> DataFrame:
     """Rows of the feed's newest export (greatest source_file)."""
@@ -57,7 +58,9 @@ def order_fields(feed: DataFrame) -> DataFrame:
     )
 
 
-def order_records(feed: DataFrame, latest_only: bool = False, fields: tuple[str, ...] | None = None) -> DataFrame:
+def order_records(
+    feed: DataFrame, latest_only: bool = False, fields: tuple[str, ...] | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Open-order records: one per (source_file, line_no), cleaned, with the given fields or all.
 
     Name the fields wherever few are needed: a shuffle carries all that are there.
@@ -68,10 +71,15 @@ def order_records(feed: DataFrame, latest_only: bool = False, fields: tuple[str,
     sort-based aggregate, ``distinct`` is a hash aggregate on the row itself, combined
     partially before the shuffle. With ``latest_only`` the newest export is selected
     first, so the filter reaches the scan and only that export is shuffled.
+
+    Copies of a line agree in every field. Partitioned ``by`` some of them, the records can be
+    summed by these and more without another shuffle.
     """
     rows = latest_export(feed) if latest_only else feed
     records = order_fields(rows)
-    return (records.select("source_file", "line_no", *fields) if fields else records).distinct()
+    if fields:
+        records = records.select("source_file", "line_no", *fields)
+    return (dealt(records, *by) if by else records).distinct()
 
 
 def location_by_code(location: DataFrame) -> DataFrame:

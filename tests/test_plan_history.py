@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from support import DATA_DIRS, SF_MAIN, assert_matches_sql, rows_of
 
@@ -54,3 +56,33 @@ def test_forecasts_are_not_shuffled_after_they_are_copied_to_exports(spark):
     history = plan_history.demand_plan_history(*(spark.read.parquet(f"{SF_MAIN}/{n}_feed.parquet") for n in names))
     after_copying = history._jdf.queryExecution().executedPlan().toString().split("BroadcastNestedLoopJoin")[0]
     assert "Exchange" not in after_copying
+
+
+def test_sums_of_lines_need_no_shuffle_of_their_own(spark):
+    names = ("forecast", "open_order", "remap", "location", "uom", "sku_master")
+    history = plan_history.demand_plan_history(*(spark.read.parquet(f"{SF_MAIN}/{n}_feed.parquet") for n in names))
+    history.collect()
+    executed = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert not re.findall(r"Exchange hashpartitioning\([^)]*month#[^)]*\), ENSURE_REQUIREMENTS", executed)
+
+
+def test_orders_of_one_country_under_two_codes_are_summed(spark):
+    # Rows made up for the test: an order line delivered twice, missing products, SKUs and countries.
+    def feed(name, rows, columns):
+        empty = spark.read.parquet(f"{SF_MAIN}/{name}_feed.parquet").limit(0)
+        return empty.unionByName(spark.createDataFrame(rows, columns), allowMissingColumns=True)
+
+    file, unit = "open_orders_20250105.csv", ("ea", "EA")
+    lines = [(1, "A", "DE", "5"), (1, "A", "DE", "5"), (2, "A", "dd", "7"), (3, "A", "DE", "5"), (4, None, "DE", "1"), (5, "A", None, "1"), (6, "A", "DE", None)]
+    orders = feed(
+        "open_order",
+        [(file, n, "2025-02", sku, code, quantity, *unit) for n, sku, code, quantity in lines],
+        "source_file string, line_no bigint, line_schedule_ship_date string, product_number string, "
+        "ship_to_location_country string, ordered_quantity_sales_uom string, sales_uom_code string, standard_uom_code string",
+    )
+    places = feed("location", [("places.csv", 1, "DE", "Germany"), ("places.csv", 2, "DD", "Germany")], "source_file string, line_no bigint, ml_country_code string, ml_country string")
+    rule = [("rules.csv", 1, "Germany", "A", "Germany", "B")]
+    remap = feed("remap", rule, "source_file string, line_no bigint, mprep_country_src string, mprep_sku_src string, mprep_country_target string, mprep_sku_target string")
+    forecast, uom, master = (spark.read.parquet(f"{SF_MAIN}/{n}_feed.parquet").limit(0) for n in ("forecast", "uom", "sku_master"))
+    history = plan_history.demand_plan_history(forecast, orders, remap, places, uom, master)
+    assert [tuple(r) for r in history.collect()] == [(file, "2025-02", "B", "Germany", 0.0, 17, 17.0)]
