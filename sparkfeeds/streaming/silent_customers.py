@@ -58,25 +58,30 @@ def start_silent_customers(
         listed = habits_listed(batch.where(F.col("source_file").isin(new))).persist()
         write_batch(listed, listed_dir, batch_id, by_file=True)
 
-        recent = files[max(first_new - silence, 0) :]
+        start = max(first_new - silence, 0)
+        recent = files[start:]
         before = read_batches(spark, listed_dir, batch_id)
         if before is not None:
             before = before.where(F.col("source_file").isin(recent)).select(listed.columns)
-        numbers = spark.createDataFrame([(f, i) for i, f in enumerate(files) if f in recent], "source_file string, number int")
-        alert_exports = spark.createDataFrame(
-            [(f, i - silence) for i, f in enumerate(files) if i >= max(first_new, silence)], "alert_export string, number int"
-        )
+        # Per recent export its number and the export that completes a silence begun there, if it has come.
+        numbered = [(f, i, files[i + silence] if i + silence < len(files) else None) for i, f in enumerate(recent, start)]
+        numbers = spark.createDataFrame(numbered, "source_file string, number int, alert_export string")
         by_habit = Window.partitionBy(*HABIT).orderBy("number")
-        followed = (
+        since = F.col("number") - F.lag("number").over(by_habit)
+        until = F.lead("number").over(by_habit) - F.col("number")
+        # Alerts and returns come from one pass over the habits; only these few rows are kept for both.
+        turns = (
             (listed if before is None else before.unionByName(listed))
-            .join(numbers, "source_file")
-            .withColumn("since", F.col("number") - F.lag("number").over(by_habit))
-            .withColumn("until", F.lead("number").over(by_habit) - F.col("number"))
+            .join(F.broadcast(numbers), "source_file")
+            .withColumn("appeared", (F.col("number") >= first_new) & F.coalesce(since > silence, F.lit(True)))
+            .withColumn("silent", F.col("alert_export").isNotNull() & F.coalesce(until > silence, F.lit(True)))
+            .where("appeared OR silent")
+            .persist()
         )
-        silent = followed.where(F.col("until").isNull() | (F.col("until") > silence)).join(alert_exports, "number")
-        write_batch(silent.select(*HABIT, F.col("source_file").alias("last_export"), "alert_export"), alerts_dir, batch_id)
-        appeared = (F.col("number") >= first_new) & (F.col("since").isNull() | (F.col("since") > silence))
-        write_batch(followed.where(appeared).select(*HABIT, "source_file"), back_dir, batch_id)
+        silent = turns.where("silent").select(*HABIT, F.col("source_file").alias("last_export"), "alert_export")
+        write_batch(silent, alerts_dir, batch_id)
+        write_batch(turns.where("appeared").select(*HABIT, "source_file"), back_dir, batch_id)
+        turns.unpersist()
         listed.unpersist()
 
     stream = file_stream(spark, landing_dir, schema, file_format, max_files_per_trigger)

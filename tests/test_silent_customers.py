@@ -39,3 +39,23 @@ def test_each_silence_is_raised_once_when_it_is_complete(spark, scratch, per_bat
     assert found == {("A", "x_00.csv", "x_03.csv", "x_05.csv"), ("A", "x_05.csv", "x_08.csv", None)}
     if per_batch == 1:
         assert [len(r) for r in raised] == [0, 0, 0, 1, 1, 1, 1, 1, 2, 2]
+
+
+def test_alerts_and_returns_come_from_one_pass(spark, scratch, monkeypatch):
+    written, write = {}, silent_customers.write_batch
+
+    def noted(result, output_dir, *args, **options):
+        written[os.path.basename(output_dir)] = result._jdf.queryExecution().optimizedPlan().toString()
+        write(result, output_dir, *args, **options)
+
+    monkeypatch.setattr(silent_customers, "write_batch", noted)
+    landing, out, checkpoint = (os.path.join(scratch, p) for p in ("landing", "out", "checkpoint"))
+    # Customers made up for the test; the line without a customer is no habit.
+    rows = [r for n, customers in enumerate((["A", "A", None], ["B", None], [])) for r in _export(n, customers)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(landing)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    silent_customers.start_silent_customers(spark, landing, out, checkpoint, schema, silence=2).awaitTermination()
+    assert [tuple(r)[2:] for r in silent_customers.read_silences(spark, out).collect()] == [("A", "x_00.csv", "x_02.csv", None)]
+    # What follows each habit through the exports is computed once and kept for both.
+    for part in ("alerts", "appeared"):
+        assert "Window" not in written[part].split("InMemoryRelation")[0]
