@@ -62,16 +62,14 @@ def line_runs(orders: DataFrame) -> DataFrame:
     Of several lines alike in position and quantity, the first of one export goes on as the
     first of the next, and so on. ``starts`` and ``ends`` mark a run's first and last line.
     """
-    lines = order_records(orders, fields=(*BOOK_KEY, "quantity")).join(
-        numbered_files(orders).select("source_file", "number", "next_file"), "source_file"
-    )
     alike = (*BOOK_KEY, "quantity")
-    copies = Window.partitionBy(*alike, "number").orderBy("line_no")
+    # Partitioned like this, copies are dropped and both windows run without another shuffle.
+    lines = order_records(orders, fields=alike, by=alike).join(F.broadcast(numbered_files(orders)), "source_file")
+    copies = Window.partitionBy(*alike, "source_file").orderBy("line_no")
     over_exports = Window.partitionBy(*alike, "copy").orderBy("number")
     so_far = over_exports.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        lines.repartition(*alike)  # serves both windows
-        .withColumn("copy", F.row_number().over(copies))
+        lines.withColumn("copy", F.row_number().over(copies))
         .withColumn("starts", F.coalesce(F.lag("number").over(over_exports) != F.col("number") - 1, F.lit(True)))
         .withColumn("ends", F.coalesce(F.lead("number").over(over_exports) != F.col("number") + 1, F.lit(True)))
         .withColumn("line", F.col("number") * _LINES_PER_FILE + F.col("line_no"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
-from support import DATA_DIRS
+from support import DATA_DIRS, SF_MAIN
 
 from sparkfeeds import jobs
 from sparkfeeds.plans import loads, order_lines, orders
@@ -78,3 +79,23 @@ def test_lines_between_exports(spark, data_dir):
     assert all(sorted(e) == list(range(min(e), max(e) + 1)) for e in exports.values())
     first = sum(map(len, book[min(book)].values()))
     assert len(exports) == first + sum(r["lines_added"] for r in rows)
+
+
+def test_lines_are_shuffled_once_to_find_their_runs(spark):
+    runs = order_lines.line_runs(spark.read.parquet(f"{SF_MAIN}/open_order_feed.parquet"))
+    plan = runs._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*partnumber", plan)) == 1
+
+
+def test_partitioned_records_are_the_same(spark):
+    # Made up for the test: lines delivered twice, alike lines, and lines with nothing but their number.
+    rows = [("a", 1, "1", "de", "5"), ("a", 1, "1", "de", "5"), ("a", 2, "1", "de", "5"), ("b", 1, "1", "de", "5")]
+    rows += [("a", 3, None, None, None), ("a", 3, None, None, None), ("a", 4, None, None, None), ("b", 3, None, "", "x")]
+    columns = "source_file string, line_no bigint, product_number string, ship_to_location_country string, ordered_quantity_sales_uom string"
+    empty = spark.read.parquet(f"{SF_MAIN}/open_order_feed.parquet").limit(0)
+    feed = empty.unionByName(spark.createDataFrame(rows, columns), allowMissingColumns=True)
+    fields = ("partnumber", "country", "quantity")
+    expected = Counter(order_records(feed, fields=fields).collect())
+    assert expected.total() == 6
+    for by in (fields, ("source_file", "country")):
+        assert Counter(order_records(feed, fields=fields, by=by).collect()) == expected
